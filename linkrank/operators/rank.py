@@ -89,6 +89,7 @@ class RankGraph:
         transitions: DataFrame,
         salt_rows: int = DEFAULT_SALT_ROWS,
         partitions: int | None = None,
+        salt_columns: tuple[str, ...] = ("dst",),
     ):
         spark = transitions.sparkSession
         checkpoint_dir(spark)
@@ -101,7 +102,7 @@ class RankGraph:
         self.sources = _co_partitioned(buckets.checkpoint(eager=True), self.partitions, ["src"])
         salted = transitions.join(self.sources, "src").select(
             "src",
-            F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"),
+            F.pmod(F.xxhash64(*salt_columns), F.col("n_salt")).cast("int").alias("salt"),
             "dst",
             "share",
             "w",
@@ -118,6 +119,15 @@ class RankGraph:
     def from_adjacency(cls, lines: DataFrame, **kw) -> "RankGraph":
         return cls(line_shares(lines), **kw)
 
+    @classmethod
+    def per_row(cls, edges: DataFrame, row_id: str, **kw) -> "RankGraph":
+        """One transition row per link row (w = 1), for jobs that store every row's mass."""
+        out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
+        rows = edges.join(out, "src").select(
+            "src", "dst", (F.lit(1.0) / F.col("_out")).alias("share"), F.lit(1).cast("long").alias("w"), row_id
+        )
+        return cls(rows, salt_columns=("dst", row_id), **kw)
+
     def seed(self) -> DataFrame:
         """Round 0: rank 1.0 for each distinct source."""
         return self.sources.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
@@ -147,8 +157,13 @@ class RankGraph:
 
     def step(self, ranks: DataFrame, damping: Damping | float = 0.85) -> DataFrame:
         """One round from any rank vector (node, rank); lazy."""
+        return self.sum_round(self.contributions(ranks, damping), ranks, damping)
+
+    @staticmethod
+    def sum_round(contributions: DataFrame, ranks: DataFrame, damping: Damping | float = 0.85) -> DataFrame:
+        """Contributions plus retained rank, summed per node and rounded to six decimals."""
         dmp = Damping.of(damping)
-        contrib = self.contributions(ranks, dmp).select("node", "mass")
+        contrib = contributions.select("node", "mass")
         retained = ranks.select("node", (F.col("rank") * F.lit(dmp.keep)).alias("mass"))
         total = contrib.unionByName(retained).groupBy("node").agg(F.sum("mass").alias("_sum"))
         return total.select("node", round6(F.col("_sum")).alias("rank"))
