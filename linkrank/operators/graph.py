@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import host_of
 
-_ONE = F.lit(1)
+
 
 
 def weighted_edges(edges: DataFrame) -> DataFrame:
     """(src, dst, rows): parallel link rows folded into a count."""
-    return edges.groupBy("src", "dst").agg(F.count(_ONE).alias("rows"))
+    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src").agg(F.count(_ONE).alias("out_rows"))
+    return edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_rows"))
 
 
 def seed_ranks(edges: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def adjacency_list(edges: DataFrame) -> DataFrame:
     rounds never build it.
     """
     return edges.groupBy("src").agg(
-        F.sort_array(F.collect_list("dst")).alias("dsts"), F.count(_ONE).alias("out_degree")
+        F.sort_array(F.collect_list("dst")).alias("dsts"), F.count(F.lit(1)).alias("out_degree")
     )
 
 
@@ -54,8 +54,8 @@ def reverse_adjacency(edges: DataFrame) -> DataFrame:
 
 def _roles(edges: DataFrame) -> DataFrame:
     """(node, is_src, is_dst, out_rows, in_rows) per node, from one tagged union."""
-    out = edges.groupBy(F.col("src").alias("node")).agg(F.count(_ONE).alias("n"))
-    inn = edges.groupBy(F.col("dst").alias("node")).agg(F.count(_ONE).alias("n"))
+    out = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n"))
+    inn = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("n"))
     tagged = out.select("node", F.col("n").alias("out_rows"), F.lit(0).cast("long").alias("in_rows")).unionByName(
         inn.select("node", F.lit(0).cast("long").alias("out_rows"), F.col("n").alias("in_rows"))
     )
@@ -85,7 +85,7 @@ def unlinked_sources(edges: DataFrame) -> DataFrame:
 
 def self_loop_edges(edges: DataFrame) -> DataFrame:
     loops = edges.where(F.col("src") == F.col("dst"))
-    return loops.groupBy(F.col("src").alias("node")).agg(F.count(_ONE).alias("loops"))
+    return loops.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("loops"))
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def host_link_graph(edges: DataFrame) -> DataFrame:
     h = edges.select(host_of(F.col("src")).alias("src_host"), host_of(F.col("dst")).alias("dst_host"), "src")
     h = h.where(F.col("src_host").isNotNull() & F.col("dst_host").isNotNull())
     return h.groupBy("src_host", "dst_host").agg(
-        F.count(_ONE).alias("rows"), F.countDistinct("src").alias("pages")
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("src").alias("pages")
     )
 
 
@@ -139,7 +139,7 @@ def graph_profile(records: DataFrame) -> DataFrame:
     from linkrank.sources.links import valid_link
 
     per_id = records.groupBy("edge_id").agg(
-        F.count(_ONE).alias("_copies"), F.first("src").alias("src"), F.first("dst").alias("dst")
+        F.count(F.lit(1)).alias("_copies"), F.first("src").alias("src"), F.first("dst").alias("dst")
     )
     ok = valid_link(per_id)
     record_part = per_id.agg(
@@ -149,10 +149,10 @@ def graph_profile(records: DataFrame) -> DataFrame:
         F.sum(F.col("_copies") - 1).cast("long").alias("redelivered_rows"),
     )
     edges = per_id.where(ok).select("src", "dst")
-    distinct_part = edges.distinct().agg(F.count(_ONE).alias("distinct_edges"))
+    distinct_part = edges.distinct().agg(F.count(F.lit(1)).alias("distinct_edges"))
     roles = _roles(edges)
     node_part = roles.agg(
-        F.count(_ONE).alias("nodes"),
+        F.count(F.lit(1)).alias("nodes"),
         F.sum(F.when(~F.col("is_src"), 1).otherwise(0)).cast("long").alias("dead_ends"),
         F.sum(F.when(~F.col("is_dst"), 1).otherwise(0)).cast("long").alias("no_in_links"),
     )

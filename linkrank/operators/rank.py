@@ -43,11 +43,12 @@ RoundCallback = Callable[[int, DataFrame], None]
 
 
 def edge_shares(edges: DataFrame) -> DataFrame:
-    """Transition rows of an edge list: (src, dst, share = 1/out(src), w = repeated rows)."""
+    """Transition rows of an edge list: (src, dst, share = 1/out(src), w = repeated rows,
+    _rows = distinct targets of the source)."""
     weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
-    out = weighted.groupBy("src").agg(F.sum("w").alias("_out"))
+    out = weighted.groupBy("src").agg(F.sum("w").alias("_out"), F.count(F.lit(1)).alias("_rows"))
     return weighted.join(out, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("_out")).alias("share"), "w"
+        "src", "dst", (F.lit(1.0) / F.col("_out")).alias("share"), "w", "_rows"
     )
 
 
@@ -95,21 +96,26 @@ class RankGraph:
         checkpoint_dir(spark)
         self.spark: SparkSession = spark
         self.partitions = partitions or shuffle_partitions(spark)
-        fanout = transitions.groupBy("src").agg(F.count(F.lit(1)).alias("_rows"))
-        buckets = fanout.select(
-            "src", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(salt_rows))).cast("int").alias("n_salt")
-        )
-        self.sources = _co_partitioned(buckets.checkpoint(eager=True), self.partitions, ["src"])
-        salted = transitions.join(self.sources, "src").select(
+        if "_rows" not in transitions.columns:
+            fanout = transitions.groupBy("src").agg(F.count(F.lit(1)).alias("_rows"))
+            transitions = transitions.join(fanout, "src")
+        n_salt = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(salt_rows))).cast("int")
+        salted = transitions.select(
             "src",
-            F.pmod(F.xxhash64(*salt_columns), F.col("n_salt")).cast("int").alias("salt"),
+            F.pmod(F.xxhash64(*salt_columns), n_salt).cast("int").alias("salt"),
             "dst",
             "share",
             "w",
+            n_salt.alias("n_salt"),
         )
+        # One job materialises the prepared rows; everything else reads this copy.
+        reliable = salted.checkpoint(eager=True)
         self.transitions = _co_partitioned(
-            salted.checkpoint(eager=True), self.partitions, ["src", "salt"]
+            reliable.select("src", "salt", "dst", "share", "w"), self.partitions, ["src", "salt"]
         )
+        per_source = reliable.groupBy("src").agg(F.max("n_salt").alias("n_salt"))
+        self.sources = per_source.persist(StorageLevel.MEMORY_AND_DISK)
+        self.max_salt = self.sources.agg(F.max("n_salt")).first()[0] or 1
 
     @classmethod
     def from_edges(cls, edges: DataFrame, **kw) -> "RankGraph":
@@ -141,7 +147,10 @@ class RankGraph:
         )
 
     def _salted_ranks(self, ranks: DataFrame) -> DataFrame:
+        """Rank rows keyed like the transition buckets; replicated only for split sources."""
         r = ranks.select(F.col("node").alias("src"), "rank")
+        if self.max_salt == 1:
+            return r.select("src", F.lit(0).alias("salt"), "rank")
         joined = r.join(self.sources, "src")
         return joined.select(
             "src", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"), "rank"
