@@ -266,3 +266,74 @@ def page_link_rank(spark: SparkSession, base: str) -> DataFrame:
     """Pages ranked by their extracted links, two rounds."""
     edges = page_links(read_table(spark, base, "pages")).select("src", "dst")
     return ordered(final_ranks(edges, rounds=2))
+
+
+# --- SQL statements of the same results, for checking the jobs on DuckDB -----------
+
+# Edge rows of the crawler link table: one per distinct delivery id with two non-empty ends.
+LINK_EDGES_SQL = (
+    "SELECT src, dst FROM (SELECT DISTINCT edge_id, src, dst FROM link_edges) "
+    "WHERE src IS NOT NULL AND src <> '' AND dst IS NOT NULL AND dst <> ''"
+)
+
+PURCHASE_EDGES_SQL = (
+    "SELECT CAST(o_custkey AS VARCHAR) AS src, CAST(l_partkey + 20 AS VARCHAR) AS dst "
+    "FROM orders JOIN lineitem ON o_orderkey = l_orderkey "
+    "WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL"
+)
+
+JOURNEY_EDGES_SQL = (
+    "SELECT src, dst FROM (SELECT event_type AS src, lead(event_type) OVER (PARTITION BY user_id "
+    "ORDER BY ts ASC NULLS LAST, event_id ASC NULLS LAST, event_type ASC NULLS LAST) AS dst "
+    "FROM events WHERE user_id IS NOT NULL) WHERE src IS NOT NULL AND dst IS NOT NULL"
+)
+
+PAGE_LINKS_SQL = (
+    "SELECT page_id, src, dst FROM (SELECT page_id, url AS src, "
+    "unnest(regexp_extract_all(html, 'href=\"([^\"]*)\"', 1)) AS dst FROM pages "
+    "WHERE url IS NOT NULL AND html IS NOT NULL) WHERE dst <> ''"
+)
+
+
+def rank_rounds_sql(edges_sql: str, rounds: int, damping: float = DEFAULT_DAMPING) -> str:
+    """Recursive SQL of the round rule from the default seed; yields r(iteration, node, rank)."""
+    d = repr(float(damping))
+    return f"""WITH RECURSIVE edges AS ({edges_sql}),
+trans AS MATERIALIZED (
+  SELECT src, dst, 1.0::DOUBLE / count(*) OVER (PARTITION BY src) AS prob FROM edges
+), r(iteration, node, rank) AS (
+  SELECT DISTINCT 0, src, 1.0::DOUBLE FROM edges
+  UNION ALL
+  SELECT iteration + 1, node, printf('%.6f', sum(mass))::DOUBLE
+  FROM (
+    SELECT r.iteration, t.dst AS node, t.prob * r.rank * {d}::FLOAT::DOUBLE AS mass
+    FROM trans t JOIN r ON t.src = r.node
+    UNION ALL
+    SELECT iteration, node, rank * (1::FLOAT - {d}::FLOAT)::DOUBLE FROM r
+  )
+  WHERE iteration < {rounds}
+  GROUP BY iteration, node
+)"""
+
+
+def ranking_sql(edges_sql: str, rounds: int = ROUNDS) -> str:
+    return (
+        rank_rounds_sql(edges_sql, rounds)
+        + f"\nSELECT row_number() OVER (ORDER BY rank DESC, node) AS pos, node, rank FROM r WHERE iteration = {rounds}"
+    )
+
+
+PURCHASE_RANKING_SQL = ranking_sql(PURCHASE_EDGES_SQL)
+JOURNEY_RANKING_SQL = ranking_sql(JOURNEY_EDGES_SQL)
+PAGE_LINK_RANKING_SQL = ranking_sql("SELECT src, dst FROM (" + PAGE_LINKS_SQL + ")", 2)
+LINK_TABLE_RANKING_SQL = ranking_sql(LINK_EDGES_SQL)
+LINK_TABLE_HISTORY_SQL = rank_rounds_sql(LINK_EDGES_SQL, ROUNDS) + "\nSELECT iteration, node, rank FROM r"
+LINK_TABLE_HISTORY_3_SQL = rank_rounds_sql(LINK_EDGES_SQL, 3) + "\nSELECT iteration, node, rank FROM r"
+TOP_100_SQL = LINK_TABLE_RANKING_SQL.replace(
+    "AS pos, node, rank FROM r WHERE iteration = 10", "AS pos, node, rank FROM r WHERE iteration = 10 ORDER BY pos LIMIT 100"
+)
+MASS_BALANCE_SQL = rank_rounds_sql(LINK_EDGES_SQL, ROUNDS) + """
+SELECT iteration, sum(rank) AS total,
+       coalesce(sum(rank) FILTER (WHERE node NOT IN (SELECT src FROM edges)), 0.0) AS dead_end_mass,
+       count(*) AS nodes
+FROM r GROUP BY iteration"""

@@ -78,3 +78,30 @@ def export_contribution_text(spark: SparkSession, base: str, out_dir: str | None
     lines = contrib.select("node", "mass", node_value_line(F.col("node"), F.col("mass")).alias("line"))
     write_lines(lines, f"{out}/unit0")
     return lines
+
+
+# --- SQL statements of the same results, for checking the jobs on DuckDB -----------
+
+VECTOR_REJECTIONS_SQL = """SELECT entry_id, vector_id, node, reason FROM (
+  SELECT entry_id, vector_id, node,
+    CASE WHEN rank IS NULL THEN 'null' WHEN isnan(rank) OR isinf(rank) THEN 'not_finite'
+         WHEN rank < 0 THEN 'negative' WHEN n > 1 THEN 'duplicate' END AS reason
+  FROM (SELECT *, count(*) OVER (PARTITION BY vector_id, node) AS n FROM rank_vectors))
+WHERE reason IS NOT NULL"""
+
+_VECTOR_1 = """WITH v AS (SELECT node, rank FROM (
+  SELECT *, count(*) OVER (PARTITION BY vector_id, node) AS n FROM rank_vectors WHERE vector_id = 1)
+  WHERE n = 1 AND rank IS NOT NULL AND NOT isnan(rank) AND NOT isinf(rank) AND rank >= 0),
+e AS (SELECT src, dst FROM (SELECT DISTINCT edge_id, src, dst FROM link_edges)
+      WHERE src IS NOT NULL AND src <> '' AND dst IS NOT NULL AND dst <> ''),
+c AS (SELECT t.dst AS node, (t.prob * coalesce(v.rank, 0.0)) * 0.85::FLOAT::DOUBLE AS mass
+      FROM (SELECT src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS prob FROM e) t
+      LEFT JOIN v ON t.src = v.node),
+k AS (SELECT node, rank * (1::FLOAT - 0.85::FLOAT)::DOUBLE AS mass FROM v)
+"""
+RANK_ORDERING_SQL = _VECTOR_1 + "SELECT row_number() OVER (ORDER BY rank DESC, node) AS pos, node, rank FROM v"
+RETAINED_RANK_SQL = _VECTOR_1 + "SELECT node, mass FROM k"
+RANK_CONTRIBUTIONS_SQL = _VECTOR_1 + "SELECT node, mass FROM c"
+SUM_CONTRIBUTIONS_SQL = _VECTOR_1 + (
+    "SELECT node, printf('%.6f', sum(mass))::DOUBLE AS rank FROM (SELECT * FROM c UNION ALL SELECT * FROM k) GROUP BY node"
+)
