@@ -57,3 +57,35 @@ def approx_link_share(spark: SparkSession, base: str, fraction: float = 0.01) ->
     sampled = sample.count()
     per_host = sample.where(F.col("host").isNotNull()).groupBy("host").agg(F.count(F.lit(1)).alias("_n"))
     return per_host.select("host", (F.col("_n") / F.lit(max(sampled, 1))).alias("share"))
+
+
+def sampled_rank_estimate(spark: SparkSession, base: str, walkers: int = 64, rounds: int = 10) -> DataFrame:
+    """Preview of the ten-round ranks from random walks: (node, rank, walkers)."""
+    from linkrank.operators.walks import walk_estimate
+
+    links = clean_links(read_table(spark, base, "link_edges")).select("edge_id", "src", "dst")
+    return walk_estimate(links, "edge_id", rounds, 0.85, walkers)
+
+
+def incremental_rank_update(spark: SparkSession, base: str, cutoff: str | None = None) -> DataFrame:
+    """Update the ten-round ranks of the links that arrived before ``cutoff`` with the links
+    that arrived from then on, recomputing only the nodes the new links can reach.
+
+    Without a cutoff the last UTC day of arrivals is the new part.  Returns
+    (node, rank, updated) over the whole current graph.
+    """
+    from linkrank.operators.rank import RankGraph
+    from linkrank.operators.walks import incremental_update
+
+    links = clean_links(read_table(spark, base, "link_edges"))
+    if cutoff is None:
+        last_day = links.agg(F.max(F.window("ingested_at", "1 day").start)).first()[0]
+        cut = F.lit(last_day)
+    else:
+        cut = F.to_timestamp(F.lit(cutoff))
+    old = links.where(F.col("ingested_at") < cut).select("src", "dst")
+    new = links.where(F.col("ingested_at") >= cut).select("src", "dst")
+    kept: list[DataFrame] = []
+    RankGraph.from_edges(old).run(None, 10, 0.85, lambda i, r: kept.append(r))
+    final, _ = incremental_update(kept, links.select("src", "dst"), new)
+    return final
