@@ -140,6 +140,7 @@ class WindowSpec:
 
 
 DELAY_US = 2 * 3600 * 1_000_000
+DAY_US = 24 * 3600 * 1_000_000
 ACCEPTED_SCHEMA = "edge_id bigint, src string, dst string, seen_at timestamp, day timestamp"
 MARK_SCHEMA = "mark_us bigint"
 
@@ -181,6 +182,11 @@ def windowed_links_stream(
         lo = None if prior is None else prior - DELAY_US
         hi = mark - DELAY_US
         all_accepted = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA)
+        # Only windows ending in (lo, hi] close now; their records lie in day partitions
+        # from two days before lo up to hi, so the scan prunes the older partitions.
+        all_accepted = all_accepted.where(F.col("day") <= F.timestamp_micros(F.lit(hi)))
+        if lo is not None:
+            all_accepted = all_accepted.where(F.col("day") >= F.timestamp_micros(F.lit(lo - 2 * DAY_US)))
         for spec in specs:
             counts = _window_counts(all_accepted, spec)
             end = micros(F.col("_w.end"))
