@@ -215,6 +215,13 @@ def pagerank_history(
     return out
 
 
+def pagerank_step(
+    transitions: RankGraph, ranks: DataFrame, damping: float = 0.85
+) -> DataFrame:
+    """One round from any rank vector over a prepared graph (resume from a snapshot)."""
+    return transitions.step(ranks, damping)
+
+
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85, **kw) -> DataFrame:
     """Final ranking after ``iterations`` rounds: (pos, node, rank), descending rank."""
     graph = RankGraph.from_edges(edges, **kw)

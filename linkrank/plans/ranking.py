@@ -15,7 +15,7 @@ from linkrank.operators.rank import RankGraph
 from linkrank.plans.common import fresh_output, link_table_edges
 from linkrank.sources.links import journey_edges, page_links, purchase_edges
 from linkrank.sources.tables import read_table
-from linkrank.sources.text_io import value_node_line, write_lines
+from linkrank.sources.text_io import value_node_line, write_lines, write_ranking
 
 ROUNDS = 10
 
@@ -63,7 +63,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def write_ranking_text(ranking: DataFrame, path: str) -> None:
     """'rank<TAB>node' lines whose part-file name order is the global order."""
-    write_lines(ranking.select(value_node_line(F.col("rank"), F.col("node")).alias("line")), path)
+    write_ranking(ranking, path)
 
 
 # --- link-table runs -------------------------------------------------------

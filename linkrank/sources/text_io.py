@@ -47,3 +47,82 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), "value"
     )
+
+
+# --- folder readers and writers of the exchange formats ---------------------------
+
+
+def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
+    """Edges (file_name, line_no, src, dst) of a tab-separated edge-list file or folder.
+
+    Raises ValueError quoting the first malformed line; use the line parsers for a
+    quarantine instead of an error.
+    """
+    from linkrank.sources.lines import parse_edge_text
+
+    parsed = parse_edge_text(_numbered(spark, path))
+    bad = parsed.where(F.col("kind") == "malformed").select("file_name", "line_no", "value").limit(1).collect()
+    if bad:
+        b = bad[0]
+        raise ValueError(f"malformed edge line {b['file_name']}:{b['line_no']}: {b['value']!r}")
+    return parsed.where(F.col("kind") == "edge").select("file_name", "line_no", "src", "dst")
+
+
+def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
+    """Adjacency lists (src, dsts) of a stored transition folder."""
+    from linkrank.sources.lines import parse_adjacency_text
+
+    return parse_adjacency_text(read_lines(spark, path)).select("src", "dsts")
+
+
+def _numbered(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their file name and 1-based line number within the file."""
+    from pyspark.sql.window import Window
+
+    raw = spark.read.text(path).select(
+        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
+        F.monotonically_increasing_id().alias("_order"),
+        "value",
+    )
+    w = Window.partitionBy("file_name").orderBy("_order")
+    return raw.select("file_name", F.row_number().over(w).alias("line_no"), "value")
+
+
+def read_ranks(spark: SparkSession, path: str) -> DataFrame:
+    """A stored rank vector (node, rank); unreadable lines are skipped."""
+    from linkrank.sources.lines import parse_rank_text
+
+    parsed = parse_rank_text(read_lines(spark, path)).where(F.col("valid"))
+    return parsed.select("node", F.col("number").alias("rank"))
+
+
+def read_contributions(spark: SparkSession, path: str) -> DataFrame:
+    """Stored per-link contributions (node, mass); nodes repeat by design."""
+    return read_ranks(spark, path).select("node", F.col("rank").alias("mass"))
+
+
+def write_adjacency(adjacency: DataFrame, path: str) -> DataFrame:
+    """Store (src, dsts) as 'src<TAB>d1,d2,...'; returns the sources the format cannot hold."""
+    flagged = adjacency.withColumn("_bad", adjacency_rejected(F.col("src"), F.col("dsts")))
+    write_lines(flagged.where(~F.col("_bad")).select(adjacency_line(F.col("src"), F.col("dsts")).alias("line")), path)
+    return flagged.where(F.col("_bad")).select("src")
+
+
+def write_ranks(ranks: DataFrame, path: str) -> DataFrame:
+    """Store (node, rank) as 'node<TAB>rank'; returns the nodes the format cannot hold."""
+    flagged = ranks.withColumn("_bad", line_rejected(F.col("node")))
+    write_lines(flagged.where(~F.col("_bad")).select(node_value_line(F.col("node"), F.col("rank")).alias("line")), path)
+    return flagged.where(F.col("_bad")).select("node")
+
+
+def write_contributions(contributions: DataFrame, path: str) -> DataFrame:
+    """Store (node, mass) as 'node<TAB>mass', one line per contribution."""
+    return write_ranks(contributions.select("node", F.col("mass").alias("rank")), path)
+
+
+def write_ranking(ranking: DataFrame, path: str) -> None:
+    """Store an ordered ranking as 'rank<TAB>node'; part-file name order is rank order.
+
+    ``ranking`` must already be globally sorted, as ``add_positions`` leaves it.
+    """
+    write_lines(ranking.select(value_node_line(F.col("rank"), F.col("node")).alias("line")), path)
