@@ -89,3 +89,25 @@ def incremental_rank_update(spark: SparkSession, base: str, cutoff: str | None =
     RankGraph.from_edges(old).run(None, 10, 0.85, lambda i, r: kept.append(r))
     final, _ = incremental_update(kept, links.select("src", "dst"), new)
     return final
+
+
+def trap_rank_share(spark: SparkSession, base: str, rounds: int = 10) -> DataFrame:
+    """Rank held by each trap after every round, and its share of all rank.
+
+    (iteration, trap, size, trap_rank, share): under the no-teleport rule a trap
+    only gains rank, so its share grows while the rest of the graph leaks.
+    """
+    from linkrank.operators.rank import RankGraph
+    from linkrank.plans.ranking import history_of, stack_rounds
+
+    edges = link_table_edges(spark, base)
+    traps = find_traps(edges).checkpoint(eager=True)
+    _, kept = history_of(RankGraph.from_edges(edges), rounds, 0.85)
+    history = stack_rounds(kept)
+    totals = history.groupBy("iteration").agg(F.sum("rank").alias("_total"))
+    held = history.join(traps, "node").groupBy("iteration", "trap").agg(
+        F.first("size").alias("size"), F.sum("rank").alias("trap_rank")
+    )
+    return held.join(totals, "iteration").select(
+        "iteration", "trap", "size", "trap_rank", (F.col("trap_rank") / F.col("_total")).alias("share")
+    )

@@ -41,7 +41,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/linkrank-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,7 +49,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -61,7 +61,7 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path`` (empty if it does not exist)."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 LINK_COLUMNS = ["edge_id", "src", "dst", "seen_at", "ingested_at"]
 
@@ -111,9 +110,3 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.explode(F.regexp_extract_all(F.col("html"), F.lit(HREF_PATTERN), 1)).alias("dst"),
     )
     return found.where(F.col("dst") != "")
-
-
-def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row per key under ``order`` (a bounded top-1 per group)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")

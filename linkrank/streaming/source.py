@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.session import _fs_path
+from linkrank.session import fs_path
 
 LINK_SCHEMA = (
     "edge_id bigint, src string, dst string, anchor string, seen_at timestamp, ingested_at timestamp"
@@ -15,7 +15,7 @@ LOG_SCHEMA = "event_id bigint, run_id bigint, step string, folder string, state
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can list: the folder itself, or a glob matching exactly one file."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path

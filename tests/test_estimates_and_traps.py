@@ -136,3 +136,23 @@ def test_link_share_sample(spark, data_root):
     assert got and abs(sum(r["share"] for r in got) - 1.0) < 0.05
     again = estimates.approx_link_share(spark, f"{data_root}/sf0.1").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, again))
+
+
+def test_trap_rank_share(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    edges = brute.link_edges(base)
+    traps = sink_components(edges)
+    hist = brute.rounds(edges, 10)
+    got = {(r["iteration"], r["trap"]): (r["size"], r["trap_rank"], r["share"]) for r in estimates.trap_rank_share(spark, base).collect()}
+    want = {}
+    for k, ranks in enumerate(hist):
+        total = sum(ranks.values())
+        for node, (trap, size) in traps.items():
+            if node in ranks:
+                s, held = want.get((k, trap), (size, 0.0))
+                want[(k, trap)] = (size, held + ranks[node])
+        for key in [key for key in want if key[0] == k]:
+            size, held = want[key]
+            want[key] = (size, held, held / total)
+    assert got.keys() == want.keys() and len(want) > 0
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-6 for k in want)
