@@ -144,3 +144,11 @@ def test_rank_refresh_equals_batch_run(spark, data_root, out_dir):
     got = J.rank_refresh_stream(spark, f"{base}/link_edges.parquet", out_dir)
     want = rank_link_table(spark, base, out_dir + "-batch")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_out_degree_restart_does_not_double_count(spark, landing, out_dir):
+    land(landing, "f1", BATCH_1)
+    J.out_degree_stream(spark, landing, out_dir).collect()
+    land(landing, "f2", BATCH_2)
+    resumed = {r["src"]: r["out_rows"] for r in J.out_degree_stream(spark, landing, out_dir).collect()}
+    assert resumed == {"a": 3, "b": 2, "c": 3}
