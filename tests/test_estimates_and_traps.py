@@ -4,11 +4,10 @@ import random
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.operators.traps import rank_traps
 from linkrank.operators.walks import walk_estimate
-from linkrank.plans import estimates, ranking
+from linkrank.plans import estimates
 from tests import brute
 
 

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.operators.rank import RankGraph
 from linkrank.plans import ranking

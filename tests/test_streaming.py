@@ -8,7 +8,6 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.plans import runs
 from linkrank.sources.links import clean_links
