@@ -40,13 +40,31 @@ def indexed_links(edges: DataFrame, row_id: str, salt_rows: int = DEFAULT_SALT_R
 
 
 def walk_estimate(
-    edges: DataFrame, row_id: str, rounds: int, damping: float = 0.85, walkers: int = 64, seed: int = 7
+    edges: DataFrame,
+    row_id: str,
+    rounds: int,
+    damping: float = 0.85,
+    walkers: int = 64,
+    seed: int = 7,
+    source_fraction: float = 1.0,
 ) -> DataFrame:
-    """(node, rank, walkers): Monte Carlo estimate of r_rounds for every node a walker ends on."""
+    """(node, rank, walkers): Monte Carlo estimate of r_rounds for every node a walker ends on.
+
+    With ``source_fraction`` < 1 only a seeded hash sample of the sources start
+    walkers, each weighted by 1 / fraction, which bounds the cost of a preview
+    on a very large graph and keeps the estimate unbiased.
+    """
+    if not 0.0 < source_fraction <= 1.0:
+        raise ValueError(f"source_fraction must lie in (0, 1], got {source_fraction}")
     dmp = Damping.of(damping)
     links = indexed_links(edges, row_id).checkpoint(eager=True)
     degree = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out")).checkpoint(eager=True)
-    pos = degree.select("node", F.explode(F.sequence(F.lit(1), F.lit(walkers))).alias("walker"))
+    starts = degree
+    if source_fraction < 1.0:
+        scale = 1 << 40
+        u = F.pmod(F.xxhash64(F.lit(seed), F.col("node")), F.lit(scale))
+        starts = degree.where(u < F.lit(int(source_fraction * scale)))
+    pos = starts.select("node", F.explode(F.sequence(F.lit(1), F.lit(walkers))).alias("walker"))
     pos = pos.checkpoint(eager=True)
     for k in range(rounds):
         w = pos.join(degree, "node", "left")
@@ -58,7 +76,8 @@ def walk_estimate(
         moved = go.join(links, ["src", "idx"]).select("walker", F.col("dst").alias("node"))
         pos = stay.unionByName(moved).checkpoint(eager=True)
     counts = pos.groupBy("node").agg(F.count(F.lit(1)).alias("walkers"))
-    return counts.select("node", (F.col("walkers") / F.lit(float(walkers))).alias("rank"), "walkers")
+    weight = 1.0 / (walkers * source_fraction)
+    return counts.select("node", (F.col("walkers") * F.lit(weight)).alias("rank"), "walkers")
 
 
 def _overlay(stored: DataFrame, fresh: DataFrame) -> DataFrame:

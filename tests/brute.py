@@ -55,3 +55,44 @@ def host(node):
     rest = node[i + 3 :]
     cut = [p for p in (rest.find("/"), rest.find("?")) if p >= 0]
     return (rest[: min(cut)] if cut else rest).lower()
+
+
+SPACE = "".join(chr(c) for c in range(33))
+
+
+def edge_lines(base):
+    out = []
+    for (v,) in duckdb.sql(f"SELECT value FROM '{base}/edge_lines.parquet'").fetchall():
+        if v.startswith("#"):
+            continue
+        s = v.strip(SPACE)
+        if not s:
+            continue
+        parts = s.split("\t")
+        if len(parts) >= 2 and parts[0] and parts[1]:
+            out.append((parts[0], parts[1]))
+    return out
+
+
+def adjacency_rows(base):
+    rows = []
+    for (v,) in duckdb.sql(f"SELECT value FROM '{base}/adjacency_lines.parquet'").fetchall():
+        s = v.strip(SPACE)
+        if "\t" not in s:
+            continue
+        src, rest = s.split("\t", 1)
+        if not rest.strip(SPACE):
+            continue
+        items = [x for x in rest.rstrip(",").split(",") if x]
+        rows += [(src, t, 1.0 / len(items)) for t in items]
+    return rows
+
+
+def vector(base, vector_id):
+    rows = duckdb.sql(f"SELECT vector_id, node, rank FROM '{base}/rank_vectors.parquet'").fetchall()
+    count = Counter((v, n) for v, n, _ in rows)
+    return {
+        n: x
+        for v, n, x in rows
+        if v == vector_id and count[(v, n)] == 1 and x is not None and x == x and abs(x) != float("inf") and x >= 0
+    }

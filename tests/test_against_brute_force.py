@@ -171,3 +171,29 @@ def test_rank_adjacency_files(spark, base):
         rows += [(src, t, 1.0 / len(items)) for t in items]
     want = brute.rounds(rows, 3)[3]
     assert got.keys() == want.keys() and all(close(got[n], want[n]) for n in want)
+
+
+def test_run_submitted_jobs(spark, base, out_dir):
+    import duckdb
+
+    from linkrank.plans import runs
+
+    args = {r["run_id"]: r for r in runs.validate_run_args(spark, base).collect()}
+    meta = duckdb.sql(f"SELECT run_id, edge_source, start_vector FROM '{base}/rank_runs.parquet'").fetchall()
+    got = {}
+    for r in runs.run_submitted_jobs(spark, base, out_dir).collect():
+        got.setdefault(r["run_id"], {})[r["node"]] = (r["pos"], r["rank"])
+    sources = {
+        "link_edges": brute.link_edges(base),
+        "edge_lines": brute.edge_lines(base),
+        "adjacency_lines": brute.adjacency_rows(base),
+    }
+    valid = [m for m in meta if args[m[0]]["valid"]]
+    assert set(got) == {m[0] for m in valid}
+    for run_id, source, start_vector in valid:
+        a = args[run_id]
+        start = None if start_vector is None else brute.vector(base, start_vector)
+        want = brute.rounds(sources[source], a["iterations"], a["damping"], start=start)[-1]
+        assert got[run_id].keys() == want.keys(), run_id
+        assert all(close(got[run_id][n][1], want[n]) for n in want), run_id
+        assert sorted(p for p, _ in got[run_id].values()) == list(range(1, len(want) + 1))

@@ -155,3 +155,13 @@ def test_trap_rank_share(spark, data_root):
             want[key] = (size, held, held / total)
     assert got.keys() == want.keys() and len(want) > 0
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-6 for k in want)
+
+
+def test_walk_estimate_from_sampled_sources_is_unbiased_in_total(spark):
+    rng = random.Random(9)
+    names = [f"v{i}" for i in range(200)]
+    edges = [(rng.choice(names), rng.choice(names)) for _ in range(1500)]
+    df = spark.createDataFrame([(i, s, t) for i, (s, t) in enumerate(edges)], "edge_id long, src string, dst string")
+    exact = sum(brute.rounds(edges, 3)[3].values())
+    est = walk_estimate(df, "edge_id", 3, walkers=200, source_fraction=0.5).agg({"rank": "sum"}).first()[0]
+    assert abs(est - exact) < 0.1 * exact
