@@ -197,3 +197,36 @@ def test_run_submitted_jobs(spark, base, out_dir):
         assert got[run_id].keys() == want.keys(), run_id
         assert all(close(got[run_id][n][1], want[n]) for n in want), run_id
         assert sorted(p for p, _ in got[run_id].values()) == list(range(1, len(want) + 1))
+
+
+def test_resume_stopped_run(spark, base, out_dir):
+    import re
+
+    import duckdb
+
+    from linkrank.plans import runs
+
+    args = {r["run_id"]: r for r in runs.validate_run_args(spark, base).collect()}
+    status = {r["run_id"]: r for r in runs.run_status_report(spark, base).collect()}
+    meta = {m[0]: m for m in duckdb.sql(f"SELECT run_id, edge_source FROM '{base}/rank_runs.parquet'").fetchall()}
+    stopped = [rid for rid, s in status.items() if s["status"] == "stopped" and args[rid]["valid"] and s["last_round"] is not None]
+    got = {}
+    for r in runs.resume_stopped_run(spark, base, out_dir).collect():
+        got.setdefault(r["run_id"], {})[r["node"]] = r["rank"]
+    assert set(got) == set(stopped) and stopped
+    sources = {"link_edges": brute.link_edges(base), "edge_lines": brute.edge_lines(base), "adjacency_lines": brute.adjacency_rows(base)}
+    number = re.compile(r"^[+-]?[0-9]+\.[0-9]+([eE][+-]?[0-9]+)?$")
+    for rid in stopped:
+        i = status[rid]["last_round"]
+        lines = duckdb.sql(
+            f"SELECT value FROM '{base}/rank_lines.parquet' WHERE run_id = {rid} AND folder = 'rank{i}'"
+        ).fetchall()
+        seen = {}
+        for (v,) in lines:
+            parts = v.strip(brute.SPACE).split("\t")
+            if len(parts) >= 2 and parts[0] and number.match(parts[1]) and float(parts[1]) >= 0:
+                seen.setdefault(parts[0], []).append(float(parts[1]))
+        start = {n: xs[0] for n, xs in seen.items() if len(xs) == 1}
+        want = brute.rounds(sources[meta[rid][1]], max(0, args[rid]["iterations"] - i), args[rid]["damping"], start=start)[-1]
+        assert got[rid].keys() == want.keys()
+        assert all(close(got[rid][n], want[n]) for n in want)
