@@ -20,6 +20,11 @@ from linkrank.sources.text_io import value_node_line, write_lines, write_ranking
 ROUNDS = 10
 
 
+def exact_sum(rank):
+    """Sum of six-decimal ranks without rounding error, so the total does not depend on order."""
+    return F.sum(rank.cast("decimal(38,6)")).cast("double")
+
+
 def ordered(ranks: DataFrame, node: str = "node") -> DataFrame:
     """(pos, node, rank) in descending rank, ties by node."""
     return add_positions(ranks.select(node, "rank"), rank_order("rank", node)).select("pos", node, "rank")
@@ -124,7 +129,7 @@ def host_rank_totals(spark: SparkSession, base: str) -> DataFrame:
     ranks = final_ranks(link_table_edges(spark, base))
     hosted = ranks.select(host_of(F.col("node")).alias("host"), "rank").where(F.col("host").isNotNull())
     return hosted.groupBy("host").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("total_rank"), F.max("rank").alias("max_rank")
+        F.count(F.lit(1)).alias("pages"), exact_sum(F.col("rank")).alias("total_rank"), F.max("rank").alias("max_rank")
     )
 
 
@@ -170,7 +175,7 @@ def rank_mass_balance(spark: SparkSession, base: str) -> DataFrame:
     flagged = history.join(sources, "node", "left")
     dead = F.when(F.col("_src").isNull(), F.col("rank")).otherwise(F.lit(0.0))
     return flagged.groupBy("iteration").agg(
-        F.sum("rank").alias("total"), F.sum(dead).alias("dead_end_mass"), F.count(F.lit(1)).alias("nodes")
+        exact_sum(F.col("rank")).alias("total"), exact_sum(dead).alias("dead_end_mass"), F.count(F.lit(1)).alias("nodes")
     )
 
 
