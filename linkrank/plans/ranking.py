@@ -342,3 +342,39 @@ SELECT iteration, sum(rank) AS total,
        coalesce(sum(rank) FILTER (WHERE node NOT IN (SELECT src FROM edges)), 0.0) AS dead_end_mass,
        count(*) AS nodes
 FROM r GROUP BY iteration"""
+
+_HOST_SQL = "CASE WHEN instr({c}, '://') > 0 THEN lower(regexp_extract({c}, '://([^/?]*)', 1)) END"
+_FINAL_10 = rank_rounds_sql(LINK_EDGES_SQL, ROUNDS) + ", f AS (SELECT node, rank FROM r WHERE iteration = 10)\n"
+
+ZERO_RANK_NODES_SQL = rank_rounds_sql(LINK_EDGES_SQL, ROUNDS) + """
+SELECT node, greatest(min(iteration), coalesce(max(iteration) FILTER (WHERE rank <> 0.0) + 1, min(iteration))) AS since
+FROM r GROUP BY node HAVING max(iteration) = 10 AND arg_max(rank, iteration) = 0.0"""
+
+ROUND_DELTAS_SQL = rank_rounds_sql(LINK_EDGES_SQL, ROUNDS) + """
+SELECT c.iteration, max(abs(c.rank - coalesce(p.rank, 0.0))) AS max_abs_delta,
+  sum(abs(c.rank - coalesce(p.rank, 0.0))) AS sum_abs_delta,
+  count(*) FILTER (WHERE c.rank <> coalesce(p.rank, 0.0)) AS changed
+FROM r c LEFT JOIN r p ON p.node = c.node AND p.iteration = c.iteration - 1
+WHERE c.iteration >= 1 GROUP BY c.iteration"""
+
+HOST_RANK_TOTALS_SQL = _FINAL_10 + f"""SELECT host, count(*) AS pages, sum(rank) AS total_rank, max(rank) AS max_rank
+FROM (SELECT {_HOST_SQL.format(c='node')} AS host, rank FROM f) WHERE host IS NOT NULL GROUP BY host"""
+
+TOP_PAGES_PER_HOST_SQL = _FINAL_10 + f"""SELECT host, place, node, rank FROM (
+  SELECT host, node, rank, row_number() OVER (PARTITION BY host ORDER BY rank DESC, node) AS place
+  FROM (SELECT {_HOST_SQL.format(c='node')} AS host, node, rank FROM f) WHERE host IS NOT NULL) WHERE place <= 3"""
+
+HOST_EDGES_SQL = (
+    f"SELECT src, dst FROM (SELECT {_HOST_SQL.format(c='src')} AS src, {_HOST_SQL.format(c='dst')} AS dst "
+    f"FROM ({LINK_EDGES_SQL})) WHERE src IS NOT NULL AND dst IS NOT NULL"
+)
+HOST_RANK_SQL = ranking_sql(HOST_EDGES_SQL).replace("AS pos, node, rank FROM r", "AS pos, node AS host, rank FROM r")
+
+COMPARE_DAMPING_SQL = (
+    rank_rounds_sql(LINK_EDGES_SQL, ROUNDS, 0.85)
+    + ", a AS (SELECT node, rank AS rank_a, row_number() OVER (ORDER BY rank DESC, node) AS pos_a FROM r WHERE iteration = 10)"
+    + ", b AS (SELECT node, rank_b, pos_b FROM ("
+    + rank_rounds_sql(LINK_EDGES_SQL, ROUNDS, 0.5).replace("WITH RECURSIVE ", "WITH RECURSIVE ", 1)
+    + " SELECT node, rank AS rank_b, row_number() OVER (ORDER BY rank DESC, node) AS pos_b FROM r WHERE iteration = 10))"
+    + "\nSELECT node, rank_a, pos_a, rank_b, pos_b FROM a FULL JOIN b USING (node)"
+)

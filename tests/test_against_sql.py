@@ -3,6 +3,7 @@
 import pytest
 
 from linkrank.plans import files, ranking, runs, structure, vectors
+from linkrank.plans.runs import HISTORY_KEY
 from tests.compare import assert_same, duck
 
 LINKS = ["link_edges"]
@@ -64,3 +65,27 @@ def test_ranks_are_varied_not_zero(spark, data_root):
     nonzero = got.where("rank > 0").count()
     distinct = got.select("rank").distinct().count()
     assert nonzero > 1000 and distinct > 500
+
+
+MORE = [
+    ("zero_rank", ranking.zero_rank_nodes, ranking.ZERO_RANK_NODES_SQL, LINKS, ["node"], 0.0),
+    ("round_deltas", ranking.round_deltas, ranking.ROUND_DELTAS_SQL, LINKS, ["iteration"], 1e-9),
+    ("host_totals", ranking.host_rank_totals, ranking.HOST_RANK_TOTALS_SQL, LINKS, ["host"], 1e-9),
+    ("top_per_host", ranking.top_pages_per_host, ranking.TOP_PAGES_PER_HOST_SQL, LINKS, ["host", "place"], 0.0),
+    ("host_rank", ranking.host_rank, ranking.HOST_RANK_SQL, LINKS, ["host"], 0.0),
+    ("compare", ranking.compare_damping, ranking.COMPARE_DAMPING_SQL, LINKS, ["node"], 1e-6),
+    ("adjacency_lines", files.parse_adjacency_lines, files.ADJACENCY_LINES_SQL, ["adjacency_lines"], ["line_id"], 0.0),
+    ("rank_lines", files.parse_rank_lines, files.RANK_LINES_SQL, ["rank_lines"], ["line_id"], 0.0),
+    ("unit_lines", files.parse_contribution_lines, files.CONTRIBUTION_LINES_SQL, ["rank_lines"], ["line_id"], 0.0),
+    ("order_ranks", files.order_ranks, files.ORDER_RANKS_SQL, ["rank_lines"], ["pos"], 0.0),
+    ("sum_round", files.sum_round, files.SUM_ROUND_SQL, ["rank_lines"], ["node"], 0.0),
+    ("multiply", files.multiply_round, files.MULTIPLY_ROUND_SQL, ["adjacency_lines", "rank_vectors"], ["src", "node", "mass"], 1e-15),
+    ("adjacency_run", files.rank_adjacency_files, files.RANK_ADJACENCY_FILES_SQL, ["adjacency_lines"], ["node"], 0.0),
+    ("audit", runs.rank_file_audit, runs.RANK_FILE_AUDIT_SQL, ["rank_lines", "run_log"], ["run_id", "folder"], 0.0),
+    ("merged_history", runs.upsert_rank_history, runs.UPSERT_RANK_HISTORY_SQL, ["rank_lines", "run_log"], HISTORY_KEY, 0.0),
+]
+
+
+@pytest.mark.parametrize("case", MORE, ids=[c[0] for c in MORE])
+def test_more_jobs_match_sql(spark, data_root, case):
+    test_job_matches_sql(spark, data_root, case)
