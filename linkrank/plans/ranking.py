@@ -378,3 +378,17 @@ COMPARE_DAMPING_SQL = (
     + " SELECT node, rank AS rank_b, row_number() OVER (ORDER BY rank DESC, node) AS pos_b FROM r WHERE iteration = 10))"
     + "\nSELECT node, rank_a, pos_a, rank_b, pos_b FROM a FULL JOIN b USING (node)"
 )
+
+DAMPING_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"SELECT {v!r}::DOUBLE AS damping, node, rank FROM ({rank_rounds_sql(LINK_EDGES_SQL, ROUNDS, v)}\n"
+    f"SELECT node, rank FROM r WHERE iteration = {ROUNDS})"
+    for v in SWEEP
+)
+
+TOP_CONTRIBUTORS_SQL = rank_rounds_sql(LINK_EDGES_SQL, ROUNDS - 1) + f""",
+s AS (SELECT t.dst AS node, t.src, sum((t.prob * coalesce(p.rank, 0.0)) * 0.85::FLOAT::DOUBLE) AS mass
+      FROM trans t LEFT JOIN (SELECT node, rank FROM r WHERE iteration = {ROUNDS - 1}) p ON p.node = t.src
+      GROUP BY t.dst, t.src)
+SELECT node, place, src, mass FROM (
+  SELECT node, src, mass, row_number() OVER (PARTITION BY node ORDER BY mass DESC, src) AS place FROM s)
+WHERE place <= 3"""

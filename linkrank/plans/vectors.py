@@ -105,3 +105,26 @@ RANK_CONTRIBUTIONS_SQL = _VECTOR_1 + "SELECT node, mass FROM c"
 SUM_CONTRIBUTIONS_SQL = _VECTOR_1 + (
     "SELECT node, printf('%.6f', sum(mass))::DOUBLE AS rank FROM (SELECT * FROM c UNION ALL SELECT * FROM k) GROUP BY node"
 )
+
+STEP_FROM_VECTOR_SQL = _VECTOR_1 + (
+    "SELECT node, printf('%.6f', sum(mass))::DOUBLE AS rank FROM "
+    "(SELECT * FROM c UNION ALL SELECT * FROM k UNION ALL SELECT src, 0.0 FROM e) GROUP BY node"
+)
+
+RANK_FROM_VECTOR_SQL = """WITH RECURSIVE v AS (SELECT node, rank FROM (
+  SELECT *, count(*) OVER (PARTITION BY vector_id, node) AS n FROM rank_vectors WHERE vector_id = 1)
+  WHERE n = 1 AND rank IS NOT NULL AND NOT isnan(rank) AND NOT isinf(rank) AND rank >= 0),
+e AS (SELECT src, dst FROM (SELECT DISTINCT edge_id, src, dst FROM link_edges)
+      WHERE src IS NOT NULL AND src <> '' AND dst IS NOT NULL AND dst <> ''),
+trans AS MATERIALIZED (SELECT src, dst, 1.0 / count(*) OVER (PARTITION BY src) AS prob FROM e),
+r(iteration, node, rank) AS (
+  SELECT 0, node, rank FROM v
+  UNION ALL
+  SELECT it + 1, node, printf('%.6f', sum(mass))::DOUBLE FROM (
+    SELECT (SELECT max(iteration) FROM r) AS it, t.dst AS node,
+           (t.prob * coalesce(r.rank, 0.0)) * 0.85::FLOAT::DOUBLE AS mass
+    FROM trans t LEFT JOIN r ON t.src = r.node
+    UNION ALL
+    SELECT iteration, node, rank * (1::FLOAT - 0.85::FLOAT)::DOUBLE FROM r)
+  WHERE it < 10 GROUP BY it, node)
+SELECT row_number() OVER (ORDER BY rank DESC, node) AS pos, node, rank FROM r WHERE iteration = 10"""

@@ -89,3 +89,19 @@ MORE = [
 @pytest.mark.parametrize("case", MORE, ids=[c[0] for c in MORE])
 def test_more_jobs_match_sql(spark, data_root, case):
     test_job_matches_sql(spark, data_root, case)
+
+
+LAST = [
+    ("sweep", ranking.damping_sweep, ranking.DAMPING_SWEEP_SQL, LINKS, ["damping", "node"], 1e-6),
+    ("contributors", ranking.top_contributors, ranking.TOP_CONTRIBUTORS_SQL, LINKS, ["node", "place"], 1e-12),
+    ("step_vector", vectors.step_from_vector, vectors.STEP_FROM_VECTOR_SQL, ["rank_vectors", "link_edges"], ["node"], 0.0),
+    ("from_vector", vectors.rank_from_vector, vectors.RANK_FROM_VECTOR_SQL, ["rank_vectors", "link_edges"], ["node"], 1e-6),
+    ("prepare", files.prepare_graph, files.PREPARE_GRAPH_SQL, ["edge_lines"], ["src"], 0.0),
+    ("export_adjacency", files.export_adjacency_text, files.EXPORT_ADJACENCY_SQL, LINKS, ["src"], 0.0),
+    ("edge_files_run", files.rank_edge_files, files.RANK_EDGE_FILES_SQL, ["edge_lines"], ["node"], 1e-6),
+]
+
+
+@pytest.mark.parametrize("case", LAST, ids=[c[0] for c in LAST])
+def test_last_jobs_match_sql(spark, data_root, case):
+    test_job_matches_sql(spark, data_root, case)
