@@ -209,6 +209,7 @@ def pagerank_history(
     graph = RankGraph.from_edges(edges, **kw)
     parts: list[DataFrame] = []
     graph.run(None, iterations, damping, lambda i, r: parts.append(r.select(F.lit(i).alias("iteration"), "node", "rank")))
+    graph.release()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -226,4 +227,5 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85, **kw) ->
     """Final ranking after ``iterations`` rounds: (pos, node, rank), descending rank."""
     graph = RankGraph.from_edges(edges, **kw)
     final = graph.run(None, iterations, damping)
+    graph.release()
     return add_positions(final, rank_order())

@@ -31,8 +31,11 @@ def ordered(ranks: DataFrame, node: str = "node") -> DataFrame:
 
 
 def final_ranks(edges: DataFrame, rounds: int = ROUNDS, damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """Ranks after ``rounds`` rounds; the result is checkpointed, so the graph cache is released."""
     graph = RankGraph.from_edges(edges)
-    return graph.run(None, rounds, damping)
+    final = graph.run(None, rounds, damping)
+    graph.release()
+    return final
 
 
 def history_of(graph: RankGraph, rounds: int, damping, start: DataFrame | None = None) -> tuple[DataFrame, list[DataFrame]]:
@@ -79,6 +82,7 @@ def rank_link_table(spark: SparkSession, base: str, out_dir: str | None = None)
     out = fresh_output(spark, out_dir, "rank_link_table")
     graph = RankGraph.from_edges(link_table_edges(spark, base))
     final, rounds = history_of(graph, ROUNDS, DEFAULT_DAMPING)
+    graph.release()
     write_history(stack_rounds(rounds), f"{out}/history")
     ranking = ordered(final)
     write_ranking_text(ranking, f"{out}/ranking")
@@ -90,6 +94,7 @@ def rank_history(spark: SparkSession, base: str, out_dir: str | None = None) ->
     out = out_dir or fresh_output(spark, None, "rank_history")
     graph = RankGraph.from_edges(link_table_edges(spark, base))
     _, rounds = history_of(graph, ROUNDS, DEFAULT_DAMPING)
+    graph.release()
     write_history(stack_rounds(rounds), f"{out}/history")
     return read_history(spark, f"{out}/history")
 
@@ -99,6 +104,7 @@ def export_history_table(spark: SparkSession, base: str, out_dir: str | None = N
     out = out_dir or fresh_output(spark, None, "export_history_table")
     graph = RankGraph.from_edges(link_table_edges(spark, base))
     _, rounds = history_of(graph, 3, DEFAULT_DAMPING)
+    graph.release()
     write_history(stack_rounds(rounds), f"{out}/history")
     return read_history(spark, f"{out}/history")
 
@@ -144,6 +150,7 @@ def compare_damping(spark: SparkSession, base: str, a: float = 0.85, b: float =
     graph = RankGraph.from_edges(link_table_edges(spark, base))
     ra = ordered(graph.run(None, ROUNDS, a)).select("node", F.col("rank").alias("rank_a"), F.col("pos").alias("pos_a"))
     rb = ordered(graph.run(None, ROUNDS, b)).select("node", F.col("rank").alias("rank_b"), F.col("pos").alias("pos_b"))
+    graph.release()
     return ra.join(rb, "node", "full").select("node", "rank_a", "pos_a", "rank_b", "pos_b")
 
 
@@ -157,6 +164,7 @@ def damping_sweep(spark: SparkSession, base: str, values: Sequence[float] = SWEE
         graph.run(None, ROUNDS, Damping.of(v)).select(F.lit(float(v)).alias("damping"), "node", "rank")
         for v in values
     ]
+    graph.release()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
