@@ -21,7 +21,6 @@ The trap id is the smallest id of the set, which is ``low`` of every member.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,20 +64,34 @@ def _spread(links: DataFrame, start: DataFrame, backwards: bool) -> DataFrame:
 
 
 def rank_traps(edges: DataFrame) -> DataFrame:
-    """(node, trap, size) for every node inside a trap."""
-    links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    """(node, trap, size) for every node inside a trap.
+
+    The distinct links are checkpointed once and cached twice, hash-partitioned by
+    target for the backward passes and by source for the forward pass, so each
+    propagation step shuffles only the frontier, never the links.
+    """
+    from linkrank.operators.rank import _co_partitioned
+    from linkrank.session import shuffle_partitions
+
+    reliable = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    parts = shuffle_partitions(reliable.sparkSession)
+    by_dst = _co_partitioned(reliable, parts, ["dst"])
+    by_src = _co_partitioned(reliable, parts, ["src"])
+    links = by_src
     nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
-    low = reach_min_labels(links, nodes)
+    low = reach_min_labels(by_dst, nodes)
     ends = links.join(low.select(F.col("node").alias("src"), F.col("low").alias("_ls")), "src").join(
         low.select(F.col("node").alias("dst"), F.col("low").alias("_ld")), "dst"
     )
     seeds = ends.where(F.col("_ls") != F.col("_ld")).select(F.col("src").alias("node"))
-    leaky = _spread(links, seeds, backwards=True)
+    leaky = _spread(by_dst, seeds, backwards=True)
     has_out = links.select(F.col("src").alias("node")).distinct()
     roots = low.where(F.col("node") == F.col("low")).join(leaky, "node", "left_anti").join(has_out, "node")
-    members = _spread(links, roots.select("node"), backwards=False)
+    members = _spread(by_src, roots.select("node"), backwards=False)
     labelled = members.join(low, "node")
     sizes = labelled.groupBy(F.col("low").alias("trap")).agg(F.count(F.lit(1)).alias("size"))
     out = labelled.select("node", F.col("low").alias("trap")).join(sizes, "trap").select("node", "trap", "size")
-    links.unpersist()
+    out = out.checkpoint(eager=True)
+    by_dst.unpersist()
+    by_src.unpersist()
     return out
