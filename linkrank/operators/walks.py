@@ -94,18 +94,26 @@ def incremental_update(
 
     Returns (final ranks with an ``updated`` flag, affected node sets per round).
     """
+    from linkrank.operators.rank import _co_partitioned
+    from linkrank.session import shuffle_partitions
+
     dmp = Damping.of(damping)
     rounds = len(old_history) - 1
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    shares = edges.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("share"))
+    reliable = edges.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("share"))
+    reliable = reliable.checkpoint(eager=True)
+    parts = shuffle_partitions(edges.sparkSession)
+    # Cached by source to find the next affected nodes, by target to collect their in-links.
+    by_src = _co_partitioned(reliable, parts, ["src"])
+    by_dst = _co_partitioned(reliable, parts, ["dst"])
     affected = new_edges.select(F.col("src").alias("node")).distinct().checkpoint(eager=True)
     seeded = affected.select("node", F.lit(1.0).alias("rank"))
     current = _overlay(old_history[0], seeded).checkpoint(eager=True)
     sets = [affected]
     for k in range(1, rounds + 1):
-        reach = shares.join(affected.select(F.col("node").alias("src")), "src").select(F.col("dst").alias("node"))
+        reach = by_src.join(affected.select(F.col("node").alias("src")), "src").select(F.col("dst").alias("node"))
         affected = affected.unionByName(reach).distinct().checkpoint(eager=True)
-        into = shares.join(affected.select(F.col("node").alias("dst")), "dst")
+        into = by_dst.join(affected.select(F.col("node").alias("dst")), "dst")
         prev = current.select(F.col("node").alias("src"), F.col("rank").alias("_r"))
         contrib = into.join(prev, "src", "left").select(
             F.col("dst").alias("node"), ((F.col("share") * F.coalesce(F.col("_r"), F.lit(0.0))) * F.lit(dmp.factor)).alias("mass")
@@ -115,4 +123,8 @@ def incremental_update(
         current = _overlay(old_history[k], fresh).checkpoint(eager=True)
         sets.append(affected)
     flagged = current.join(affected.withColumn("updated", F.lit(True)), "node", "left")
-    return flagged.select("node", "rank", F.coalesce(F.col("updated"), F.lit(False)).alias("updated")), sets
+    result = flagged.select("node", "rank", F.coalesce(F.col("updated"), F.lit(False)).alias("updated"))
+    result = result.checkpoint(eager=True)
+    by_src.unpersist()
+    by_dst.unpersist()
+    return result, sets
