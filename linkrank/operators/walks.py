@@ -56,9 +56,15 @@ def walk_estimate(
     """
     if not 0.0 < source_fraction <= 1.0:
         raise ValueError(f"source_fraction must lie in (0, 1], got {source_fraction}")
+    from linkrank.operators.rank import _co_partitioned
+    from linkrank.session import shuffle_partitions
+
     dmp = Damping.of(damping)
-    links = indexed_links(edges, row_id).checkpoint(eager=True)
-    degree = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out")).checkpoint(eager=True)
+    parts = shuffle_partitions(edges.sparkSession)
+    # Links and degrees stay cached in the layout of the walker joins; each step moves walkers only.
+    links = _co_partitioned(indexed_links(edges, row_id).checkpoint(eager=True), parts, ["src", "idx"])
+    counted = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
+    degree = _co_partitioned(counted.checkpoint(eager=True), parts, ["node"])
     starts = degree
     if source_fraction < 1.0:
         scale = 1 << 40
@@ -77,7 +83,10 @@ def walk_estimate(
         pos = stay.unionByName(moved).checkpoint(eager=True)
     counts = pos.groupBy("node").agg(F.count(F.lit(1)).alias("walkers"))
     weight = 1.0 / (walkers * source_fraction)
-    return counts.select("node", (F.col("walkers") * F.lit(weight)).alias("rank"), "walkers")
+    result = counts.select("node", (F.col("walkers") * F.lit(weight)).alias("rank"), "walkers").checkpoint(eager=True)
+    links.unpersist()
+    degree.unpersist()
+    return result
 
 
 def _overlay(stored: DataFrame, fresh: DataFrame) -> DataFrame:
