@@ -62,7 +62,7 @@ def line_shares(lines: DataFrame) -> DataFrame:
     return items.groupBy("src", "dst", "share").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _co_partitioned(reliable: DataFrame, partitions: int, keys: list[str]) -> DataFrame:
+def cache_partitioned(reliable: DataFrame, partitions: int, keys: list[str]) -> DataFrame:
     """Hash-partition and sort a checkpointed frame by ``keys`` and keep it cached.
 
     The cache advertises its partitioning, so joins on ``keys`` shuffle only the
@@ -110,7 +110,7 @@ class RankGraph:
         )
         # One job materialises the prepared rows; everything else reads this copy.
         reliable = salted.checkpoint(eager=True)
-        self.transitions = _co_partitioned(
+        self.transitions = cache_partitioned(
             reliable.select("src", "salt", "dst", "share", "w"), self.partitions, ["src", "salt"]
         )
         per_source = reliable.groupBy("src").agg(F.max("n_salt").alias("n_salt"))

@@ -70,13 +70,13 @@ def rank_traps(edges: DataFrame) -> DataFrame:
     target for the backward passes and by source for the forward pass, so each
     propagation step shuffles only the frontier, never the links.
     """
-    from linkrank.operators.rank import _co_partitioned
+    from linkrank.operators.rank import cache_partitioned
     from linkrank.session import shuffle_partitions
 
     reliable = edges.select("src", "dst").distinct().checkpoint(eager=True)
     parts = shuffle_partitions(reliable.sparkSession)
-    by_dst = _co_partitioned(reliable, parts, ["dst"])
-    by_src = _co_partitioned(reliable, parts, ["src"])
+    by_dst = cache_partitioned(reliable, parts, ["dst"])
+    by_src = cache_partitioned(reliable, parts, ["src"])
     links = by_src
     nodes = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
     low = reach_min_labels(by_dst, nodes)

@@ -56,15 +56,15 @@ def walk_estimate(
     """
     if not 0.0 < source_fraction <= 1.0:
         raise ValueError(f"source_fraction must lie in (0, 1], got {source_fraction}")
-    from linkrank.operators.rank import _co_partitioned
+    from linkrank.operators.rank import cache_partitioned
     from linkrank.session import shuffle_partitions
 
     dmp = Damping.of(damping)
     parts = shuffle_partitions(edges.sparkSession)
     # Links and degrees stay cached in the layout of the walker joins; each step moves walkers only.
-    links = _co_partitioned(indexed_links(edges, row_id).checkpoint(eager=True), parts, ["src", "idx"])
+    links = cache_partitioned(indexed_links(edges, row_id).checkpoint(eager=True), parts, ["src", "idx"])
     counted = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
-    degree = _co_partitioned(counted.checkpoint(eager=True), parts, ["node"])
+    degree = cache_partitioned(counted.checkpoint(eager=True), parts, ["node"])
     starts = degree
     if source_fraction < 1.0:
         scale = 1 << 40
@@ -103,7 +103,7 @@ def incremental_update(
 
     Returns (final ranks with an ``updated`` flag, affected node sets per round).
     """
-    from linkrank.operators.rank import _co_partitioned
+    from linkrank.operators.rank import cache_partitioned
     from linkrank.session import shuffle_partitions
 
     dmp = Damping.of(damping)
@@ -113,8 +113,8 @@ def incremental_update(
     reliable = reliable.checkpoint(eager=True)
     parts = shuffle_partitions(edges.sparkSession)
     # Cached by source to find the next affected nodes, by target to collect their in-links.
-    by_src = _co_partitioned(reliable, parts, ["src"])
-    by_dst = _co_partitioned(reliable, parts, ["dst"])
+    by_src = cache_partitioned(reliable, parts, ["src"])
+    by_dst = cache_partitioned(reliable, parts, ["dst"])
     affected = new_edges.select(F.col("src").alias("node")).distinct().checkpoint(eager=True)
     seeded = affected.select("node", F.lit(1.0).alias("rank"))
     current = _overlay(old_history[0], seeded).checkpoint(eager=True)
