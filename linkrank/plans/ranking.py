@@ -400,3 +400,10 @@ s AS (SELECT t.dst AS node, t.src, sum((t.prob * coalesce(p.rank, 0.0)) * 0.85::
 SELECT node, place, src, mass FROM (
   SELECT node, src, mass, row_number() OVER (PARTITION BY node ORDER BY mass DESC, src) AS place FROM s)
 WHERE place <= 3"""
+
+ROUNDS_UNTIL_STABLE_SQL = rank_rounds_sql(LINK_EDGES_SQL, 100) + """,
+d AS (SELECT c.iteration, max(abs(c.rank - coalesce(p.rank, 0.0))) AS moved
+      FROM r c LEFT JOIN r p ON p.node = c.node AND p.iteration = c.iteration - 1
+      WHERE c.iteration >= 1 GROUP BY c.iteration),
+k AS (SELECT coalesce(min(iteration) FILTER (WHERE moved <= 1e-6::DOUBLE), 100) AS stop FROM d)
+SELECT node, rank, CAST(stop AS INTEGER) AS rounds FROM r JOIN k ON r.iteration = k.stop"""

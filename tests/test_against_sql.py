@@ -105,3 +105,8 @@ LAST = [
 @pytest.mark.parametrize("case", LAST, ids=[c[0] for c in LAST])
 def test_last_jobs_match_sql(spark, data_root, case):
     test_job_matches_sql(spark, data_root, case)
+
+
+def test_rounds_until_stable_matches_sql(spark, data_root):
+    case = ("stable", ranking.rounds_until_stable, ranking.ROUNDS_UNTIL_STABLE_SQL, LINKS, ["node"], 0.0)
+    test_job_matches_sql(spark, data_root, case)
