@@ -20,7 +20,7 @@ from linkrank.llm.words import WORD_HASHES, WORD_TABLE_SIZE, mix, stable_hash, t
 
 BUCKETS = 1 << 16
 # Mean log ratio from which a document is kept.
-THRESHOLD = -0.5
+THRESHOLD = -0.3
 _SPACE = b" \t\n\r\x0b\x0c"
 _MARKS = b"#*$%&|<>"
 _WINDOW = 5
