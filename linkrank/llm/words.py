@@ -55,5 +55,6 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     total = hashes[:n].copy()
     for i in range(1, width):
-        total = mix(total) + hashes[i : i + n]
+        total *= np.uint64(0x9E3779B97F4A7C15)
+        total += hashes[i : i + n]
     return mix(total)
