@@ -15,6 +15,8 @@ from linkrank.llm.exact_copies import mark_exact_copies
 from linkrank.llm.html_text import extract_text, fit_block_tree
 from linkrank.llm.packing import pack_by_length
 from linkrank.llm.quality import judge_quality, log_ratios
+from linkrank.llm.repeated_spans import remove_repeated_spans
+from linkrank.llm.similar_texts import group_similar
 from linkrank.llm.token_files import read_token_files, write_token_files
 from linkrank.llm.toxicity import ToxicityModel, fit, score_toxicity
 from linkrank.llm.urls import fit_url_model, judge_urls, labelled_urls
@@ -90,3 +92,14 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity score of every document."""
     scored = score_toxicity(read_table(spark, base, "documents"), toxicity_model(spark, base))
     return scored.withColumn("held_out", held_out(F.col("doc_id")))
+
+
+def similar_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles are at least 80 per cent alike."""
+    return group_similar(read_table(spark, base, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    cut = remove_repeated_spans(read_table(spark, base, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

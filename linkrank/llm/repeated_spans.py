@@ -36,6 +36,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 # The contexts of one partition are resolved in this many portions.
 _PORTIONS = 8
+_SORTED_TOGETHER = 1000
 
 
 def span_hashes(text: np.ndarray, length: int) -> np.ndarray:
@@ -181,16 +182,19 @@ def _first_holders(contexts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarr
     # An anchor with one context needs no sorting: all its strings are held by the same document first.
     alone = np.append(True, anchor[1:] != anchor[:-1]) & np.append(anchor[1:] != anchor[:-1], True)
     mixed = np.flatnonzero(~alone)
-    if len(mixed):
-        bodies = contexts.column("body").take(pa.array(once[mixed])).to_pylist()
+    # Equal strings have the same anchor, so anchors can be sorted a few at a time, within the processor's caches.
+    edges = np.flatnonzero(np.append(True, anchor[mixed][1:] != anchor[mixed][:-1])) if len(mixed) else mixed
+    edges = edges[np.append(True, edges[1:] // _SORTED_TOGETHER != edges[:-1] // _SORTED_TOGETHER)[: len(edges)]]
+    for block in np.split(mixed, edges[1:]):
+        if not len(block):
+            continue
+        bodies = contexts.column("body").take(pa.array(once[block])).to_pylist()
         text = np.frombuffer(b"".join(bodies), np.uint8)
-        length = np.array([len(b) for b in bodies])
-        count = reach[mixed]
+        length, count = np.array([len(b) for b in bodies]), reach[block]
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        starts = np.repeat(np.cumsum(length) - length, count) + within
-        same = prefix_classes(text, starts, SPAN)
+        same = prefix_classes(text, np.repeat(np.cumsum(length) - length, count) + within, SPAN)
         least = np.full(int(same.max()) + 1, np.iinfo(np.int64).max)
-        at = np.repeat(offsets[:-1][mixed], count) + within
+        at = np.repeat(offsets[:-1][block], count) + within
         np.minimum.at(least, same, holders[at])
         holders[at] = least[same]
     return context, offsets, holders
@@ -238,13 +242,13 @@ def repeated_spans(contexts: DataFrame) -> DataFrame:
 
 
 def remove_repeated_spans(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = ()
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = (), as_text: bool = False
 ) -> DataFrame:
     """Remove every byte of a SPAN-byte string that also starts in a document with a smaller id.
 
     Returns one row per document: the id column (a whole number), the ``carry`` columns, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (the bytes that are left, in
-    order).  Texts are compared as UTF-8 bytes as they came; matches never cross documents.
+    order; with ``as_text`` a string without the characters that a cut went through).  Texts are compared as UTF-8 bytes as they came; matches never cross documents.
 
     Null and short texts lose nothing, nor do rows with a null id, which also take nothing from others.
     Rows with the same id never remove anything from each other.
@@ -276,12 +280,14 @@ def remove_repeated_spans(
                             gone, at = gone + last - at, last
                 left.append(text[at:])
                 sizes.append(len(text)), removed.append(gone), runs.append(count), kept.append(b"".join(left))
-            made = [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
+            if as_text:
+                kept = [k.decode("utf-8", "ignore") for k in kept]
+            made = [pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary())]
             yield pa.record_batch([batch.column(0), *batch.columns[3:], *made], names=["doc", *others, "n_bytes", "n_removed", "n_spans", "kept"])
 
     kinds = "".join(f"{c} {rows.schema[c].dataType.simpleString()}, " for c in others)
     out = joined.select("doc", "body", "spans", *others).mapInArrow(
-        cut, f"doc long, {kinds}n_bytes long, n_removed long, n_spans long, kept binary"
+        cut, f"doc long, {kinds}n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
     )
     return out.select(
         F.col("doc").alias(id_column), *[F.col(o).alias(c) for o, c in zip(others, carry)], "n_bytes", "n_removed", "n_spans", "kept"
