@@ -8,7 +8,6 @@ always share a decision.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.words import WORD_HASHES, WORD_TABLE_SIZE, mix, stable_hash, text_bytes, window_hashes
+from linkrank.llm.words import mix, run_hashes, text_bytes, window_hashes
 
 BUCKETS = 1 << 16
 # Mean log ratio from which a document is kept.
@@ -25,25 +24,13 @@ _SPACE = b" \t\n\r\x0b\x0c"
 _MARKS = b"#*$%&|<>"
 _WINDOW = 5
 _FEWEST_WORDS, _MOST_REPEATED_PERCENT = 10, 20
-_PARTS = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff]+").findall
-
-
-class _PartHashes(dict):
-    """Word -> 64-bit hashes of its runs of letters and of marks, as bytes."""
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= WORD_TABLE_SIZE:
-            self.clear()
-        value = self[word] = b"".join([stable_hash(p).to_bytes(8, "little") for p in _PARTS(word)])
-        return value
-
-
-_HASHES = _PartHashes()
+# Letters and digits form one kind of run, marks another.
+_PARTS = np.array([0 if c in _SPACE else 1 if c >= 128 or chr(c).isalnum() else 2 for c in range(256)], np.uint8)
 
 
 def ngram_buckets(text: bytes) -> np.ndarray:
     """Buckets of a text's single parts and pairs of neighbouring parts."""
-    one = np.frombuffer(b"".join(map(_HASHES.__getitem__, text.split())), np.uint64)
+    one = run_hashes(text, _PARTS)
     return (np.concatenate([one, mix(mix(one[:-1]) + one[1:])]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
@@ -55,7 +42,7 @@ def base_counts(text: bytes) -> tuple[int, int, int, int, int]:
     words = text.split()
     inked = np.frombuffer(text.translate(None, _SPACE), np.uint8)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    windows, repeated = window_hashes(WORD_HASHES.of(words), _WINDOW), 0
+    windows, repeated = window_hashes(run_hashes(text), _WINDOW), 0
     if len(windows) > 1:
         _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
         starts = np.flatnonzero(times[which] > 1)

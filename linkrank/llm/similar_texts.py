@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
-from linkrank.llm.words import WORD_HASHES, text_bytes, window_hashes
+from linkrank.llm.storage import settled
+from linkrank.llm.words import distinct, run_hashes, text_bytes, window_hashes
 from linkrank.session import checkpoint_dir, shuffle_partitions
 
 SHINGLE_WORDS = 5
@@ -30,12 +31,14 @@ PERCENT = 80
 _FREQUENCY_BITS = 20
 _ORDERS = 3
 _BINS = 64
+# Pairs of ids (24 bytes each) that are handed to every task at most.
+_BROADCAST_PAIRS = 500_000
 
 
 def shingles(text: bytes) -> np.ndarray:
     """Sorted hashes of the distinct shingles; a shorter text is one shingle, an empty one has none."""
-    words = WORD_HASHES.of(text.lower().split())
-    return np.unique(window_hashes(words, min(SHINGLE_WORDS, max(len(words), 1))))
+    words = run_hashes(text.lower())
+    return distinct(window_hashes(words, min(SHINGLE_WORDS, max(len(words), 1))))
 
 
 def least_overlap(a: np.ndarray | int, b: np.ndarray | int, percent: int = PERCENT) -> np.ndarray | int:
@@ -216,7 +219,7 @@ def full_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
                 sent.add(key)
                 ids.append(key)
                 bins.append(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=_BINS).astype("<u4").tobytes())
-                sets.append(found.tobytes())
+                sets.append((found >> np.uint64(32)).astype("<u4").tobytes())
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(bins, pa.binary()), pa.array(sets, pa.binary())], names=["set_id", "bins", "found"])
 
     built = rows.select("body").mapInArrow(build, "set_id long, bins binary, found binary")
@@ -231,20 +234,23 @@ def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFra
         return np.minimum(x, y).sum() >= least_overlap(int(x.sum()), int(y.sum()), percent)
 
     def overlap_of_sets(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        return len(np.intersect1d(x, y, assume_unique=True)) >= least_overlap(len(x), len(y), percent)
+        x, y = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+        return len(np.intersect1d(x, y)) >= least_overlap(len(x), len(y), percent)
 
     def passing(pairs: DataFrame, column: str, test: Callable[[bytes, bytes], bool]) -> DataFrame:
         def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                good = [test(a, b) for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+                good = [test(*both) for both in batch.column(2).to_pylist()]
                 yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-        a = sets.select(F.col("set_id").alias("a"), F.col(column).alias("of_a"))
-        b = sets.select(F.col("set_id").alias("b"), F.col(column).alias("of_b"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long")
+        # Few pairs travel to the sets; otherwise both sides are shuffled.
+        few = pairs.count() <= _BROADCAST_PAIRS
+        ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
+        met = sets.select("set_id", column).join(F.broadcast(ends) if few else ends, "set_id")
+        both = met.groupBy("a", "b").agg(F.collect_list(column).alias("both"))
+        return both.mapInArrow(check, "a long, b long")
 
-    return passing(passing(pairs, "bins", overlap_of_bins).checkpoint(), "found", overlap_of_sets)
+    return passing(settled(passing(pairs, "bins", overlap_of_bins)), "found", overlap_of_sets)
 
 
 def group_similar(
@@ -260,13 +266,13 @@ def group_similar(
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("body"))
-    sets = prefixes(rows, shingle_frequencies(rows), percent).checkpoint()
-    shared = shared_prefixes(sets).checkpoint()
-    full = full_sets(rows, shared.select("set_id").distinct()).checkpoint()
+    sets = settled(prefixes(rows, shingle_frequencies(rows), percent))
+    shared = settled(shared_prefixes(sets))
+    full = settled(full_sets(rows, shared.select("set_id").distinct()))
 
-    links = verify(neighbour_pairs(shared, percent), full, percent).checkpoint()
+    links = settled(verify(settled(neighbour_pairs(shared, percent)), full, percent))
     roots = connected_components(links)
-    rest = verify(separate_pairs(shared, roots, percent), full, percent)
+    rest = settled(verify(settled(separate_pairs(shared, roots, percent)), full, percent))
     roots = connected_components(links.unionByName(rest))
 
     least = sets.filter("n > 0").groupBy("set_id").agg(F.min("row_id").alias("least"))
