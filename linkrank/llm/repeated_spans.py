@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.column_sort import prefix_classes
+from linkrank.llm.storage import settled
 from linkrank.llm.words import mix, text_bytes
 from linkrank.session import checkpoint_dir, shuffle_partitions
 
@@ -75,27 +76,51 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return chosen, hashes[chosen]
 
 
-def shared_anchor_table(rows: DataFrame) -> np.ndarray:
-    """A table of 2**_TABLE_BITS bits: set for the anchors that at least two rows (column ``body``) have.
+def contexts(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, context, first, reach) for every anchor of a text.
 
-    Each task sends an anchor at most twice.  A full table sets more bits than needed, which costs
-    work in the next step and changes no result.
+    The context is a hash of all bytes in which SPAN-byte strings with this anchor lie; it starts at
+    ``first`` and holds ``reach`` such strings.
+    """
+    at, anchor = anchors(text)
+    if not len(at):
+        return anchor, anchor, at, at
+    first, last = np.maximum(at - _SIDE, 0), np.minimum(at, len(text) - SPAN)
+    spans = span_hashes(text, SPAN)
+    edges = (at - first) * 64 + last - first
+    return anchor, mix(mix(spans[first]) + spans[last] + edges.astype(np.uint64)), first, last - first + 1
+
+
+def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of 2**_TABLE_BITS bits over the anchors of all rows (column ``body``).
+
+    The first marks anchors that at least two rows have, the second those with different contexts.
+    Each task sends an anchor with its context at most twice.  A full table marks more anchors than
+    needed, which costs work in the next step and changes no result.
     """
     spread = min(12, max(6, (shuffle_partitions(rows.sparkSession) * 4).bit_length()))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def send(held: list[np.ndarray]) -> pa.RecordBatch:
-            found = np.sort(np.concatenate(held))
-            found = found[np.append([True, True], found[2:] != found[:-2])[: len(found)]]
-            slices = np.split(found, np.searchsorted(found, np.arange(1, 1 << spread, dtype=np.uint64) << np.uint64(64 - spread)))
-            low = [(s >> np.uint64(32 - spread)).astype("<u4").tobytes() for s in slices]
-            return pa.record_batch([pa.array(np.arange(1 << spread)), pa.array(low)], names=["slice", "found"])
+            # Grouped by the first bits of the anchor; the next 32 and 32 bits of the context are sent.
+            found = np.concatenate(held, axis=1)
+            part = (found[0] >> np.uint64(64 - spread)).astype(np.int64)
+            short = (found[0] << np.uint64(spread) >> np.uint64(32) << np.uint64(32)) | (found[1] >> np.uint64(32))
+            order = np.lexsort((short, part))
+            part, short = part[order], short[order]
+            new = np.append([True, True], (short[2:] != short[:-2]) | (part[2:] != part[:-2]))[: len(short)]
+            slices = np.split(short[new], np.searchsorted(part[new], np.arange(1, 1 << spread)))
+            columns = [pa.array(np.arange(1 << spread)), pa.array([s.tobytes() for s in slices])]
+            return pa.record_batch(columns, names=["slice", "found"])
 
         held, size = [], 0
         for batch in batches:
             for text in text_bytes(batch.column(0)):
-                held.append(np.unique(anchors(np.frombuffer(text, np.uint8))[1]))
-                size += len(held[-1])
+                anchor, context, _, _ = contexts(np.frombuffer(text, np.uint8))
+                # Of an anchor that a text repeats, one context is enough, unless they differ.
+                once = np.unique(np.stack([anchor, context]), axis=1) if _repeats(anchor) else np.stack([anchor, context])
+                held.append(once)
+                size += once.shape[1]
                 if size > 4_000_000:
                     yield send(held)
                     held, size = [], 0
@@ -103,94 +128,118 @@ def shared_anchor_table(rows: DataFrame) -> np.ndarray:
             yield send(held)
 
     def mark(table: pa.Table) -> pa.Table:
-        found = np.sort(np.concatenate([np.frombuffer(f, "<u4") for f in table.column(1).to_pylist()]))
-        again = np.unique(found[1:][found[1:] == found[:-1]])
-        bits = np.zeros(1 << (_TABLE_BITS - spread), np.uint8)
-        bits[again >> np.uint32(32 - _TABLE_BITS + spread)] = 1
-        return pa.table({"slice": table.column(0)[:1], "bits": [np.packbits(bits).tobytes()]})
+        found = np.sort(np.concatenate([np.frombuffer(f, np.uint64) for f in table.column(1).to_pylist()]))
+        anchor = found >> np.uint64(32)
+        again = anchor[1:] == anchor[:-1]
+        out = []
+        for chosen in (again, again & (found[1:] != found[:-1])):
+            bits = np.zeros(1 << (_TABLE_BITS - spread), np.uint8)
+            bits[anchor[1:][chosen] >> np.uint64(32 - _TABLE_BITS + spread)] = 1
+            out.append([np.packbits(bits).tobytes()])
+        return pa.table({"slice": table.column(0)[:1], "shared": out[0], "mixed": out[1]})
 
     marked = rows.select("body").mapInArrow(gather, "slice long, found binary").groupBy("slice")
-    table = np.zeros((1 << spread, 1 << (_TABLE_BITS - spread - 3)), np.uint8)
-    for row in marked.applyInArrow(mark, "slice long, bits binary").collect():  # slices of one fixed-size table
-        table[row["slice"]] = np.frombuffer(bytes(row["bits"]), np.uint8)
-    return table.ravel()
+    tables = np.zeros((2, 1 << spread, 1 << (_TABLE_BITS - spread - 3)), np.uint8)
+    for row in marked.applyInArrow(mark, "slice long, shared binary, mixed binary").collect():  # of a fixed size
+        tables[0][row["slice"]] = np.frombuffer(bytes(row["shared"]), np.uint8)
+        tables[1][row["slice"]] = np.frombuffer(bytes(row["mixed"]), np.uint8)
+    return tables[0].ravel(), tables[1].ravel()
+
 
+def _repeats(values: np.ndarray) -> bool:
+    values = np.sort(values)
+    return bool((values[1:] == values[:-1]).any())
 
-_OCCURRENCE = "portion int, kind int, anchor long, context long, doc long, text_hash long, place int, reach int, body binary"
 
+def _marked(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    index = (anchor >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    return (table[index >> 3] >> (7 - (index & 7)).astype(np.uint8)) & 1 == 1
 
-def shared_contexts(rows: DataFrame, table: np.ndarray) -> DataFrame:
+
+_OCCURRENCE = "section int, anchor long, context long, doc long, text_hash long, place long, body binary"
+
+
+def shared_contexts(rows: DataFrame, shared: np.ndarray, mixed: np.ndarray) -> DataFrame:
     """Contexts around shared anchors, from (doc, text_hash, body) rows.
 
-    Kind 0 rows bring each context once per task, with the smallest document id that has it there
-    and its bytes.  Kind 1 rows are its occurrences: ``place`` is where the context starts in the
-    text, ``reach`` how many SPAN-byte strings it holds.
+    A section is a share of the anchors; its rows have the numbers 2 * section and 2 * section + 1.
+    The first bring each context once per task, with the smallest document id that has it there and,
+    where an anchor has several contexts, its bytes.  The second are its occurrences.  ``place``
+    holds the start of the context and, in the last eight bits, how many strings it has.
     """
-    bits = rows.sparkSession.sparkContext.broadcast(table)
+    tables = rows.sparkSession.sparkContext.broadcast((shared, mixed))
+    sections = np.uint64(shuffle_partitions(rows.sparkSession) * _PORTIONS)
+    names = [f.split()[0] for f in _OCCURRENCE.split(", ")]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, mixed = tables.value
         for batch in batches:
-            docs, hashes = (batch.column(i).to_pylist() for i in (0, 1))
+            docs, hashes = (np.array(batch.column(i).to_pylist(), np.int64) for i in (0, 1))
+            texts = text_bytes(batch.column(2))
             parts: list[tuple[np.ndarray, ...]] = []
-            texts = [np.frombuffer(t, np.uint8) for t in text_bytes(batch.column(2))]
             for i, text in enumerate(texts):
-                at, anchor = anchors(text)
-                index = (anchor >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-                hit = (bits.value[index >> 3] >> (7 - (index & 7)).astype(np.uint8)) & 1 == 1
-                at, anchor = at[hit], anchor[hit]
-                if not len(at):
-                    continue
-                first, last = np.maximum(at - _SIDE, 0), np.minimum(at, len(text) - SPAN)
-                spans = span_hashes(text, SPAN)
-                edges = (at - first) * 64 + last - first
-                context = mix(mix(spans[first]) + spans[last] + edges.astype(np.uint64))
-                parts.append((anchor, context, np.full(len(at), i), first, last - first + 1))
+                found = contexts(np.frombuffer(text, np.uint8))
+                hit = _marked(shared, found[0])
+                if hit.any():
+                    parts.append((*[f[hit] for f in found], np.full(int(hit.sum()), i)))
             if not parts:
                 continue
-            anchor, context, which, first, reach = map(np.concatenate, zip(*parts))
-            ids, marks = np.array(docs, np.int64)[which], np.array(hashes, np.int64)[which]
-            order = np.lexsort((ids, context, anchor))
+            anchor, context, first, reach, which = map(np.concatenate, zip(*parts))
+            order = np.lexsort((docs[which], context, anchor))
             new = np.append(True, (anchor[order][1:] != anchor[order][:-1]) | (context[order][1:] != context[order][:-1]))
             once = order[new]
-            bodies = [texts[which[i]][first[i] : first[i] + reach[i] + SPAN - 1].tobytes() for i in once]
-            portion = (anchor % np.uint64(_PORTIONS)).astype(np.int32)
-            columns = [portion, anchor.view(np.int64), context.view(np.int64), ids, marks, first.astype(np.int32), reach.astype(np.int32)]
-            names = [f.split()[0] for f in _OCCURRENCE.split(", ")]
-            for kind, rows_of, body in ((0, once, bodies), (1, slice(None), None)):
-                out = [pa.array(c[rows_of]) for c in columns]
-                n = len(out[0])
-                out.insert(1, pa.array(np.full(n, kind, np.int32)))
-                out.append(pa.array(body, pa.binary()) if body else pa.nulls(n, pa.binary()))
-                yield pa.record_batch(out, names=names)
+            bodies = [
+                texts[which[i]][first[i] : first[i] + reach[i] + SPAN - 1] if m else None
+                for i, m in zip(once.tolist(), _marked(mixed, anchor[once]).tolist())
+            ]
+            section = (anchor % sections).astype(np.int32) * 2
+            place = first.astype(np.int64) << 8 | reach
+            none = pa.nulls(len(anchor), pa.int64())
+            yield pa.record_batch(
+                [
+                    pa.array(section[once]), pa.array(anchor[once].view(np.int64)), pa.array(context[once].view(np.int64)),
+                    pa.array(docs[which[once]]), none[: len(once)], pa.array(place[once]), pa.array(bodies, pa.binary()),
+                ],
+                names=names,
+            )
+            yield pa.record_batch(
+                [
+                    pa.array(section + 1), none, pa.array(context.view(np.int64)), pa.array(docs[which]),
+                    pa.array(hashes[which]), pa.array(place), pa.nulls(len(anchor), pa.binary()),
+                ],
+                names=names,
+            )
 
     return rows.select("doc", "text_hash", "body").mapInArrow(find, _OCCURRENCE)
 
 
-def _first_holders(contexts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _first_holders(found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted context keys, and for each the smallest id that holds each of its SPAN-byte strings.
 
     Returns (keys, offsets, holders): the strings of ``keys[i]`` are ``holders[offsets[i]:offsets[i + 1]]``.
     """
-    anchor, context, doc, reach = (contexts.column(c).to_numpy() for c in ("anchor", "context", "doc", "reach"))
+    anchor, context, doc, place = (found.column(c).to_numpy() for c in ("anchor", "context", "doc", "place"))
+    reach = place & 255
     order = np.lexsort((doc, context, anchor))
     anchor, context = anchor[order], context[order]
     new = np.append(True, (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1]))
     once = order[new]  # each context with its smallest document id
-    anchor, context, doc, reach = anchor[new], context[new], doc[once], reach[once].astype(np.int64)
+    anchor, context, doc, reach = anchor[new], context[new], doc[once], reach[once]
     offsets = np.append(0, np.cumsum(reach))
     holders = np.repeat(doc, reach)
     # An anchor with one context needs no sorting: all its strings are held by the same document first.
     alone = np.append(True, anchor[1:] != anchor[:-1]) & np.append(anchor[1:] != anchor[:-1], True)
-    mixed = np.flatnonzero(~alone)
+    bodies = found.column("body").take(pa.array(once))
+    mixed = np.flatnonzero(~alone & bodies.is_valid().to_numpy())
     # Equal strings have the same anchor, so anchors can be sorted a few at a time, within the processor's caches.
     edges = np.flatnonzero(np.append(True, anchor[mixed][1:] != anchor[mixed][:-1])) if len(mixed) else mixed
     edges = edges[np.append(True, edges[1:] // _SORTED_TOGETHER != edges[:-1] // _SORTED_TOGETHER)[: len(edges)]]
     for block in np.split(mixed, edges[1:]):
         if not len(block):
             continue
-        bodies = contexts.column("body").take(pa.array(once[block])).to_pylist()
-        text = np.frombuffer(b"".join(bodies), np.uint8)
-        length, count = np.array([len(b) for b in bodies]), reach[block]
+        strings = bodies.take(pa.array(block)).to_pylist()
+        text = np.frombuffer(b"".join(strings), np.uint8)
+        length, count = np.array([len(b) for b in strings]), reach[block]
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         same = prefix_classes(text, np.repeat(np.cumsum(length) - length, count) + within, SPAN)
         least = np.full(int(same.max()) + 1, np.iinfo(np.int64).max)
@@ -200,29 +249,30 @@ def _first_holders(contexts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return context, offsets, holders
 
 
-def repeated_spans(contexts: DataFrame) -> DataFrame:
+def repeated_spans(found: DataFrame) -> DataFrame:
     """(doc, text_hash, first, last) byte spans that a document with a smaller id also holds."""
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portion, held, known = None, [], None
+        current, held, known = None, [], None
         for whole in batches:
-            cuts = np.flatnonzero(np.diff(whole.column(0).to_numpy() * 2 + whole.column(1).to_numpy())) + 1
+            cuts = np.flatnonzero(np.diff(whole.column(0).to_numpy())) + 1
             for a, b in zip([0, *cuts], [*cuts, whole.num_rows]):
                 batch = whole.slice(a, b - a)
                 if not batch.num_rows:
                     continue
-                if batch.column(1)[0].as_py() == 0:  # contexts come first, then their occurrences
-                    if batch.column(0)[0].as_py() != portion:
-                        portion, held, known = batch.column(0)[0].as_py(), [], None
+                section, occurrences = divmod(batch.column(0)[0].as_py(), 2)
+                if not occurrences:  # contexts come first, then where they occur
+                    if section != current:
+                        current, held, known = section, [], None
                     held.append(batch)
                     continue
                 if known is None:
                     keys, offsets, holders = _first_holders(pa.Table.from_batches(held).combine_chunks())
                     order = np.argsort(keys, kind="stable")
                     known, held = keys[order], []
-                context, doc, mark, place, reach = (batch.column(c).to_numpy() for c in ("context", "doc", "text_hash", "place", "reach"))
+                context, doc, mark, place = (batch.column(c).to_numpy() for c in ("context", "doc", "text_hash", "place"))
+                place, count = place >> 8, place & 255
                 at = offsets[order[np.searchsorted(known, context)]]
-                count = reach.astype(np.int64)
                 which = np.repeat(np.arange(len(doc)), count)
                 within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 gone = holders[np.repeat(at, count) + within] < doc[which]
@@ -236,8 +286,8 @@ def repeated_spans(contexts: DataFrame) -> DataFrame:
                     names=["doc", "text_hash", "first", "last"],
                 )
 
-    parts = shuffle_partitions(contexts.sparkSession)
-    together = contexts.repartition(parts, "anchor").sortWithinPartitions("portion", "kind")
+    parts = shuffle_partitions(found.sparkSession)
+    together = found.repartition(parts, F.expr("section div 2")).sortWithinPartitions("section")
     return together.mapInArrow(resolve, "doc long, text_hash long, first int, last int")
 
 
@@ -260,9 +310,9 @@ def remove_repeated_spans(
         *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)],
     )
     known = rows.filter("doc is not null")
-    spans = repeated_spans(shared_contexts(known, shared_anchor_table(known)))
+    spans = settled(repeated_spans(shared_contexts(known, *shared_anchor_tables(known))))
     merged = spans.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    joined = rows.join(merged.checkpoint(), ["doc", "text_hash"], "left")
+    joined = rows.join(merged, ["doc", "text_hash"], "left")
     others = [f"c{i}" for i in range(len(carry))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
