@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.column_sort import prefix_classes
-from linkrank.llm.storage import settled
+from linkrank.llm.storage import free_shuffles, settled
 from linkrank.llm.words import mix, text_bytes
 from linkrank.session import checkpoint_dir, shuffle_partitions
 
@@ -102,14 +102,11 @@ def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def send(held: list[np.ndarray]) -> pa.RecordBatch:
-            # Grouped by the first bits of the anchor; the next 32 and 32 bits of the context are sent.
+            # The first 36 bits of an anchor and 28 of its context, grouped by the first bits.
             found = np.concatenate(held, axis=1)
-            part = (found[0] >> np.uint64(64 - spread)).astype(np.int64)
-            short = (found[0] << np.uint64(spread) >> np.uint64(32) << np.uint64(32)) | (found[1] >> np.uint64(32))
-            order = np.lexsort((short, part))
-            part, short = part[order], short[order]
-            new = np.append([True, True], (short[2:] != short[:-2]) | (part[2:] != part[:-2]))[: len(short)]
-            slices = np.split(short[new], np.searchsorted(part[new], np.arange(1, 1 << spread)))
+            short = np.sort(found[0] >> np.uint64(28) << np.uint64(28) | found[1] >> np.uint64(36))
+            short = short[np.append([True, True], short[2:] != short[:-2])[: len(short)]]
+            slices = np.split(short, np.searchsorted(short, np.arange(1, 1 << spread, dtype=np.uint64) << np.uint64(64 - spread)))
             columns = [pa.array(np.arange(1 << spread)), pa.array([s.tobytes() for s in slices])]
             return pa.record_batch(columns, names=["slice", "found"])
 
@@ -129,12 +126,12 @@ def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def mark(table: pa.Table) -> pa.Table:
         found = np.sort(np.concatenate([np.frombuffer(f, np.uint64) for f in table.column(1).to_pylist()]))
-        anchor = found >> np.uint64(32)
+        anchor = found >> np.uint64(28)
         again = anchor[1:] == anchor[:-1]
         out = []
         for chosen in (again, again & (found[1:] != found[:-1])):
             bits = np.zeros(1 << (_TABLE_BITS - spread), np.uint8)
-            bits[anchor[1:][chosen] >> np.uint64(32 - _TABLE_BITS + spread)] = 1
+            bits[(anchor[1:][chosen] >> np.uint64(36 - _TABLE_BITS)) & np.uint64(len(bits) - 1)] = 1
             out.append([np.packbits(bits).tobytes()])
         return pa.table({"slice": table.column(0)[:1], "shared": out[0], "mixed": out[1]})
 
@@ -143,6 +140,8 @@ def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     for row in marked.applyInArrow(mark, "slice long, shared binary, mixed binary").collect():  # of a fixed size
         tables[0][row["slice"]] = np.frombuffer(bytes(row["shared"]), np.uint8)
         tables[1][row["slice"]] = np.frombuffer(bytes(row["mixed"]), np.uint8)
+    del marked
+    free_shuffles(rows.sparkSession)
     return tables[0].ravel(), tables[1].ravel()
 
 
@@ -162,9 +161,10 @@ _OCCURRENCE = "section int, anchor long, context long, doc long, text_hash long,
 def shared_contexts(rows: DataFrame, shared: np.ndarray, mixed: np.ndarray) -> DataFrame:
     """Contexts around shared anchors, from (doc, text_hash, body) rows.
 
-    A section is a share of the anchors; its rows have the numbers 2 * section and 2 * section + 1.
-    The first bring each context once per task, with the smallest document id that has it there and,
-    where an anchor has several contexts, its bytes.  The second are its occurrences.  ``place``
+    A section is a share of the anchors; its rows have the numbers 3 * section to 3 * section + 2.
+    Where an anchor has several contexts, the first bring each one once per task, with its bytes and
+    the smallest document id that has it there, and the second are the occurrences.  The third are
+    occurrences of anchors with one context.  ``place``
     holds the start of the context and, in the last eight bits, how many strings it has.
     """
     tables = rows.sparkSession.sparkContext.broadcast((shared, mixed))
@@ -185,15 +185,14 @@ def shared_contexts(rows: DataFrame, shared: np.ndarray, mixed: np.ndarray) -> D
             if not parts:
                 continue
             anchor, context, first, reach, which = map(np.concatenate, zip(*parts))
-            order = np.lexsort((docs[which], context, anchor))
-            new = np.append(True, (anchor[order][1:] != anchor[order][:-1]) | (context[order][1:] != context[order][:-1]))
-            once = order[new]
-            bodies = [
-                texts[which[i]][first[i] : first[i] + reach[i] + SPAN - 1] if m else None
-                for i, m in zip(once.tolist(), _marked(mixed, anchor[once]).tolist())
-            ]
-            section = (anchor % sections).astype(np.int32) * 2
+            section = (anchor % sections).astype(np.int32) * 3
             place = first.astype(np.int64) << 8 | reach
+            several = _marked(mixed, anchor)
+            once = np.flatnonzero(several)
+            once = once[np.lexsort((docs[which[once]], context[once], anchor[once]))]
+            new = (anchor[once][1:] != anchor[once][:-1]) | (context[once][1:] != context[once][:-1])
+            once = once[np.append(True, new)[: len(once)]]
+            bodies = [texts[which[i]][first[i] : first[i] + reach[i] + SPAN - 1] for i in once.tolist()]
             none = pa.nulls(len(anchor), pa.int64())
             yield pa.record_batch(
                 [
@@ -204,8 +203,8 @@ def shared_contexts(rows: DataFrame, shared: np.ndarray, mixed: np.ndarray) -> D
             )
             yield pa.record_batch(
                 [
-                    pa.array(section + 1), none, pa.array(context.view(np.int64)), pa.array(docs[which]),
-                    pa.array(hashes[which]), pa.array(place), pa.nulls(len(anchor), pa.binary()),
+                    pa.array(section + np.where(several, 1, 2).astype(np.int32)), none, pa.array(context.view(np.int64)),
+                    pa.array(docs[which]), pa.array(hashes[which]), pa.array(place), pa.nulls(len(anchor), pa.binary()),
                 ],
                 names=names,
             )
@@ -214,80 +213,79 @@ def shared_contexts(rows: DataFrame, shared: np.ndarray, mixed: np.ndarray) -> D
 
 
 def _first_holders(found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted context keys, and for each the smallest id that holds each of its SPAN-byte strings.
+    """Sorted contexts, and for each the smallest id that holds each of its SPAN-byte strings.
 
-    Returns (keys, offsets, holders): the strings of ``keys[i]`` are ``holders[offsets[i]:offsets[i + 1]]``.
+    Returns (keys, offsets, holders): the strings of ``keys[i]`` are those from ``holders[offsets[i]]`` on.
     """
     anchor, context, doc, place = (found.column(c).to_numpy() for c in ("anchor", "context", "doc", "place"))
-    reach = place & 255
     order = np.lexsort((doc, context, anchor))
     anchor, context = anchor[order], context[order]
     new = np.append(True, (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1]))
     once = order[new]  # each context with its smallest document id
-    anchor, context, doc, reach = anchor[new], context[new], doc[once], reach[once]
-    offsets = np.append(0, np.cumsum(reach))
+    anchor, context, doc, reach = anchor[new], context[new], doc[once], place[once] & 255
+    offsets = np.cumsum(reach) - reach
     holders = np.repeat(doc, reach)
-    # An anchor with one context needs no sorting: all its strings are held by the same document first.
-    alone = np.append(True, anchor[1:] != anchor[:-1]) & np.append(anchor[1:] != anchor[:-1], True)
     bodies = found.column("body").take(pa.array(once))
-    mixed = np.flatnonzero(~alone & bodies.is_valid().to_numpy())
     # Equal strings have the same anchor, so anchors can be sorted a few at a time, within the processor's caches.
-    edges = np.flatnonzero(np.append(True, anchor[mixed][1:] != anchor[mixed][:-1])) if len(mixed) else mixed
-    edges = edges[np.append(True, edges[1:] // _SORTED_TOGETHER != edges[:-1] // _SORTED_TOGETHER)[: len(edges)]]
-    for block in np.split(mixed, edges[1:]):
-        if not len(block):
-            continue
-        strings = bodies.take(pa.array(block)).to_pylist()
-        text = np.frombuffer(b"".join(strings), np.uint8)
-        length, count = np.array([len(b) for b in strings]), reach[block]
+    edges = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    edges = edges[np.append(True, edges[1:] // _SORTED_TOGETHER != edges[:-1] // _SORTED_TOGETHER)]
+    for first, last in zip(edges, [*edges[1:], len(anchor)]):
+        strings, count = bodies.slice(first, last - first).to_pylist(), reach[first:last]
+        text, length = np.frombuffer(b"".join(strings), np.uint8), np.array([len(b) for b in strings])
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         same = prefix_classes(text, np.repeat(np.cumsum(length) - length, count) + within, SPAN)
+        held = holders[offsets[first] : offsets[first] + len(same)]
         least = np.full(int(same.max()) + 1, np.iinfo(np.int64).max)
-        at = np.repeat(offsets[:-1][block], count) + within
-        np.minimum.at(least, same, holders[at])
-        holders[at] = least[same]
-    return context, offsets, holders
+        np.minimum.at(least, same, held)
+        held[:] = least[same]
+    order = np.argsort(context, kind="stable")
+    return context[order], offsets[order], holders
 
 
 def repeated_spans(found: DataFrame) -> DataFrame:
     """(doc, text_hash, first, last) byte spans that a document with a smaller id also holds."""
 
+    def spans(doc: np.ndarray, mark: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(doc), pa.array(mark), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
+        return pa.record_batch(columns, names=["doc", "text_hash", "first", "last"])
+
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held, known = None, [], None
+        held, known, last_one = [], None, None
         for whole in batches:
             cuts = np.flatnonzero(np.diff(whole.column(0).to_numpy())) + 1
             for a, b in zip([0, *cuts], [*cuts, whole.num_rows]):
                 batch = whole.slice(a, b - a)
                 if not batch.num_rows:
                     continue
-                section, occurrences = divmod(batch.column(0)[0].as_py(), 2)
-                if not occurrences:  # contexts come first, then where they occur
-                    if section != current:
-                        current, held, known = section, [], None
-                    held.append(batch)
+                kind = batch.column(0)[0].as_py() % 3
+                if kind == 0:  # contexts come first, then where they occur
+                    held, known = [*held, batch], None
                     continue
-                if known is None:
-                    keys, offsets, holders = _first_holders(pa.Table.from_batches(held).combine_chunks())
-                    order = np.argsort(keys, kind="stable")
-                    known, held = keys[order], []
                 context, doc, mark, place = (batch.column(c).to_numpy() for c in ("context", "doc", "text_hash", "place"))
                 place, count = place >> 8, place & 255
-                at = offsets[order[np.searchsorted(known, context)]]
+                if kind == 2:  # sorted by context and id: the first document of each context keeps its text
+                    new = np.append(last_one is None or last_one[0] != context[0], context[1:] != context[:-1])
+                    run = np.cumsum(new)
+                    holder = np.append(last_one[1] if last_one else 0, doc[new])[run]
+                    last_one = context[-1], holder[-1]
+                    gone = holder < doc
+                    yield spans(doc[gone], mark[gone], place[gone], (place + count + SPAN - 1)[gone])
+                    continue
+                if known is None:
+                    known, offsets, holders = _first_holders(pa.Table.from_batches(held).combine_chunks())
+                    held = []
+                at = offsets[np.searchsorted(known, context)]
                 which = np.repeat(np.arange(len(doc)), count)
                 within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 gone = holders[np.repeat(at, count) + within] < doc[which]
                 # Runs of repeated strings of one occurrence become one span.
-                edge = np.flatnonzero(gone & ~(np.append(False, gone[:-1]) & (within > 0)))
+                begin = np.flatnonzero(gone & ~(np.append(False, gone[:-1]) & (within > 0)))
                 end = np.flatnonzero(gone & ~np.append(gone[1:] & (within[1:] > 0), False))
-                rows = which[edge]
-                first, last = place[rows] + within[edge], place[rows] + within[end] + SPAN
-                yield pa.record_batch(
-                    [pa.array(doc[rows]), pa.array(mark[rows]), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                    names=["doc", "text_hash", "first", "last"],
-                )
+                rows = which[begin]
+                yield spans(doc[rows], mark[rows], place[rows] + within[begin], place[rows] + within[end] + SPAN)
 
     parts = shuffle_partitions(found.sparkSession)
-    together = found.repartition(parts, F.expr("section div 2")).sortWithinPartitions("section")
+    together = found.repartition(parts, F.expr("section div 3")).sortWithinPartitions("section", "context", "doc")
     return together.mapInArrow(resolve, "doc long, text_hash long, first int, last int")
 
 

@@ -268,6 +268,7 @@ def group_similar(
     rows = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("body"))
     sets = settled(prefixes(rows, shingle_frequencies(rows), percent))
     shared = settled(shared_prefixes(sets))
+    sets = settled(sets.drop("prefix"))
     full = settled(full_sets(rows, shared.select("set_id").distinct()))
 
     links = settled(verify(settled(neighbour_pairs(shared, percent)), full, percent))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def settled(frame: DataFrame) -> DataFrame:
-    """Write a frame to the checkpoint folder and let go of the shuffle files behind it.
+def free_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files of finished jobs.
 
     Spark deletes a shuffle's files once the driver's JVM has collected the objects that stand for it.
     A driver with memory to spare does that late, and the executors' disks fill up meanwhile.
     """
+    spark.sparkContext._jvm.System.gc()
+
+
+def settled(frame: DataFrame) -> DataFrame:
+    """Write a frame to the checkpoint folder and let go of the shuffle files behind it."""
     frame = frame.checkpoint()
-    frame.sparkSession.sparkContext._jvm.System.gc()
+    free_shuffles(frame.sparkSession)
     return frame
