@@ -88,9 +88,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", t
     if found.empty or not found["good"].sum():
         return np.zeros(BUCKETS)
     raw, good = found["raw"].to_numpy(float), found["good"].to_numpy(float)
-    # A bucket the trusted text lacks is judged as if it had been seen once among as many n-grams.
+    # The trusted counts are smoothed with the raw ones, by a fifth of their own weight or, with much
+    # trusted text, one n-gram for each bucket.
     raw_share = (raw + 1) / (raw.sum() + BUCKETS)
-    good_share = (good + BUCKETS * raw_share) / (good.sum() + BUCKETS)
+    weight = min(BUCKETS, good.sum() / 5)
+    good_share = (good + weight * raw_share) / (good.sum() + weight)
     return np.log(good_share / raw_share)
 
 

@@ -169,6 +169,8 @@ class ToxicityModel:
 
     def calibrate(self, means: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the logistic curve to labelled means (Newton's method with a weak pull to zero)."""
+        if not len(means):
+            return
         scale = max(float(np.std(means)), 1e-6)
         x = np.column_stack([means / scale, np.ones(len(means))])
         w = np.array([1.0, math.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))])
@@ -192,7 +194,7 @@ def fit(
     ``most_labelled`` bounds the labelled rows used of each class and ``most_calibrating`` those that
     also fit the curve; both take the rows with the smallest hash of their id.  The shared counts
     cover all documents.  An id with several labels is toxic if any of them says so.  Without any
-    labelled text of one class every score is the share of toxic labels.
+    labelled text every score is one half.
     """
     one = (
         labels.filter(F.col(id_column).isNotNull() & F.col("toxic").isin(0, 1))

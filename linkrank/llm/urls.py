@@ -24,7 +24,8 @@ BLOCKED_URLS = """
 casino-royal.example.com/en/12 best-casino.example.org/play online-casino.example.net/bonus win-big-casino.example.com/
 lucky-slots.example.org/en/77 mega-slots.example.net/spin poker-win.example.com/de/3 free-poker.example.org/table
 sure-win.example.net/en/5 jackpot-win.example.org/fr/8 free-spins.example.com/en/40 sport-bets.example.net/odds
-best-bets.example.org/en/31 live-bets.example.com/es/9 betting-tips.example.net/free cheap-meds.example.org/buy
+best-bets.example.org/en/31 live-bets.example.com/es/9 betting-tips.example.net/free
+bets-online.example.com/en/21 bets.example.net/odds football-bets.example.org/de/8 cheap-meds.example.org/buy
 cheap-viagra.example.com/en/6 discount-pills.example.net/order diet-pills.example.org/en/15 pills-online.example.com/fr/2
 pharmacy-cheap.example.net/pills buy-pills.example.com/de/71 adult-cams.example.org/live adult-videos.example.com/en/19
 adult-dating.example.net/join hot-adult.example.org/x xxx-movies.example.com/en/4 x-rated.example.net/es/64
