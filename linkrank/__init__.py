@@ -21,6 +21,6 @@ whole job.  The subpackages are:
 """
 
 from linkrank.functions.numeric import Damping, round6
-from linkrank.operators.rank import RankGraph, pagerank, pagerank_history
+from linkrank.operators.rank import RankGraph, rank_links, rank_links_history
 
-__all__ = ["Damping", "RankGraph", "pagerank", "pagerank_history", "round6"]
+__all__ = ["Damping", "RankGraph", "rank_links", "rank_links_history", "round6"]

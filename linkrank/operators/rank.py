@@ -202,7 +202,7 @@ class RankGraph:
         self.sources.unpersist()
 
 
-def pagerank_history(
+def rank_links_history(
     edges: DataFrame, iterations: int, damping: float = 0.85, **kw
 ) -> DataFrame:
     """Ranks of every round 0..iterations: (iteration int, node, rank)."""
@@ -216,14 +216,14 @@ def pagerank_history(
     return out
 
 
-def pagerank_step(
+def rank_links_step(
     transitions: RankGraph, ranks: DataFrame, damping: float = 0.85
 ) -> DataFrame:
     """One round from any rank vector over a prepared graph (resume from a snapshot)."""
     return transitions.step(ranks, damping)
 
 
-def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85, **kw) -> DataFrame:
+def rank_links(edges: DataFrame, iterations: int, damping: float = 0.85, **kw) -> DataFrame:
     """Final ranking after ``iterations`` rounds: (pos, node, rank), descending rank."""
     graph = RankGraph.from_edges(edges, **kw)
     final = graph.run(None, iterations, damping)

@@ -38,7 +38,7 @@ def distinct_deliveries(records: DataFrame) -> DataFrame:
 
 def clean_links(records: DataFrame) -> DataFrame:
     """Valid, de-duplicated link records: (edge_id, src, dst, seen_at, ingested_at)."""
-    return distinct_deliveries(records.where(valid_link(records))).select(*LINK_COLUMNS)
+    return records.where(valid_link(records)).select(*LINK_COLUMNS).distinct()
 
 
 def rejected_links(records: DataFrame) -> DataFrame:

@@ -60,12 +60,15 @@ def ingest_links_stream(spark: SparkSession, source: str, out: str, files_per_tr
 
 
 def ingest_edge_files_stream(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Parsed edges of every edge-list file, each file read once; malformed lines quarantined."""
+    """Parsed edges of every edge-list file, each line read once; malformed lines quarantined.
+
+    A file may arrive in several batches, so what counts as done is a line, not its file.
+    """
     lines = file_stream(spark, source, LINE_SCHEMA, files_per_trigger)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        done = read_batches(spark, f"{out}/files", "file_path string", before=batch_id).select("file_path")
-        new = df.join(done, "file_path", "left_anti")
+        done = read_batches(spark, f"{out}/lines", "file_path string, line_no int", before=batch_id)
+        new = df.join(done.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
         parsed = parse_edge_text(new).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(parsed.where(F.col("kind") == "edge").select("line_id", "file_path", "src", "dst"), f"{out}/edges", batch_id)
         write_batch(
@@ -73,7 +76,7 @@ def ingest_edge_files_stream(spark: SparkSession, source: str, out: str, files_p
             f"{out}/quarantine",
             batch_id,
         )
-        write_batch(parsed.select("file_path").distinct(), f"{out}/files", batch_id)
+        write_batch(parsed.select("file_path", "line_no").distinct(), f"{out}/lines", batch_id)
         parsed.unpersist()
 
     run_until_drained(lines, out, "edge_files", on_batch)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import Damping, round6
-from linkrank.operators.rank import RankGraph, pagerank
+from linkrank.operators.rank import RankGraph, rank_links
 from linkrank.operators.vectors import rank_contributions, retained_rank, sum_contributions
 from tests.conftest import edges_frame
 
@@ -52,7 +52,7 @@ def test_split_sources_give_the_same_ranks(spark, salt_rows):
 
 
 def test_ties_by_node_and_positions(spark):
-    got = pagerank(edges_frame(spark, GRAPHS["cycle"]), 10).orderBy("pos").collect()
+    got = rank_links(edges_frame(spark, GRAPHS["cycle"]), 10).orderBy("pos").collect()
     assert [(r["pos"], r["node"]) for r in got] == [(1, "A"), (2, "B"), (3, "C")]
 
 

@@ -151,3 +151,11 @@ def test_out_degree_restart_does_not_double_count(spark, landing, out_dir):
     land(landing, "f2", BATCH_2)
     resumed = {r["src"]: r["out_rows"] for r in J.out_degree_stream(spark, landing, out_dir).collect()}
     assert resumed == {"a": 3, "b": 2, "c": 3}
+
+
+def test_edge_files_split_over_batches_lose_no_line(spark, tmp_path):
+    lines = [(i, f"f{i % 2}", i, f"a{i}\tb{i}") for i in range(40)]
+    frame = spark.createDataFrame(lines, "line_id long, file_path string, line_no int, value string")
+    frame.repartition(5).write.parquet(str(tmp_path / "lines"))
+    out = J.ingest_edge_files_stream(spark, str(tmp_path / "lines"), str(tmp_path / "out"), files_per_trigger=1)
+    assert sorted(r.line_id for r in out.collect()) == list(range(40))
