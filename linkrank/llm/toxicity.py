@@ -28,6 +28,7 @@ ORDER = 4
 _BITS = 5
 _SIZE = 1 << (ORDER * _BITS)
 _DISCOUNT = 0.75
+_TEXTS_AT_ONCE = 500
 # A word below this log ratio (20 to 1) is within what few labelled texts cause by chance, and counts as neutral.
 _LEAST_EVIDENCE = 3.0
 
@@ -148,6 +149,11 @@ class ToxicityModel:
 
     def means(self, texts: list[bytes]) -> np.ndarray:
         """The mean log ratio of each text's words; 0 for a text without words."""
+        # A few texts at a time: their words, as separate objects, take many times the texts' memory.
+        parts = [self._means(texts[i : i + _TEXTS_AT_ONCE]) for i in range(0, len(texts), _TEXTS_AT_ONCE)]
+        return np.concatenate(parts) if parts else np.zeros(0)
+
+    def _means(self, texts: list[bytes]) -> np.ndarray:
         known: dict[bytes, float] = self.__dict__.setdefault("_known", {})
         if len(known) > WORD_TABLE_SIZE:
             known.clear()
