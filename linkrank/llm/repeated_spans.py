@@ -304,12 +304,15 @@ def remove_repeated_spans(
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(
-        F.col(id_column).cast("long").alias("doc"), F.xxhash64(text).alias("text_hash"), text.alias("body"),
+        F.col(id_column).cast("long").alias("doc"),
+        F.shiftrightunsigned(F.xxhash64(text), 32).alias("text_hash"),  # tells texts with the same id apart
+        text.alias("body"),
         *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)],
     )
     known = rows.filter("doc is not null")
-    spans = settled(repeated_spans(shared_contexts(known, *shared_anchor_tables(known))))
-    merged = spans.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    spans = repeated_spans(shared_contexts(known, *shared_anchor_tables(known)))
+    # Stored once they are together: apart, they would take several times the room.
+    merged = settled(spans.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
     joined = rows.join(merged, ["doc", "text_hash"], "left")
     others = [f"c{i}" for i in range(len(carry))]
 
