@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.column_sort import prefix_classes
-from linkrank.llm.storage import free_shuffles, settled
+from linkrank.llm.storage import settled, short_lived_shuffles
 from linkrank.llm.words import mix, text_bytes
 from linkrank.session import checkpoint_dir, shuffle_partitions
 
@@ -137,11 +137,11 @@ def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     marked = rows.select("body").mapInArrow(gather, "slice long, found binary").groupBy("slice")
     tables = np.zeros((2, 1 << spread, 1 << (_TABLE_BITS - spread - 3)), np.uint8)
-    for row in marked.applyInArrow(mark, "slice long, shared binary, mixed binary").collect():  # of a fixed size
+    with short_lived_shuffles(rows.sparkSession):
+        found = marked.applyInArrow(mark, "slice long, shared binary, mixed binary").collect()  # of a fixed size
+    for row in found:
         tables[0][row["slice"]] = np.frombuffer(bytes(row["shared"]), np.uint8)
         tables[1][row["slice"]] = np.frombuffer(bytes(row["mixed"]), np.uint8)
-    del marked
-    free_shuffles(rows.sparkSession)
     return tables[0].ravel(), tables[1].ravel()
 
 

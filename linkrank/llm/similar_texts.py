@@ -182,7 +182,7 @@ def separate_pairs(shared: DataFrame, roots: DataFrame, percent: int = PERCENT)
         "root", F.coalesce("root", "set_id")
     )
     mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    left = placed.join(mixed.select("shingle"), "shingle").checkpoint()
+    left = settled(placed.join(mixed.select("shingle"), "shingle"))
     a, b = (left.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "n", "place", "root")]) for x in "ab")
     pairs = a.join(b, "shingle").filter("a_set_id < b_set_id and a_root != b_root").filter(_may_reach(percent))
     return _once(pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")))

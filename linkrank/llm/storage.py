@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let go of the shuffle files of finished jobs.
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files as soon as the query ends.
 
-    Spark deletes a shuffle's files once the driver's JVM has collected the objects that stand for it.
-    A driver with memory to spare does that late, and the executors' disks fill up meanwhile.
+    Otherwise they stay until the driver's JVM happens to collect the objects that stand for them,
+    and the executors' disks fill up meanwhile.  For queries whose result is stored or collected.
     """
-    spark.sparkContext._jvm.System.gc()
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_UP)
+        else:
+            spark.conf.set(_CLEAN_UP, before)
 
 
 def settled(frame: DataFrame) -> DataFrame:
     """Write a frame to the checkpoint folder and let go of the shuffle files behind it."""
-    frame = frame.checkpoint()
-    free_shuffles(frame.sparkSession)
-    return frame
+    with short_lived_shuffles(frame.sparkSession):
+        return frame.checkpoint()
