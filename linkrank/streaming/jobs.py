@@ -16,7 +16,7 @@ from linkrank.operators.ordering import add_positions, rank_order
 from linkrank.operators.rank import RankGraph
 from linkrank.sources.lines import parse_edge_text
 from linkrank.sources.links import LINK_COLUMNS, link_reject_reason, valid_link
-from linkrank.streaming.lateness import flag_late, micros
+from linkrank.streaming.lateness import ArrivalState, flag_late, micros, state_after
 from linkrank.streaming.source import LINE_SCHEMA, LINK_SCHEMA, LOG_SCHEMA, file_stream
 from linkrank.streaming.storage import read_batches, read_upserts, write_batch
 
@@ -145,7 +145,7 @@ class WindowSpec:
 DELAY_US = 2 * 3600 * 1_000_000
 DAY_US = 24 * 3600 * 1_000_000
 ACCEPTED_SCHEMA = "edge_id bigint, src string, dst string, seen_at timestamp, day timestamp"
-MARK_SCHEMA = "mark_us bigint"
+STATE_SCHEMA = "arrival_us bigint, before_us bigint, newest_us bigint"
 
 
 def _window_counts(accepted: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -157,33 +157,36 @@ def _window_counts(accepted: DataFrame, spec: WindowSpec) -> DataFrame:
     return agg
 
 
+def _last_state(spark: SparkSession, out: str, before: int | None = None) -> ArrivalState:
+    last = read_batches(spark, f"{out}/_arrivals", STATE_SCHEMA, before).orderBy(F.desc("batch")).first()
+    return ArrivalState(*last[:3]) if last else ArrivalState()
+
+
 def windowed_links_stream(
     spark: SparkSession, source: str, out: str, specs: tuple[WindowSpec, ...], files_per_trigger: int | None = None
 ) -> dict[str, DataFrame]:
-    """Split records into on-time and late, store both, and emit each window once the
-    watermark (largest crawl time so far minus two hours) passes its end."""
+    """Split records into on-time and late, store both, and emit each window once no more
+    records can reach it: when the watermark of the last arrival time (largest crawl time
+    that arrived before it, minus two hours) passes the window's end."""
     records = _links(spark, source, files_per_trigger).dropDuplicates(["edge_id"])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        marks = read_batches(spark, f"{out}/_marks", MARK_SCHEMA, before=batch_id)
-        prior = marks.agg(F.max("mark_us")).first()[0]
-        flagged = flag_late(df, prior, DELAY_US).persist(StorageLevel.MEMORY_AND_DISK)
+        earlier = _last_state(spark, out, before=batch_id)
+        flagged = flag_late(df, earlier, DELAY_US).persist(StorageLevel.MEMORY_AND_DISK)
         late = flagged.where(F.col("late")).select("edge_id", "seen_at", "ingested_at", "lateness_seconds")
         write_batch(late, f"{out}/late", batch_id)
         ok = flagged.where(~F.col("late") & valid_link(flagged))
         accepted = ok.select("edge_id", "src", "dst", "seen_at", F.window("seen_at", "1 day").start.alias("day"))
         accepted.write.mode("overwrite").partitionBy("day").parquet(f"{out}/accepted/batch={batch_id}")
-        newest = df.agg(F.max(micros(F.col("seen_at")))).first()[0]
-        known = [v for v in (prior, newest) if v is not None]
-        mark = max(known) if known else None
-        write_batch(spark.createDataFrame([(mark,)], MARK_SCHEMA), f"{out}/_marks", batch_id)
-        if mark is None:
+        state = state_after(flagged, earlier)
+        write_batch(spark.createDataFrame([state], STATE_SCHEMA), f"{out}/_arrivals", batch_id)
+        if state.before_us is None:
             df.unpersist()
             flagged.unpersist()
             return
-        lo = None if prior is None else prior - DELAY_US
-        hi = mark - DELAY_US
+        lo = None if earlier.before_us is None else earlier.before_us - DELAY_US
+        hi = state.before_us - DELAY_US
         all_accepted = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA)
         # Only windows ending in (lo, hi] close now; their records lie in day partitions
         # from two days before lo up to hi, so the scan prunes the older partitions.
@@ -201,7 +204,7 @@ def windowed_links_stream(
 
     run_until_drained(records, out, "windowed", on_batch)
     results = {}
-    final_mark = read_batches(spark, f"{out}/_marks", MARK_SCHEMA).agg(F.max("mark_us")).first()[0]
+    final_mark = _last_state(spark, out).before_us
     accepted_all = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA)
     for spec in specs:
         cols = ["window_start", *[n for n, _ in spec.keys], *[n for n, _ in spec.measures]]

@@ -100,6 +100,18 @@ def test_lateness_and_hourly_windows_follow_arrival_order(spark, landing, out_di
     assert got == want
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_lateness_does_not_depend_on_batches(spark, landing, out_dir, files):
+    """Records 2 and 3 arrive together, so neither makes the other late, in one batch or in several."""
+    rows = [record(1, "a", "b", 3, 4), record(2, "a", "c", 9, 10), record(3, "b", "c", 2, 10), record(4, "c", "a", 6, 11)]
+    for i, part in enumerate([rows[:2], rows[2:3], rows[3:]] if files == 3 else [rows]):
+        land(landing, f"f{i}", part)
+    res = J.windowed_links_stream(spark, landing, out_dir, (J.hourly_new_links_spec(),), files_per_trigger=1)
+    assert {r["edge_id"]: r["lateness_seconds"] for r in res["late"].collect()} == {4: 3 * 3600}
+    hours = sorted((r["window_start"].replace(tzinfo=dt.timezone.utc) - T0).seconds // 3600 for r in res["hourly_new_links"].collect())
+    assert hours == [2, 3, 9]
+
+
 def test_upserted_tables_across_batches(spark, landing, out_dir):
     land(landing, "f1", BATCH_1)
     land(landing, "f2", BATCH_2)
