@@ -289,6 +289,28 @@ def repeated_spans(found: DataFrame) -> DataFrame:
     return together.mapInArrow(resolve, "doc long, text_hash long, first int, last int")
 
 
+def merged_runs(spans: DataFrame) -> DataFrame:
+    """(doc, text_hash, spans): the maximal runs that each text's spans add up to, in order."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column(2)
+            row = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
+            # With the row's number in front, spans of different rows never touch.
+            first, last = (row << 32 | found.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
+            order = np.argsort(first, kind="stable")
+            first, reached = first[order], np.maximum.accumulate(last[order])
+            begin = np.flatnonzero(np.append(True, first[1:] > reached[:-1])[: len(first)])
+            end = np.append(begin[1:], len(first))[: len(begin)] - 1
+            runs = [pa.array((v & 0xFFFFFFFF).astype(np.int32)) for v in (first[begin], reached[end])]
+            offsets = np.searchsorted(first[begin] >> 32, np.arange(len(found) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(runs, ["first", "last"]))
+            yield pa.record_batch([batch.column(0), batch.column(1), lists], names=["doc", "text_hash", "spans"])
+
+    together = spans.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    return together.mapInArrow(merge, "doc long, text_hash long, spans array<struct<first int, last int>>")
+
+
 def remove_repeated_spans(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = (), as_text: bool = False
 ) -> DataFrame:
@@ -311,8 +333,7 @@ def remove_repeated_spans(
     )
     known = rows.filter("doc is not null")
     spans = repeated_spans(shared_contexts(known, *shared_anchor_tables(known)))
-    # Stored once they are together: apart, they would take several times the room.
-    merged = settled(spans.groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    merged = settled(merged_runs(spans))
     joined = rows.join(merged, ["doc", "text_hash"], "left")
     others = [f"c{i}" for i in range(len(carry))]
 
@@ -323,12 +344,9 @@ def remove_repeated_spans(
                 left, gone, count, at = [], 0, 0, 0
                 if found.is_valid:
                     pairs = np.stack([found.values.field(i).to_numpy() for i in (0, 1)], 1)
-                    for first, last in pairs[np.argsort(pairs[:, 0], kind="stable")].tolist():
-                        if first > at or not count:
-                            left.append(text[at:first])
-                            count, gone, at = count + 1, gone + last - first, last
-                        elif last > at:
-                            gone, at = gone + last - at, last
+                    for first, last in pairs.tolist():
+                        left.append(text[at:first])
+                        count, gone, at = count + 1, gone + last - first, last
                 left.append(text[at:])
                 sizes.append(len(text)), removed.append(gone), runs.append(count), kept.append(b"".join(left))
             if as_text:
