@@ -89,10 +89,16 @@ def _numbered(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
-    """A stored rank vector (node, rank); unreadable lines are skipped."""
+    """A stored rank vector (node, rank).
+
+    Raises ValueError quoting an unreadable line; use the line parsers for a quarantine instead.
+    """
     from linkrank.sources.lines import parse_rank_text
 
-    parsed = parse_rank_text(read_lines(spark, path)).where(F.col("valid"))
+    parsed = parse_rank_text(read_lines(spark, path))
+    bad = parsed.where(~F.coalesce(F.col("valid"), F.lit(False))).select("file_name", "value").first()
+    if bad:
+        raise ValueError(f"unreadable rank line in {bad['file_name']}: {bad['value']!r}")
     return parsed.select("node", F.col("number").alias("rank"))
 
 

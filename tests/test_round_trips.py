@@ -104,3 +104,12 @@ def test_refuses_an_existing_output_folder(spark, data_root, tmp_path):
     os.makedirs(tmp_path / "taken")
     with pytest.raises(FileExistsError):
         ranking.rank_link_table(spark, f"{data_root}/sf0.001", str(tmp_path / "taken"))
+
+
+def test_unreadable_rank_lines_are_an_error(spark, tmp_path):
+    folder = tmp_path / "ranks"
+    folder.mkdir()
+    # made-up lines, the second one damaged on purpose
+    (folder / "part-0").write_text("a\t1.5\nb\tnot a number\n")
+    with pytest.raises(ValueError, match="not a number"):
+        T.read_ranks(spark, str(folder))
