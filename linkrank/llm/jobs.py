@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.exact_copies import mark_exact_copies
 from linkrank.llm.html_text import extract_text, fit_block_tree
 from linkrank.llm.packing import pack_by_length
+from linkrank.llm.pieces import decode_pieces, encode_pieces
 from linkrank.llm.quality import judge_quality, log_ratios
 from linkrank.llm.repeated_spans import remove_repeated_spans
 from linkrank.llm.similar_texts import group_similar
@@ -30,14 +31,15 @@ URL_RULES = (
     ("allow", "org/fr/"),
 )
 VOCABULARY = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 PACKING_END_ID, FILE_END_ID = 1, 2
 # Trusted documents that the quality model learns from, at most.
 MOST_TRUSTED = 100_000
 
 
-def tokenizer_file(folder: str | None = None) -> str:
+def tokenizer_file(folder: str | None = None, name: str = VOCABULARY) -> str:
     """The vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -45,6 +47,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def piece_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's number of SentencePiece ids, their checksum, and that of the text decoded from them."""
+    model = tokenizer_file(name=PIECES)
+    coded = encode_pieces(read_table(spark, base, "documents"), model)
+    return decode_pieces(coded, model).select(
+        "doc_id", "n_tokens", F.crc32("tokens").alias("ids_crc32"), F.sha2("text", 256).alias("text_sha256")
+    )
+
+
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     model = fit_url_model(labelled_urls(spark))

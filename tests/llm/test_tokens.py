@@ -4,10 +4,12 @@ import os
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from linkrank.llm.jobs import tokenizer_file
+from linkrank.llm.jobs import PIECES, tokenizer_file
 from linkrank.llm.packing import pack_by_length, piece_lengths, write_buckets
+from linkrank.llm.pieces import decode_pieces, encode_pieces
 from linkrank.llm.token_files import Decoder, canonical_codes, code_lengths, pack_bits, read_token_files, write_token_files
 from linkrank.llm.tokens import encoder
 
@@ -80,3 +82,13 @@ def test_token_files_give_back_every_document_in_order(spark, tmp_path):
     write_token_files(empty(spark), str(tmp_path / "none"), tokenizer_file(), 2)
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
     assert os.path.isdir(tmp_path / "none" / "code")
+
+
+def test_piece_ids_equal_those_of_the_library_and_decode_to_the_text(spark):
+    path = tokenizer_file(name=PIECES)
+    odd = ["\n\n x\n", "日本語 漢字", "\x00\t<s> <0x41>", "e\u0300 🎉", "=" * 100, "a" * 300, *(" " * n + x for n in range(1, 40) for x in ("", "(", "word", "ᚠ"))]
+    docs = documents(spark).select("doc_id", "text").union(spark.createDataFrame(list(enumerate(odd, 100)), "doc_id long, text string"))
+    whole = SentencePieceProcessor(model_file=path)
+    got = [(r.doc_id, np.frombuffer(bytes(r.tokens), "<u4").tolist(), r.text) for r in decode_pieces(encode_pieces(docs, path), path).collect()]
+    assert sorted(got, key=order) == sorted(((r.doc_id, whole.encode(r.text or ""), r.text or "") for r in docs.collect()), key=order)
+    assert encode_pieces(empty(spark), path).count() == 0
