@@ -2,8 +2,9 @@
 
 Each class, toxic and ordinary, has a model of four-letter sequences.  Rare sequences fall back
 on continuation counts that both classes share and that cover every document, so a word unknown
-to both classes is evidence for neither.  A text's score compares the two log-likelihoods of its
-words, divided by the number of words.
+to both classes is evidence for neither.  A text's score adds up the log ratios of its toxic words
+and divides them by the square root of the number of words, the scale on which chance adds up.
+Ordinary words do not speak against toxic ones: an insult stays one whatever stands around it.
 
 Letters are folded to 32 symbols, so a model has at most 2**20 sequences and its table of log
 ratios 4 MB, whatever the size of the corpus.
@@ -29,7 +30,7 @@ _BITS = 5
 _SIZE = 1 << (ORDER * _BITS)
 _DISCOUNT = 0.75
 _TEXTS_AT_ONCE = 500
-# A word below this log ratio (20 to 1) is within what few labelled texts cause by chance, and counts as neutral.
+# A word below this log ratio (20 to 1) is ordinary or within what few labelled texts cause by chance, and counts as neutral.
 _LEAST_EVIDENCE = 3.0
 
 _SYMBOLS = np.array(
@@ -135,7 +136,7 @@ def log_ratios(ordinary: np.ndarray, toxic: np.ndarray, seen: np.ndarray) -> np.
 
 @dataclass
 class ToxicityModel:
-    """Log ratios of letter sequences, and the logistic curve that turns a text's mean into a score."""
+    """Log ratios of letter sequences, and the logistic curve that turns a text's evidence into a score."""
 
     table: np.ndarray
     slope: float = 1.0
@@ -147,13 +148,13 @@ class ToxicityModel:
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
 
-    def means(self, texts: list[bytes]) -> np.ndarray:
-        """The mean log ratio of each text's words; 0 for a text without words."""
+    def evidence(self, texts: list[bytes]) -> np.ndarray:
+        """The summed log ratio of each text's toxic words over the root of its length; 0 for a text without words."""
         # A few texts at a time: their words, as separate objects, take many times the texts' memory.
-        parts = [self._means(texts[i : i + _TEXTS_AT_ONCE]) for i in range(0, len(texts), _TEXTS_AT_ONCE)]
+        parts = [self._evidence(texts[i : i + _TEXTS_AT_ONCE]) for i in range(0, len(texts), _TEXTS_AT_ONCE)]
         return np.concatenate(parts) if parts else np.zeros(0)
 
-    def _means(self, texts: list[bytes]) -> np.ndarray:
+    def _evidence(self, texts: list[bytes]) -> np.ndarray:
         known: dict[bytes, float] = self.__dict__.setdefault("_known", {})
         if len(known) > WORD_TABLE_SIZE:
             known.clear()
@@ -163,22 +164,22 @@ class ToxicityModel:
             forms = [letters(w) for w in new]
             key, word = sequences(forms)
             value = np.bincount(word, self.table[key], len(new))
-            value[np.abs(value) < _LEAST_EVIDENCE] = 0
+            value[value < _LEAST_EVIDENCE] = 0
             value[[not f for f in forms]] = np.nan
             known.update(zip(new, value.tolist()))
         out = np.zeros(len(texts))
         for i, words in enumerate(split):
             v = np.fromiter(map(known.__getitem__, words), float, len(words))
             v = v[~np.isnan(v)]
-            out[i] = v.mean() if len(v) else 0.0
+            out[i] = v.sum() / math.sqrt(len(v)) if len(v) else 0.0
         return out
 
-    def calibrate(self, means: np.ndarray, toxic: np.ndarray) -> None:
-        """Fit the logistic curve to labelled means (Newton's method with a weak pull to zero)."""
-        if not len(means):
+    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
+        """Fit the logistic curve to the evidence in labelled texts (Newton's method with a weak pull to zero)."""
+        if not len(evidence):
             return
-        scale = max(float(np.std(means)), 1e-6)
-        x = np.column_stack([means / scale, np.ones(len(means))])
+        scale = max(float(np.std(evidence)), 1e-6)
+        x = np.column_stack([evidence / scale, np.ones(len(evidence))])
         w = np.array([1.0, math.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1))])
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -226,23 +227,23 @@ def fit(
         part = used.filter(F.col("label") == label).orderBy("_order", "row_id").limit(most_calibrating)
         some = part if some is None else some.unionByName(part)
     sample = texts.join(F.broadcast(some.drop("_order")), "row_id")
-    scored = mean_ratios(sample, model, "label int").toPandas()  # at most twice ``most_calibrating`` rows
+    scored = toxic_evidence(sample, model, "label int").toPandas()  # at most twice ``most_calibrating`` rows
     used.unpersist()
-    model.calibrate(scored["mean"].to_numpy(float), scored["label"].to_numpy(float))
+    model.calibrate(scored["evidence"].to_numpy(float), scored["label"].to_numpy(float))
     return model
 
 
-def mean_ratios(rows: DataFrame, model: ToxicityModel, first: str) -> DataFrame:
-    """(first, mean) for every row of a frame with the column that ``first`` declares and ``body``."""
+def toxic_evidence(rows: DataFrame, model: ToxicityModel, first: str) -> DataFrame:
+    """(first, evidence) for every row of a frame with the column that ``first`` declares and ``body``."""
     name = first.split()[0]
     handle = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            means = handle.value.means(text_bytes(batch.column(1)))
-            yield pa.record_batch([batch.column(0), pa.array(means)], names=[name, "mean"])
+            found = handle.value.evidence(text_bytes(batch.column(1)))
+            yield pa.record_batch([batch.column(0), pa.array(found)], names=[name, "evidence"])
 
-    return rows.select(name, "body").mapInArrow(score, f"{first}, mean double")
+    return rows.select(name, "body").mapInArrow(score, f"{first}, evidence double")
 
 
 def score_toxicity(
@@ -251,9 +252,9 @@ def score_toxicity(
     """One row per document: the id column, ``score`` (0 to 1, higher is likelier toxic) and ``predicted``
     (1 from a score of 0.5).  Null and empty texts get the score of a text without evidence."""
     rows = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("body"))
-    means = mean_ratios(rows, model, f"row_id {rows.schema['row_id'].dataType.simpleString()}")
-    score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("mean") + F.lit(model.offset))))
-    return means.select(F.col("row_id").alias(id_column), score.alias("score")).withColumn(
+    found = toxic_evidence(rows, model, f"row_id {rows.schema['row_id'].dataType.simpleString()}")
+    score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.col("evidence") + F.lit(model.offset))))
+    return found.select(F.col("row_id").alias(id_column), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
 
@@ -266,7 +267,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text")
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             m = handle.value
-            clean = m.slope * m.means(text_bytes(batch.column(at))) + m.offset < 0
+            clean = m.slope * m.evidence(text_bytes(batch.column(at))) + m.offset < 0
             yield batch.filter(pa.array(clean))
 
     return docs.mapInArrow(keep, schema)

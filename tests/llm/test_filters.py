@@ -91,4 +91,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert {i for i in range(300, 400) if got[i].predicted} == set(range(300, 400, 4))
     assert all(0 <= r.score <= 1 for r in got.values()) and got[1000].predicted == 0
     assert drop_toxic(docs, model).count() == 301
-    assert fit(empty(spark), labels.limit(0)).means([b"any text"]).tolist() == [0.0]
+    assert fit(empty(spark), labels.limit(0)).evidence([b"any text"]).tolist() == [0.0]
+
+
+def test_insults_count_among_words_typical_of_ordinary_texts(spark):
+    # "grumblefoot" is a made-up insult; "zephyrquill" stands in ordinary texts only.
+    rows = [(i, prose(i, 60) + (" grumblefoot" if i % 4 == 0 else " zephyrquill")) for i in range(300)]
+    both = [(i, prose(i, 60) + " grumblefoots grumblefooted" + " zephyrquill" * 4) for i in range(300, 320)]
+    docs = spark.createDataFrame(rows + both, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    got = {r.doc_id for r in score_toxicity(docs, fit(docs, labels)).collect() if r.predicted}
+    assert got == {*range(0, 300, 4), *range(300, 320)}
