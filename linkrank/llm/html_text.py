@@ -57,6 +57,9 @@ _FURNITURE_NAMES = frozenset(
     "notice notices popup modal newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs footer "
     "comment comments respond replies reply related share sharing social login signup search toolbar masthead".split()
 )
+# Parts of names that say nothing about the content: a ``comments-area`` holds comments.
+_NEUTRAL_PARTS = frozenset("area block box container inner list section site widget wrap wrapper".split())
+_MAIN = re.compile(r"<main[\s>]", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -67,19 +70,33 @@ class Block(NamedTuple):
     article: bool
 
 
-def _is_furniture(tag: str, attributes: str | None, in_article: bool) -> bool:
-    if tag in _FURNITURE_TAGS or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return bool(names) and not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+def _named_as_furniture(attributes: str | None) -> bool:
+    """Whether a whole class, id or role is a furniture name, or made of such names only (``cookie-banner``)."""
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes or "")).lower().split()
+    parts = ([p for p in re.split(r"[^a-z]+", n) if p and p not in _NEUTRAL_PARTS] for n in names)
+    return any(p and _FURNITURE_NAMES.issuperset(p) for p in parts)
+
+
+class _Place(NamedTuple):
+    """Where an open element lies."""
+
+    tag: str = ""
+    furniture: bool = False  # in a menu, footer or the like by its tag
+    named: tuple[int, ...] = ()  # the elements around it whose names say furniture
+    article: bool = False
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's text blocks in order, with character references decoded and white space folded."""
-    out: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # name, in furniture, in an article
+    """The page's text blocks in order, with character references decoded and white space folded.
+
+    The names of an element do not make it furniture if it is or holds the page's main element, or,
+    on a page without one, its first article.
+    """
+    out: list[tuple[Block, tuple[int, ...]]] = []
+    open_tags = [_Place()]
+    content_tag = "main" if _MAIN.search(page) else "article"
+    content_seen = False
+    wrappers: set[int] = set()  # elements named as furniture that hold the main content
     parts: list[str] = []
     linked = links_open = 0
 
@@ -94,8 +111,9 @@ def blocks(page: str) -> list[Block]:
         if parts:
             words = html.unescape("".join(parts)).split()
             if words:
-                _, furniture, article = open_tags[-1]
-                out.append(Block(" ".join(words), len(words), min(100, 100 * linked // len(words)), furniture, article))
+                place = open_tags[-1]
+                share = min(100, 100 * linked // len(words))
+                out.append((Block(" ".join(words), len(words), share, place.furniture, place.article), place.named))
             parts.clear()
         linked = 0
 
@@ -117,26 +135,33 @@ def blocks(page: str) -> list[Block]:
             links_open = 0
         if closing:
             for i in range(len(open_tags) - 1, 0, -1):
-                if open_tags[i][0] == tag:
-                    if tag in _INLINE and open_tags[i][1] != open_tags[i - 1][1]:
+                if open_tags[i].tag == tag:
+                    if tag in _INLINE and open_tags[i][1:3] != open_tags[i - 1][1:3]:
                         end_block()
                     del open_tags[i:]
                     break
         elif tag not in _EMPTY:
             if tag not in _INLINE:
-                while open_tags[-1][0] in _INLINE:  # an inline element left open ends with its block
+                while open_tags[-1].tag in _INLINE:  # an inline element left open ends with its block
                     open_tags.pop()
-                if open_tags[-1][0] == "p" or open_tags[-1][0] == tag and tag in _ENDS_WITH_NEXT:
+                if open_tags[-1].tag == "p" or open_tags[-1].tag == tag and tag in _ENDS_WITH_NEXT:
                     open_tags.pop()
-            _, furniture, article = open_tags[-1]
-            inside = furniture or _is_furniture(tag, found[4], article)
-            if inside != furniture:
+            around = open_tags[-1]
+            furniture = around.furniture or tag in _FURNITURE_TAGS or tag == "header" and not around.article
+            named = around.named
+            if tag == content_tag and not content_seen:
+                content_seen = True
+                wrappers.update(named)
+            elif tag not in ("html", "body") and _named_as_furniture(found[4]):
+                named = (*named, found.start())
+            if (furniture, named) != around[1:3]:
                 end_block()
-            open_tags.append((tag, inside, article or tag in ("article", "main")))
+            article = around.article or tag in ("article", "main")
+            open_tags.append(_Place(tag, furniture, named, article))
     if at < len(page):
         add(page[at:])
     end_block()
-    return out
+    return [b._replace(furniture=b.furniture or not wrappers.issuperset(named)) for b, named in out]
 
 
 def features(found: list[Block]) -> list[tuple[int, ...]]:

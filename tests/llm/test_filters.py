@@ -102,3 +102,22 @@ def test_insults_count_among_words_typical_of_ordinary_texts(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
     got = {r.doc_id for r in score_toxicity(docs, fit(docs, labels)).collect() if r.predicted}
     assert got == {*range(0, 300, 4), *range(300, 320)}
+
+
+def texts_of(spark, pages):
+    rows = spark.createDataFrame([(i, None, h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_text(rows, fit_block_tree(spark)).orderBy("page_id").collect()]
+
+
+def test_names_of_wrappers_do_not_hide_the_article(spark):
+    # Made-up pages.
+    text = "<p>The river rose by two metres during the night and the bridge was closed</p>"
+    menu, talk = "<div class='nav-menu'><p>Home and news</p></div>", "<div id='comments-area'><article><p>I do not agree with a word</p></article></div>"
+    pages = [
+        f"<div class='layout has-sidebar'>{menu}<article>{text}</article></div>",
+        f"<main class='no-sidebar'>{text}{talk}</main>",
+        f"<article class='post comments-open'>{text}</article>{talk}",
+        f"<div class='sidebar'><article class='comments'>{text}</article></div>{talk}",
+        f"<div class='promo'><article><p>Buy one and get two</p></article></div><div id=menu><main>{text}</main></div>",
+    ]
+    assert texts_of(spark, pages) == [text[3:-4]] * len(pages)
