@@ -39,7 +39,8 @@ LABELLED_BLOCKS = """
 
 _SCAN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|svg|iframe|select|option|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?:\s(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)?/>"
+    r"|<(script|style|title|noscript|template|textarea|svg|iframe|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9]*)((?:\s+|/)(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)?>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
@@ -49,7 +50,7 @@ _INLINE = frozenset(
     "sub sup time tt u var wbr".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_ENDS_WITH_NEXT = frozenset("p li dt dd tr td th".split())
+_ENDS_WITH_NEXT = frozenset("p li dt dd tr td th option".split())
 _FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _FURNITURE_NAMES = frozenset(
@@ -84,6 +85,7 @@ class _Place(NamedTuple):
     furniture: bool = False  # in a menu, footer or the like by its tag
     named: tuple[int, ...] = ()  # the elements around it whose names say furniture
     article: bool = False
+    hidden: bool = False
 
 
 def blocks(page: str) -> list[Block]:
@@ -102,6 +104,8 @@ def blocks(page: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked
+        if open_tags[-1].hidden:
+            return
         parts.append(text)
         if links_open:
             linked += len(html.unescape(text).split())
@@ -144,7 +148,8 @@ def blocks(page: str) -> list[Block]:
             if tag not in _INLINE:
                 while open_tags[-1].tag in _INLINE:  # an inline element left open ends with its block
                     open_tags.pop()
-                if open_tags[-1].tag == "p" or open_tags[-1].tag == tag and tag in _ENDS_WITH_NEXT:
+                before = open_tags[-1].tag
+                if before == "p" or before == tag and tag in _ENDS_WITH_NEXT or before == "option" and tag == "optgroup":
                     open_tags.pop()
             around = open_tags[-1]
             furniture = around.furniture or tag in _FURNITURE_TAGS or tag == "header" and not around.article
@@ -157,7 +162,7 @@ def blocks(page: str) -> list[Block]:
             if (furniture, named) != around[1:3]:
                 end_block()
             article = around.article or tag in ("article", "main")
-            open_tags.append(_Place(tag, furniture, named, article))
+            open_tags.append(_Place(tag, furniture, named, article, around.hidden or tag == "option"))
     if at < len(page):
         add(page[at:])
     end_block()

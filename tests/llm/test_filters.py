@@ -121,3 +121,13 @@ def test_names_of_wrappers_do_not_hide_the_article(spark):
         f"<div class='promo'><article><p>Buy one and get two</p></article></div><div id=menu><main>{text}</main></div>",
     ]
     assert texts_of(spark, pages) == [text[3:-4]] * len(pages)
+
+
+def test_text_after_elements_without_end_tags_stays(spark):
+    # Made-up pages.
+    text = "<p>The river rose by two metres during the night and the bridge was closed</p>"
+    pages = [
+        f"<article><svg viewBox='0 0 9 9' />{text}</article>",
+        f"<article><datalist id=towns><option>Rome<option><b>Oslo</b></datalist>{text}</article>",
+    ]
+    assert texts_of(spark, pages) == [text[3:-4]] * len(pages)
