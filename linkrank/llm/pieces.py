@@ -20,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.words import WORD_TABLE_SIZE, text_bytes
+from linkrank.llm.words import text_bytes
 
 SPACE = "▁"
 _BORDER = 0x110000  # above every character
 _CHARACTERS_AT_ONCE = 20_000
+# Texts whose words are held as separate objects at a time; they take many times the texts' memory.
+_TEXTS_AT_ONCE = 250
+# Entries of the word table before it is emptied; about 250 bytes each.
+_WORD_TABLE_SIZE = 700_000
 _PAIR_BITS = 21
-_NEVER = (float("inf"), 0)
 
 
 class PieceEncoder:
@@ -120,6 +123,10 @@ class PieceEncoder:
         keys = np.array([n << 21 | c for n, c in children], np.int64)
         order = np.argsort(keys)
         self.keys, self.nodes = keys[order], np.array(list(children.values()))[order]
+        self.roots = np.zeros(_BORDER, np.int64)  # by first character; 0 if no piece starts with it
+        for (node, c), child in children.items():
+            if node == 0:
+                self.roots[c] = child
         self.piece_at = np.full(len(children) + 1, -1, np.int64)
         self.piece_at[list(ends)] = list(ends.values())
         self.longest = max(len(self.names[i]) for i in self.first)
@@ -161,15 +168,18 @@ class PieceEncoder:
         code[inside] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
 
         # Every piece in the text, shortest first; a character without a piece counts as an unknown one.
-        at, node, found = np.flatnonzero(inside), 0, []
+        at, found = np.flatnonzero(inside), []
         for size in range(self.longest):
-            key = node << 21 | code[at + size]
-            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            hit = self.keys[place] == key
             if size == 0:
-                strange = at[~hit | (self.piece_at[self.nodes[place]] < 0)]
+                node = self.roots[code[at]]
+                strange = at[self.piece_at[node] < 0]
                 found.append((strange, np.full(len(strange), self.unknown)))
-            at, node = at[hit], self.nodes[place[hit]]
+                at, node = at[node > 0], node[node > 0]
+            else:
+                key = node << 21 | code[at + size]
+                place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                hit = self.keys[place] == key
+                at, node = at[hit], self.nodes[place[hit]]
             name = self.piece_at[node]
             found.append((at[name >= 0], name[name >= 0]))
             if not len(at):
@@ -264,7 +274,7 @@ class PieceEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of UTF-8 texts as little-endian unsigned 32-bit integers."""
         split = [self.split(SPACE + t.decode().replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.words) > WORD_TABLE_SIZE:
+        if len(self.words) > _WORD_TABLE_SIZE:
             self.words.clear()
         new = sorted(set().union(*split) - self.words.keys(), key=len)
         start = total = 0
@@ -280,6 +290,12 @@ class PieceEncoder:
         return b"".join(map(self.output.__getitem__, np.frombuffer(ids, "<u4").tolist()))[1:]
 
 
+def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            yield batch.slice(start, _TEXTS_AT_ONCE)
+
+
 @functools.cache
 def piece_encoder(path: str) -> PieceEncoder:
     """The worker's encoder for a model file, kept between tasks."""
@@ -293,7 +309,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_at_a_time(batches):
             found = piece_encoder(model_file).encode(text_bytes(batch.column(1)))
             yield pa.record_batch(
                 [batch.column(0), pa.array(found, pa.binary()), pa.array([len(f) // 4 for f in found], pa.int64())],
@@ -312,7 +328,7 @@ def decode_pieces(coded: DataFrame, model_file: str, tokens_column: str = "token
     at, schema = coded.columns.index(tokens_column), coded.withColumn("text", F.lit("")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_at_a_time(batches):
             texts = [piece_encoder(model_file).decode(t or b"") for t in batch.column(at).to_pylist()]
             yield pa.record_batch(
                 [*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())], names=[*batch.schema.names, "text"]
