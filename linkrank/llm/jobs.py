@@ -1,7 +1,7 @@
 """Jobs over a dataset folder: each applies one operator to its whole table.
 
-The tables are ``documents`` (doc_id, text), ``pages`` (page_id, url, html) and ``labels``
-(doc_id, quality, toxic).
+The tables are ``documents`` (doc_id, text), ``pages`` (page_id, url, html), ``labels``
+(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from linkrank.llm.similar_texts import group_similar
 from linkrank.llm.token_files import read_token_files, write_token_files
 from linkrank.llm.toxicity import ToxicityModel, fit, score_toxicity
 from linkrank.llm.urls import fit_url_model, judge_urls, labelled_urls
+from linkrank.llm.warc import read_archives, write_archives
+from linkrank.llm.whitening import fit_whitener, identity_error, store_vectors, whiten
 from linkrank.session import scratch_dir
 from linkrank.sources.tables import read_table
 
@@ -35,6 +37,9 @@ PIECES = "piece_bpe_32k.model"
 PACKING_END_ID, FILE_END_ID = 1, 2
 # Trusted documents that the quality model learns from, at most.
 MOST_TRUSTED = 100_000
+# Embeddings are whitened as fixed-point numbers: this many steps to 1, counted from an offset.
+FIXED_POINT_STEPS, FIXED_POINT_OFFSET = 64, 1_000_000
+WHITENED_COMPONENTS = 32
 
 
 def tokenizer_file(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -114,3 +119,32 @@ def text_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents hold."""
     cut = remove_repeated_spans(read_table(spark, base, "documents"))
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def page_archive_records(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages to web archives, and describe every record as read back."""
+    out = out_dir or scratch_dir(spark, "archives")
+    write_archives(read_table(spark, base, "pages"), out)
+    return read_archives(spark, out).drop("payload")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's coordinates along the principal components, one row for each component."""
+    entry = f"cast(floor({FIXED_POINT_STEPS} * cast(c as double)) as long) + {FIXED_POINT_OFFSET}"
+    finite = "not exists(embedding, c -> c is null or isnan(c) or abs(c) = double('infinity'))"
+    rows = read_table(spark, base, "embeddings").filter(f"embedding is not null and {finite}")
+    stored = scratch_dir(spark, "vectors")
+    store_vectors(rows.select("vec_id", F.expr(f"transform(embedding, c -> {entry})").alias("vector")), stored)
+    model = fit_whitener(spark, stored, WHITENED_COMPONENTS)
+    shares = [float(e) / model.total_variance for e in model.variances]
+    return whiten(spark, stored, model).select(
+        "vec_id", F.posexplode("whitened").alias("place", "whitened"), F.col("deviation").cast("long").alias("deviation")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(identity_error(spark, stored, model)).alias("identity_error"),
+    )

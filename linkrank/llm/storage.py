@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,3 +34,9 @@ def settled(frame: DataFrame) -> DataFrame:
     """Write a frame to the checkpoint folder and let go of the shuffle files behind it."""
     with short_lived_shuffles(frame.sparkSession):
         return frame.checkpoint()
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path`` and the path on it, for tasks that read or write parts of files."""
+    local = re.sub("^file:/+", "/", path)
+    return fs.FileSystem.from_uri(re.sub("^s3a://", "s3://", local))
