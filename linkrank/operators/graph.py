@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import host_of
-
-
+from linkrank.operators.joins import attach
 
 
 def weighted_edges(edges: DataFrame) -> DataFrame:
@@ -32,8 +31,8 @@ def seed_ranks(edges: DataFrame) -> DataFrame:
 
 def transition_probabilities(edges: DataFrame) -> DataFrame:
     """One row per link row with prob = 1 / out-degree of its source."""
-    deg = out_degrees(edges)
-    return edges.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_rows")).alias("prob"))
+    deg = out_degrees(edges).checkpoint()
+    return attach(edges, deg, "src", "out_rows").select("src", "dst", (F.lit(1.0) / F.col("out_rows")).alias("prob"))
 
 
 def adjacency_list(edges: DataFrame) -> DataFrame:
@@ -115,8 +114,8 @@ def node_degrees(edges: DataFrame) -> DataFrame:
 def edge_multiplicity(edges: DataFrame) -> DataFrame:
     """Rows per distinct (src, dst) and their share of the source's out-degree."""
     w = weighted_edges(edges)
-    out = w.groupBy("src").agg(F.sum("rows").alias("_out"))
-    return w.join(out, "src").select("src", "dst", "rows", (F.col("rows") / F.col("_out")).alias("share"))
+    out = w.groupBy("src").agg(F.sum("rows").alias("_out"), F.count(F.lit(1)).alias("_targets")).checkpoint()
+    return attach(w, out, "src", "_targets").select("src", "dst", "rows", (F.col("rows") / F.col("_out")).alias("share"))
 
 
 def host_link_graph(edges: DataFrame) -> DataFrame:

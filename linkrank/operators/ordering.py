@@ -24,18 +24,42 @@ def rank_order(rank: str = "rank", node: str = "node") -> list[Column]:
     return [F.col(rank).desc(), F.col(node).asc()]
 
 
-def add_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> DataFrame:
-    """Add a 1-based position column in the given total order; rows come out in that order."""
+def _laid_out(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows sorted over all partitions, with their partition ``_part`` and place ``_at`` in it (from 0)."""
     ordered = df.orderBy(*order).checkpoint(eager=True)
     with_id = ordered.withColumn("_rid", F.monotonically_increasing_id())
-    with_id = with_id.withColumn("_part", F.shiftright(F.col("_rid"), _ROW_BITS))
-    counts = with_id.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    return with_id.select(
+        "*",
+        F.shiftright(F.col("_rid"), _ROW_BITS).alias("_part"),
+        F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_at"),
+    ).drop("_rid")
+
+
+def add_positions(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> DataFrame:
+    """Add a 1-based position column in the given total order; rows come out in that order."""
+    laid = _laid_out(df, order)
+    counts = laid.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    low = F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    joined = with_id.join(F.broadcast(offsets), "_part")
-    cols = [c for c in df.columns]
-    return joined.select((F.col("_off") + low + F.lit(1)).alias(pos), *cols)
+    joined = laid.join(F.broadcast(offsets), "_part")
+    return joined.select((F.col("_off") + F.col("_at") + F.lit(1)).alias(pos), *df.columns)
+
+
+def add_places(df: DataFrame, group: str, order: Sequence[Column], place: str = "place", part: str | None = None) -> DataFrame:
+    """Add a 1-based place within each ``group`` in the given order.
+
+    A window would gather a group in one task.  Here all rows are sorted by group and order together,
+    so a large group covers several partitions; a row's place follows from its place in the partition
+    and from how many rows of its group lie in earlier ones.  With ``part`` the number of the
+    partition is returned too: rows of one partition are neighbours in the order.
+    """
+    laid = _laid_out(df, [F.col(group).asc(), *order])
+    pieces = laid.groupBy("_part", group).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_part", group, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_off"))
+    found = laid.join(offsets, ["_part", group])
+    extra = [F.col("_part").cast("int").alias(part)] if part else []
+    return found.select(*df.columns, (F.col("_off") + F.col("_at") + F.lit(1)).alias(place), *extra)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, pos: str = "pos") -> DataFrame:

@@ -16,8 +16,9 @@ Plan shape at scale (see ``RankGraph``):
   copies of a link are one row with a weight;
 * sources with very many distinct targets are split into ``salt`` buckets of at
   most ``salt_rows`` rows, and the rank row of such a source is replicated to
-  each bucket, so no task holds a hot source's whole neighbour list;
-* the transition table is checkpointed hash-partitioned and sorted by
+  each bucket, so no task holds a hot source's whole neighbour list, neither in
+  a round nor while degrees are joined to the links;
+* the transition table is cached hash-partitioned and sorted by
   (src, salt), so each round shuffles only the rank side (V rows) and the
   partial sums, never the links;
 * every round's ranks are checkpointed, which keeps the plan size constant and
@@ -33,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import Damping, round6
+from linkrank.operators.joins import attach
 from linkrank.operators.ordering import add_positions, rank_order
 from linkrank.session import checkpoint_dir, shuffle_partitions
 
@@ -42,14 +44,9 @@ DEFAULT_SALT_ROWS = 200_000
 RoundCallback = Callable[[int, DataFrame], None]
 
 
-def edge_shares(edges: DataFrame) -> DataFrame:
-    """Transition rows of an edge list: (src, dst, share = 1/out(src), w = repeated rows,
-    _rows = distinct targets of the source)."""
-    weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
-    out = weighted.groupBy("src").agg(F.sum("w").alias("_out"), F.count(F.lit(1)).alias("_rows"))
-    return weighted.join(out, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("_out")).alias("share"), "w", "_rows"
-    )
+def folded_links(edges: DataFrame) -> DataFrame:
+    """(src, dst, w): parallel link rows as one row with their number."""
+    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
 def line_shares(lines: DataFrame) -> DataFrame:
@@ -63,10 +60,10 @@ def line_shares(lines: DataFrame) -> DataFrame:
 
 
 def cache_partitioned(reliable: DataFrame, partitions: int, keys: list[str]) -> DataFrame:
-    """Hash-partition and sort a checkpointed frame by ``keys`` and keep it cached.
+    """Hash-partition and sort a frame by ``keys`` and keep it cached.
 
     The cache advertises its partitioning, so joins on ``keys`` shuffle only the
-    other side.  Lost cache blocks are rebuilt from the reliable checkpoint.
+    other side.  Lost cache blocks are rebuilt from the checkpoints below the frame.
     """
     cached = (
         reliable.repartition(partitions, *keys)
@@ -80,46 +77,47 @@ def cache_partitioned(reliable: DataFrame, partitions: int, keys: list[str]) ->
 class RankGraph:
     """A transition table prepared once and reused by every round.
 
-    ``transitions`` has columns (src, dst, share, w).  Construction runs two
-    Spark jobs that checkpoint the bucketed transitions and the per-source
-    bucket counts; call ``release`` when the run is done.
+    ``rows`` has columns (src, dst, w) and, where a row's share of its source's rank is not
+    1/out-degree, ``share``.  ``transitions`` has columns (src, salt, dst, share, w).  Construction
+    checkpoints the rows and the table of sources; call ``release`` when the run is done.
+
+    With ``weights`` the rows have several weight columns, one for each version of the graph, and
+    ``transitions`` has these and a column ``share_<weight>`` for each.
     """
 
     def __init__(
         self,
-        transitions: DataFrame,
+        rows: DataFrame,
         salt_rows: int = DEFAULT_SALT_ROWS,
         partitions: int | None = None,
         salt_columns: tuple[str, ...] = ("dst",),
+        weights: tuple[str, ...] = ("w",),
     ):
-        spark = transitions.sparkSession
+        spark = rows.sparkSession
         checkpoint_dir(spark)
         self.spark: SparkSession = spark
         self.partitions = partitions or shuffle_partitions(spark)
-        if "_rows" not in transitions.columns:
-            fanout = transitions.groupBy("src").agg(F.count(F.lit(1)).alias("_rows"))
-            transitions = transitions.join(fanout, "src")
-        n_salt = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(salt_rows))).cast("int")
-        salted = transitions.select(
-            "src",
-            F.pmod(F.xxhash64(*salt_columns), n_salt).cast("int").alias("salt"),
-            "dst",
-            "share",
-            "w",
-            n_salt.alias("n_salt"),
-        )
-        # One job materialises the prepared rows; everything else reads this copy.
-        reliable = salted.checkpoint(eager=True)
-        self.transitions = cache_partitioned(
-            reliable.select("src", "salt", "dst", "share", "w"), self.partitions, ["src", "salt"]
+        # Everything else reads these two copies.
+        rows = rows.checkpoint(eager=True)
+        n_salt = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(salt_rows))).cast("int")
+        self.sources = (
+            rows.groupBy("src")
+            .agg(*[F.sum(w).alias(f"out_{w}") for w in weights], F.count(F.lit(1)).alias("_rows"), n_salt.alias("n_salt"))
+            .checkpoint(eager=True)
         )
-        per_source = reliable.groupBy("src").agg(F.max("n_salt").alias("n_salt"))
-        self.sources = per_source.persist(StorageLevel.MEMORY_AND_DISK)
         self.max_salt = self.sources.agg(F.max("n_salt")).first()[0] or 1
+        if "share" in rows.columns:
+            shares = [F.col("share")]
+        else:
+            shares = [(F.lit(1.0) / F.col(f"out_{w}")).alias("share" if weights == ("w",) else f"share_{w}") for w in weights]
+        salted = attach(rows, self.sources, "src", "_rows", hot_rows=salt_rows).select(
+            "src", F.pmod(F.xxhash64(*salt_columns), F.col("n_salt")).cast("int").alias("salt"), "dst", *shares, *weights
+        )
+        self.transitions = cache_partitioned(salted, self.partitions, ["src", "salt"])
 
     @classmethod
     def from_edges(cls, edges: DataFrame, **kw) -> "RankGraph":
-        return cls(edge_shares(edges.select("src", "dst")), **kw)
+        return cls(folded_links(edges), **kw)
 
     @classmethod
     def from_adjacency(cls, lines: DataFrame, **kw) -> "RankGraph":
@@ -128,10 +126,7 @@ class RankGraph:
     @classmethod
     def per_row(cls, edges: DataFrame, row_id: str, **kw) -> "RankGraph":
         """One transition row per link row (w = 1), for jobs that store every row's mass."""
-        out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-        rows = edges.join(out, "src").select(
-            "src", "dst", (F.lit(1.0) / F.col("_out")).alias("share"), F.lit(1).cast("long").alias("w"), row_id
-        )
+        rows = edges.select("src", "dst", F.lit(1).cast("long").alias("w"), row_id)
         return cls(rows, salt_columns=("dst", row_id), **kw)
 
     def seed(self) -> DataFrame:
@@ -146,21 +141,20 @@ class RankGraph:
             .distinct()
         )
 
-    def _salted_ranks(self, ranks: DataFrame) -> DataFrame:
-        """Rank rows keyed like the transition buckets; replicated only for split sources."""
-        r = ranks.select(F.col("node").alias("src"), "rank")
+    def salted(self, values: DataFrame) -> DataFrame:
+        """Rows (node, ...) keyed by (src, salt) like the transitions; replicated only for split sources."""
+        others = [c for c in values.columns if c != "node"]
+        r = values.select(F.col("node").alias("src"), *others)
         if self.max_salt == 1:
-            return r.select("src", F.lit(0).alias("salt"), "rank")
-        joined = r.join(self.sources, "src")
-        return joined.select(
-            "src", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"), "rank"
-        )
+            return r.select("src", F.lit(0).alias("salt"), *others)
+        buckets = F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt")
+        return r.join(self.sources.select("src", "n_salt"), "src").select("src", buckets, *others)
 
     def contributions(self, ranks: DataFrame, damping: Damping | float = 0.85) -> DataFrame:
         """Mass per transition row: (src, node = dst, mass), left-outer on unranked sources."""
         dmp = Damping.of(damping)
         t = self.transitions
-        joined = t.join(self._salted_ranks(ranks), ["src", "salt"], "left")
+        joined = t.join(self.salted(ranks.select("node", "rank")), ["src", "salt"], "left")
         mass = F.col("w") * ((F.col("share") * F.coalesce(F.col("rank"), F.lit(0.0))) * F.lit(dmp.factor))
         return joined.select("src", F.col("dst").alias("node"), mass.alias("mass"))
 
@@ -199,7 +193,6 @@ class RankGraph:
 
     def release(self) -> None:
         self.transitions.unpersist()
-        self.sources.unpersist()
 
 
 def rank_links_history(

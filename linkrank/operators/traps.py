@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.text import host_of
+
 
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -95,3 +97,35 @@ def rank_traps(edges: DataFrame) -> DataFrame:
     by_dst.unpersist()
     by_src.unpersist()
     return out
+
+
+def host_traps(edges: DataFrame, traps: DataFrame) -> DataFrame:
+    """Traps (node, trap) collapsed to hosts: trap, host, pages, host_pages, trap_hosts, closed.
+
+    ``pages`` are the trap's nodes on the host, ``host_pages`` all endpoints of ``edges`` on it, and
+    ``trap_hosts`` the hosts of the trap.  A trap is ``closed`` if every link from any page of its hosts,
+    in the trap or not, leads to a page of these hosts.  Nodes without a host are no pages of a host.
+
+    Hosts that link to more hosts than the trap has settle the matter without a look at where they lead.
+    """
+    ends = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    sizes = ends.select(host_of(F.col("node")).alias("host")).where("host is not null").groupBy("host").agg(
+        F.count(F.lit(1)).alias("host_pages")
+    )
+    on_host = traps.select("trap", host_of(F.col("node")).alias("host")).where("host is not null")
+    members = _cut(on_host.groupBy("trap", "host").agg(F.count(F.lit(1)).alias("pages")))
+    widths = members.groupBy("trap").agg(F.count(F.lit(1)).alias("trap_hosts"))
+    # Links between hosts; a target without a host is one more host that no trap has.
+    links = _cut(
+        edges.select(host_of(F.col("src")).alias("host"), host_of(F.col("dst")).alias("to_host")).where("host is not null").distinct()
+    )
+    reach = links.groupBy("host").agg(F.count(F.lit(1)).alias("_to"))
+    rows = _cut(members.join(widths, "trap").join(sizes, "host").join(reach, "host"))
+    wide = rows.where("_to > trap_hosts").select("trap").distinct()
+    narrow = rows.join(wide, "trap", "left_anti").select("trap", "host").join(links, "host")
+    inside = members.select("trap", F.col("host").alias("to_host"))
+    leaving = narrow.join(inside, ["trap", "to_host"], "left_anti").select("trap").distinct()
+    open_traps = wide.unionByName(leaving).distinct().withColumn("_open", F.lit(True))
+    return rows.join(open_traps, "trap", "left").select(
+        "trap", "host", "pages", "host_pages", "trap_hosts", F.col("_open").isNull().alias("closed")
+    )

@@ -1,6 +1,6 @@
-"""Rank estimates from random walks, and exact incremental updates after new links.
+"""Rank estimates from random walks.
 
-Random walks: every source starts ``walkers`` walkers.  In each round a walker
+Every source starts ``walkers`` walkers.  In each round a walker
 stays with probability 1 - d or, with probability d, follows one of its node's
 link rows chosen uniformly; at a node without out-links a moving walker leaves
 the graph.  The expected number of walkers at v after k rounds, divided by
@@ -8,10 +8,6 @@ the graph.  The expected number of walkers at v after k rounds, divided by
 costs (walkers x sources x rounds) row operations instead of (links x rounds).
 A walker picks its link by an equi-join on (src, link index); link indexes are
 numbered inside the salt buckets of a source, so a hot source stays split.
-
-Incremental update: when links are added, r_k can change only at nodes that a
-changed source reaches within k steps.  Each round recomputes exactly those
-nodes from their in-links and keeps the stored rank everywhere else.
 """
 
 from __future__ import annotations
@@ -20,15 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkrank.functions.numeric import Damping, round6
+from linkrank.functions.numeric import Damping
+from linkrank.operators.joins import attach
 from linkrank.operators.rank import DEFAULT_SALT_ROWS
 
 
 def indexed_links(edges: DataFrame, row_id: str, salt_rows: int = DEFAULT_SALT_ROWS) -> DataFrame:
     """(src, idx, dst) with idx = 0 .. out(src) - 1 over the link rows of each source."""
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")).checkpoint()
     n_salt = F.greatest(F.lit(1), F.ceil(F.col("out") / F.lit(salt_rows))).cast("int")
-    salted = edges.join(out, "src").select(
+    salted = attach(edges, out, "src", "out", hot_rows=salt_rows).select(
         "src", "dst", row_id, "out", F.pmod(F.xxhash64(F.col(row_id)), n_salt).cast("int").alias("salt")
     )
     in_bucket = Window.partitionBy("src", "salt").orderBy(row_id)
@@ -87,53 +84,3 @@ def walk_estimate(
     links.unpersist()
     degree.unpersist()
     return result
-
-
-def _overlay(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    return fresh.unionByName(stored.join(fresh.select("node"), "node", "left_anti"))
-
-
-def incremental_update(
-    old_history: list[DataFrame],
-    edges: DataFrame,
-    new_edges: DataFrame,
-    damping: float = 0.85,
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Ranks of rounds 0..n over ``edges`` (old plus new links) from the stored rounds of the old graph.
-
-    Returns (final ranks with an ``updated`` flag, affected node sets per round).
-    """
-    from linkrank.operators.rank import cache_partitioned
-    from linkrank.session import shuffle_partitions
-
-    dmp = Damping.of(damping)
-    rounds = len(old_history) - 1
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    reliable = edges.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("share"))
-    reliable = reliable.checkpoint(eager=True)
-    parts = shuffle_partitions(edges.sparkSession)
-    # Cached by source to find the next affected nodes, by target to collect their in-links.
-    by_src = cache_partitioned(reliable, parts, ["src"])
-    by_dst = cache_partitioned(reliable, parts, ["dst"])
-    affected = new_edges.select(F.col("src").alias("node")).distinct().checkpoint(eager=True)
-    seeded = affected.select("node", F.lit(1.0).alias("rank"))
-    current = _overlay(old_history[0], seeded).checkpoint(eager=True)
-    sets = [affected]
-    for k in range(1, rounds + 1):
-        reach = by_src.join(affected.select(F.col("node").alias("src")), "src").select(F.col("dst").alias("node"))
-        affected = affected.unionByName(reach).distinct().checkpoint(eager=True)
-        into = by_dst.join(affected.select(F.col("node").alias("dst")), "dst")
-        prev = current.select(F.col("node").alias("src"), F.col("rank").alias("_r"))
-        contrib = into.join(prev, "src", "left").select(
-            F.col("dst").alias("node"), ((F.col("share") * F.coalesce(F.col("_r"), F.lit(0.0))) * F.lit(dmp.factor)).alias("mass")
-        )
-        kept = current.join(affected, "node").select("node", (F.col("rank") * F.lit(dmp.keep)).alias("mass"))
-        fresh = contrib.unionByName(kept).groupBy("node").agg(round6(F.sum("mass")).alias("rank"))
-        current = _overlay(old_history[k], fresh).checkpoint(eager=True)
-        sets.append(affected)
-    flagged = current.join(affected.withColumn("updated", F.lit(True)), "node", "left")
-    result = flagged.select("node", "rank", F.coalesce(F.col("updated"), F.lit(False)).alias("updated"))
-    result = result.checkpoint(eager=True)
-    by_src.unpersist()
-    by_dst.unpersist()
-    return result, sets

@@ -9,7 +9,8 @@ from linkrank.functions.text import host_of
 from linkrank.operators import approx as A
 from linkrank.operators.traps import rank_traps as find_traps
 from linkrank.plans.common import link_table_edges
-from linkrank.plans.ranking import final_ranks
+from linkrank.plans.ranking import ROUNDS, final_ranks
+from linkrank.session import scratch_dir
 from linkrank.sources.links import clean_links
 from linkrank.sources.tables import read_table
 
@@ -67,28 +68,29 @@ def sampled_rank_estimate(spark: SparkSession, base: str, walkers: int = 64, rou
     return walk_estimate(links, "edge_id", rounds, 0.85, walkers)
 
 
-def incremental_rank_update(spark: SparkSession, base: str, cutoff: str | None = None) -> DataFrame:
-    """Update the ten-round ranks of the links that arrived before ``cutoff`` with the links
-    that arrived from then on, recomputing only the nodes the new links can reach.
+def incremental_rank_update(spark: SparkSession, base: str, cutoff: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Bring a stored rank history up to date with the links that arrived since: (node, rank) after round ten.
 
-    Without a cutoff the last UTC day of arrivals is the new part.  Returns
-    (node, rank, updated) over the whole current graph.
+    ``out_dir`` holds the history, and the next call goes on from it.  If there is none yet, it starts with a
+    run over the links that arrived before ``cutoff``, by default the last day (UTC) of arrivals.
     """
-    from linkrank.operators.rank import RankGraph
-    from linkrank.operators.walks import incremental_update
-
-    links = clean_links(read_table(spark, base, "link_edges"))
-    if cutoff is None:
-        last_day = links.agg(F.max(F.window("ingested_at", "1 day").start)).first()[0]
-        cut = F.lit(last_day)
-    else:
-        cut = F.to_timestamp(F.lit(cutoff))
-    old = links.where(F.col("ingested_at") < cut).select("src", "dst")
-    new = links.where(F.col("ingested_at") >= cut).select("src", "dst")
-    kept: list[DataFrame] = []
-    RankGraph.from_edges(old).run(None, 10, 0.85, lambda i, r: kept.append(r))
-    final, _ = incremental_update(kept, links.select("src", "dst"), new)
-    return final
+    from linkrank.operators.updates import covered_until, start_history, stored_history, update_history
+
+    path = out_dir or scratch_dir(spark, "incremental_rank_update")
+    links = clean_links(read_table(spark, base, "link_edges")).select("src", "dst", "ingested_at").checkpoint()
+    arrived = F.col("ingested_at")
+    if covered_until(spark, path) is None:
+        last_day = F.timestamp_seconds(F.floor(F.unix_micros(F.max(arrived)) / 86_400_000_000) * 86_400)
+        start = links.select(F.to_timestamp(F.lit(cutoff)) if cutoff else last_day).first()
+        first = start[0] if start else None
+        start_history(links.where(arrived < F.lit(first)), path, first, ROUNDS)
+    _, since = covered_until(spark, path)
+    new = links.where(arrived >= F.lit(since)) if since else links
+    # The microsecond after the last arrival: a later call takes up what comes then.
+    until = new.agg(F.max(arrived + F.expr("interval 1 microsecond"))).first()[0]
+    if until is not None:
+        update_history(links.select("src", "dst"), new, path, until)
+    return stored_history(spark, path).where(F.col("iteration") == ROUNDS).select("node", "rank")
 
 
 def trap_rank_share(spark: SparkSession, base: str, rounds: int = 10) -> DataFrame:

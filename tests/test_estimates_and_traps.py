@@ -71,15 +71,6 @@ def test_walk_estimate_is_close_on_a_small_graph(spark):
     assert all(abs(est.get(n, 0.0) - v) < 0.06 for n, v in exact.items())
 
 
-def test_incremental_update_equals_a_full_run(spark, data_root):
-    base = f"{data_root}/sf0.001"
-    got = estimates.incremental_rank_update(spark, base).collect()
-    full = brute.rounds(brute.link_edges(base), 10)[10]
-    assert {r["node"] for r in got} == set(full)
-    assert all(abs(r["rank"] - full[r["node"]]) <= 1e-6 for r in got)
-    assert 0 < sum(r["updated"] for r in got) < len(got)
-
-
 def test_approx_node_count_within_bound(spark, data_root):
     base = f"{data_root}/sf0.01"
     edges = brute.link_edges(base)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import Damping, round6
+from linkrank.operators.joins import attach
 from linkrank.operators.rank import RankGraph, rank_links
 from linkrank.operators.vectors import rank_contributions, retained_rank, sum_contributions
 from tests.conftest import edges_frame
@@ -131,3 +132,17 @@ def test_round_plan_stays_on_the_jvm_and_reuses_the_cached_links(spark):
     ranks = g.run(None, 3, 0.85)
     later = g.step(ranks)._jdf.queryExecution().optimizedPlan().toString()
     assert later.count("\n") < 60
+
+
+def test_links_of_a_hot_source_are_not_shuffled_to_its_degree(spark):
+    """One source holds a tenth of all links; its degree is sent to the links instead."""
+    links = [(f"s{i}", f"t{i % 97}") for i in range(900)] + [("hub", f"t{i}") for i in range(100)]
+    edges = spark.createDataFrame(links, "src string, dst string").checkpoint()
+    degrees = edges.groupBy("src").count().checkpoint()
+    joined = attach(edges, degrees, "src", "count", hot_rows=50)
+    plan = joined._jdf.queryExecution().toString()
+    assert "Union" in plan and "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, edges.join(degrees, "src").collect()))
+    split = RankGraph.from_edges(edges, salt_rows=20)
+    per_bucket = split.transitions.groupBy("src", "salt").count().agg({"count": "max"}).first()[0]
+    assert split.max_salt == 5 and per_bucket < 50
