@@ -16,7 +16,7 @@ from linkrank.operators.ordering import add_positions, rank_order
 from linkrank.operators.rank import RankGraph
 from linkrank.sources.lines import parse_edge_text
 from linkrank.sources.links import LINK_COLUMNS, link_reject_reason, valid_link
-from linkrank.streaming.lateness import ArrivalState, flag_late, micros, state_after
+from linkrank.streaming.lateness import ArrivalState, flag_late, micros, state_after, state_before
 from linkrank.streaming.source import LINE_SCHEMA, LINK_SCHEMA, LOG_SCHEMA, file_stream
 from linkrank.streaming.storage import read_batches, read_upserts, write_batch
 
@@ -68,7 +68,7 @@ def ingest_edge_files_stream(spark: SparkSession, source: str, out: str, files_p
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         done = read_batches(spark, f"{out}/lines", "file_path string, line_no int", before=batch_id)
-        new = df.join(done.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
+        new = df.dropDuplicates(["file_path", "line_no"]).join(done.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
         parsed = parse_edge_text(new).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(parsed.where(F.col("kind") == "edge").select("line_id", "file_path", "src", "dst"), f"{out}/edges", batch_id)
         write_batch(
@@ -144,8 +144,12 @@ class WindowSpec:
 
 DELAY_US = 2 * 3600 * 1_000_000
 DAY_US = 24 * 3600 * 1_000_000
-ACCEPTED_SCHEMA = "edge_id bigint, src string, dst string, seen_at timestamp, day timestamp"
-STATE_SCHEMA = "arrival_us bigint, before_us bigint, newest_us bigint"
+JUDGED_SCHEMA = (
+    "edge_id bigint, src string, dst string, seen_at timestamp, ingested_at timestamp, late boolean, lateness_seconds double, day timestamp"
+)
+STATE_SCHEMA = "arrival_us bigint, before_us bigint, newest_us bigint, judged_from bigint, windows_from bigint"
+# Before any time that a record can have, in epoch microseconds.
+NEVER_US = -(1 << 62)
 
 
 def _window_counts(accepted: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -162,61 +166,89 @@ def _last_state(spark: SparkSession, out: str, before: int | None = None) -> Arr
     return ArrivalState(*last[:3]) if last else ArrivalState()
 
 
+def _standing(rows: DataFrame, time_us: Column, corrections: list, column: str) -> DataFrame:
+    """Rows that no later batch wrote anew; a correction replaces all rows from a certain time on."""
+    for c in corrections:
+        rows = rows.where(~((F.col("batch") < F.lit(c["batch"])) & (time_us >= F.lit(c[column]))))
+    return rows
+
+
 def windowed_links_stream(
     spark: SparkSession, source: str, out: str, specs: tuple[WindowSpec, ...], files_per_trigger: int | None = None
 ) -> dict[str, DataFrame]:
     """Split records into on-time and late, store both, and emit each window once no more
     records can reach it: when the watermark of the last arrival time (largest crawl time
-    that arrived before it, minus two hours) passes the window's end."""
+    that arrived before it, minus two hours) passes the window's end.
+
+    Files may be read in any order.  If a batch brings records that arrived before others that were read
+    already, it corrects these: all records that arrived since are judged again, and so are the windows
+    that closed since.  In the usual order no batch looks at earlier records again."""
     records = _links(spark, source, files_per_trigger).dropDuplicates(["edge_id"])
 
+    def corrections(before: int | None = None) -> list:
+        state = read_batches(spark, f"{out}/_arrivals", STATE_SCHEMA, before)
+        return state.where("judged_from is not null").select("batch", "judged_from", "windows_from").collect()
+
+    def judged(redone: list, before: int | None = None) -> DataFrame:
+        rows = read_batches(spark, f"{out}/judged", JUDGED_SCHEMA, before)
+        return _standing(rows, micros(F.col("ingested_at")), redone, "judged_from")
+
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        earlier = _last_state(spark, out, before=batch_id)
-        flagged = flag_late(df, earlier, DELAY_US).persist(StorageLevel.MEMORY_AND_DISK)
-        late = flagged.where(F.col("late")).select("edge_id", "seen_at", "ingested_at", "lateness_seconds")
-        write_batch(late, f"{out}/late", batch_id)
-        ok = flagged.where(~F.col("late") & valid_link(flagged))
-        accepted = ok.select("edge_id", "src", "dst", "seen_at", F.window("seen_at", "1 day").start.alias("day"))
-        accepted.write.mode("overwrite").partitionBy("day").parquet(f"{out}/accepted/batch={batch_id}")
+        df = df.select("edge_id", "src", "dst", "seen_at", "ingested_at").persist(StorageLevel.MEMORY_AND_DISK)
+        earlier, redone = _last_state(spark, out, before=batch_id), corrections(batch_id)
+        oldest = df.agg(F.min(micros(F.col("ingested_at")))).first()[0]
+        again = oldest is not None and earlier.arrival_us is not None and oldest < earlier.arrival_us
+        todo = df
+        if again:
+            known = judged(redone, batch_id)
+            arrived = micros(F.col("ingested_at"))
+            earlier = state_before(known, oldest)
+            todo = df.unionByName(known.where(arrived >= F.lit(oldest)).select(df.columns))
+        flagged = flag_late(todo, earlier, DELAY_US).persist(StorageLevel.MEMORY_AND_DISK)
+        days = flagged.withColumn("day", F.window("seen_at", "1 day").start)
+        kept = days.select("edge_id", "src", "dst", "seen_at", "ingested_at", "late", "lateness_seconds", "day")
+        kept.write.mode("overwrite").partitionBy("day").parquet(f"{out}/judged/batch={batch_id}")
         state = state_after(flagged, earlier)
-        write_batch(spark.createDataFrame([state], STATE_SCHEMA), f"{out}/_arrivals", batch_id)
-        if state.before_us is None:
-            df.unpersist()
-            flagged.unpersist()
-            return
         lo = None if earlier.before_us is None else earlier.before_us - DELAY_US
-        hi = state.before_us - DELAY_US
-        all_accepted = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA)
-        # Only windows ending in (lo, hi] close now; their records lie in day partitions
-        # from two days before lo up to hi, so the scan prunes the older partitions.
-        all_accepted = all_accepted.where(F.col("day") <= F.timestamp_micros(F.lit(hi)))
-        if lo is not None:
-            all_accepted = all_accepted.where(F.col("day") >= F.timestamp_micros(F.lit(lo - 2 * DAY_US)))
-        for spec in specs:
-            counts = _window_counts(all_accepted, spec)
-            end = micros(F.col("_w.end"))
-            closing = end <= F.lit(hi) if lo is None else (end > F.lit(lo)) & (end <= F.lit(hi))
-            emitted = counts.where(closing).select(F.col("_w.start").alias("window_start"), *[n for n, _ in spec.keys], *[n for n, _ in spec.measures])
-            write_batch(emitted, f"{out}/{spec.name}", batch_id)
+        correction = (oldest, NEVER_US if lo is None else lo + 1) if again else (None, None)
+        if again:
+            redone = [*redone, {"batch": batch_id, "judged_from": oldest}]
+        if state.before_us is not None:
+            hi = state.before_us - DELAY_US
+            rows = judged(redone, batch_id + 1)
+            # Only windows ending in (lo, hi] close now; their records lie in day partitions
+            # from two days before lo up to hi, so the scan prunes the older partitions.
+            rows = rows.where(F.col("day") <= F.timestamp_micros(F.lit(hi)))
+            if lo is not None:
+                rows = rows.where(F.col("day") >= F.timestamp_micros(F.lit(lo - 2 * DAY_US)))
+            accepted = rows.where(~F.col("late") & valid_link(rows))
+            for spec in specs:
+                counts = _window_counts(accepted, spec)
+                end = micros(F.col("_w.end"))
+                closing = end <= F.lit(hi) if lo is None else (end > F.lit(lo)) & (end <= F.lit(hi))
+                names = [n for n, _ in (*spec.keys, *spec.measures)]
+                emitted = counts.where(closing).select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *names)
+                write_batch(emitted, f"{out}/{spec.name}", batch_id)
+        # Written last: what a batch corrected counts from then on.
+        write_batch(spark.createDataFrame([(*state, *correction)], STATE_SCHEMA), f"{out}/_arrivals", batch_id)
         df.unpersist()
         flagged.unpersist()
 
     run_until_drained(records, out, "windowed", on_batch)
     results = {}
-    final_mark = _last_state(spark, out).before_us
-    accepted_all = read_batches(spark, f"{out}/accepted", ACCEPTED_SCHEMA)
+    final_mark, redone = _last_state(spark, out).before_us, corrections()
+    rows = judged(redone)
+    accepted_all = rows.where(~F.col("late") & valid_link(rows))
     for spec in specs:
         cols = ["window_start", *[n for n, _ in spec.keys], *[n for n, _ in spec.measures]]
-        schema = ", ".join(["window_start timestamp"] + [f"{n} string" for n, _ in spec.keys] + [f"{n} bigint" for n, _ in spec.measures])
-        emitted = read_batches(spark, f"{out}/{spec.name}", schema).select(*cols)
+        keys, measures = [f"{n} string" for n, _ in spec.keys], [f"{n} bigint" for n, _ in spec.measures]
+        emitted = read_batches(spark, f"{out}/{spec.name}", ", ".join(["window_start timestamp, window_end timestamp", *keys, *measures]))
+        emitted = _standing(emitted, micros(F.col("window_end")), redone, "windows_from").select(*cols)
         still_open = _window_counts(accepted_all, spec)
         if final_mark is not None:
             still_open = still_open.where(micros(F.col("_w.end")) > F.lit(final_mark - DELAY_US))
         results[spec.name] = emitted.unionByName(still_open.select(F.col("_w.start").alias("window_start"), *cols[1:]))
-    results["late"] = read_batches(
-        spark, f"{out}/late", "edge_id bigint, seen_at timestamp, ingested_at timestamp, lateness_seconds double"
-    ).drop("batch")
+    results["late"] = rows.where("late").select("edge_id", "seen_at", "ingested_at", "lateness_seconds")
     return results
 
 

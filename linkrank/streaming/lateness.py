@@ -75,3 +75,12 @@ def state_after(flagged: DataFrame, earlier: ArrivalState) -> ArrivalState:
     if arrival is None or (earlier.arrival_us is not None and arrival < earlier.arrival_us):
         arrival, before = earlier.arrival_us, earlier.before_us
     return ArrivalState(arrival, before, max((v for v in (newest, earlier.newest_us) if v is not None), default=None))
+
+
+def state_before(records: DataFrame, arrival_us: int) -> ArrivalState:
+    """The state as of just before an arrival time, from all records read so far."""
+    arrived, seen = micros(F.col("ingested_at")), micros(F.col("seen_at"))
+    earlier = records.where(arrived < F.lit(arrival_us))
+    last, newest = earlier.agg(F.max(arrived), F.max(seen)).first()
+    before = None if last is None else earlier.where(arrived < F.lit(last)).agg(F.max(seen)).first()[0]
+    return ArrivalState(last, before, newest)

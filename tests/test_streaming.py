@@ -4,6 +4,7 @@ All link records here are made up for the test.
 """
 
 import datetime as dt
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -100,12 +101,20 @@ def test_lateness_and_hourly_windows_follow_arrival_order(spark, landing, out_di
     assert got == want
 
 
-@pytest.mark.parametrize("files", [1, 3])
-def test_lateness_does_not_depend_on_batches(spark, landing, out_dir, files):
-    """Records 2 and 3 arrive together, so neither makes the other late, in one batch or in several."""
-    rows = [record(1, "a", "b", 3, 4), record(2, "a", "c", 9, 10), record(3, "b", "c", 2, 10), record(4, "c", "a", 6, 11)]
-    for i, part in enumerate([rows[:2], rows[2:3], rows[3:]] if files == 3 else [rows]):
-        land(landing, f"f{i}", part)
+def land_in_order(folder, parts):
+    """Write files whose times put them in the given order, which is that in which a stream reads them."""
+    for i, part in enumerate(parts):
+        land(folder, f"f{i}", part)
+        os.utime(f"{folder}/f{i}.parquet", (1_770_000_000 + i, 1_770_000_000 + i))
+
+
+ARRIVALS = [record(1, "a", "b", 3, 4), record(2, "a", "c", 9, 10), record(3, "b", "c", 2, 10), record(4, "c", "a", 6, 11)]
+
+
+@pytest.mark.parametrize("order", [None, (0, 1, 2, 3), (0, 1, 3, 2), (1, 3, 0, 2), (3, 2, 1, 0)])
+def test_lateness_does_not_depend_on_batches(spark, landing, out_dir, order):
+    """Records 2 and 3 arrive together, so neither makes the other late, in one batch or in several, read in any order."""
+    land_in_order(landing, [[ARRIVALS[i]] for i in order] if order else [ARRIVALS])
     res = J.windowed_links_stream(spark, landing, out_dir, (J.hourly_new_links_spec(),), files_per_trigger=1)
     assert {r["edge_id"]: r["lateness_seconds"] for r in res["late"].collect()} == {4: 3 * 3600}
     hours = sorted((r["window_start"].replace(tzinfo=dt.timezone.utc) - T0).seconds // 3600 for r in res["hourly_new_links"].collect())
