@@ -15,7 +15,7 @@ from linkrank.operators.rank import RankGraph
 from linkrank.plans.common import fresh_output, link_table_edges
 from linkrank.sources.links import journey_edges, page_links, purchase_edges
 from linkrank.sources.tables import read_table
-from linkrank.sources.text_io import value_node_line, write_lines, write_ranking
+from linkrank.sources.text_io import value_node_line, write_ranking
 
 ROUNDS = 10
 
@@ -70,8 +70,8 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_ranking_text(ranking: DataFrame, path: str) -> None:
-    """'rank<TAB>node' lines whose part-file name order is the global order."""
-    write_ranking(ranking, path)
+    """'rank<TAB>node' lines whose part-file name order is the global order; other nodes go to the table ``<path>_refused``."""
+    write_ranking(ranking, path).write.parquet(f"{path}_refused")
 
 
 # --- link-table runs -------------------------------------------------------
@@ -114,7 +114,7 @@ def export_ranking_text(spark: SparkSession, base: str, out_dir: str | None = No
     out = fresh_output(spark, out_dir, "export_ranking_text")
     ranking = ordered(final_ranks(link_table_edges(spark, base)))
     lines = ranking.select("pos", value_node_line(F.col("rank"), F.col("node")).alias("line"))
-    write_lines(lines, f"{out}/ranking")
+    write_ranking_text(ranking, f"{out}/ranking")
     return lines
 
 

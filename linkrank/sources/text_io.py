@@ -43,8 +43,8 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "err
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text folder as (file_name, value) rows."""
-    return spark.read.text(path).select(
+    """Read a text folder as (file_name, value) rows; only a line feed ends a line."""
+    return spark.read.text(path, lineSep="\n").select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"), "value"
     )
 
@@ -60,7 +60,7 @@ def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     """
     from linkrank.sources.lines import parse_edge_text
 
-    parsed = parse_edge_text(_numbered(spark, path))
+    parsed = parse_edge_text(numbered_lines(spark, path))
     bad = parsed.where(F.col("kind") == "malformed").select("file_name", "line_no", "value").limit(1).collect()
     if bad:
         b = bad[0]
@@ -75,17 +75,24 @@ def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     return parse_adjacency_text(read_lines(spark, path)).select("src", "dsts")
 
 
-def _numbered(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their file name and 1-based line number within the file."""
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines (file_path, file_name, line_no, value) with their 1-based number within the file.
+
+    A file is read in blocks, each by one task.  A line's number follows from its place in the block and
+    from the number of lines in earlier blocks, so no task sees a whole file.
+    """
     from pyspark.sql.window import Window
 
-    raw = spark.read.text(path).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
-        F.monotonically_increasing_id().alias("_order"),
-        "value",
+    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"), "value",
+    )
+    blocks = raw.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_path", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_off"))
+    return raw.join(offsets, ["file_path", "_block"]).select(
+        "file_path", "file_name", (F.col("_id") + F.col("_off")).cast("int").alias("line_no"), "value"
     )
-    w = Window.partitionBy("file_name").orderBy("_order")
-    return raw.select("file_name", F.row_number().over(w).alias("line_no"), "value")
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
@@ -126,9 +133,12 @@ def write_contributions(contributions: DataFrame, path: str) -> DataFrame:
     return write_ranks(contributions.select("node", F.col("mass").alias("rank")), path)
 
 
-def write_ranking(ranking: DataFrame, path: str) -> None:
+def write_ranking(ranking: DataFrame, path: str) -> DataFrame:
     """Store an ordered ranking as 'rank<TAB>node'; part-file name order is rank order.
 
-    ``ranking`` must already be globally sorted, as ``add_positions`` leaves it.
+    ``ranking`` must already be globally sorted, as ``add_positions`` leaves it.  Returns the nodes
+    that the format cannot hold; they are left out.
     """
-    write_lines(ranking.select(value_node_line(F.col("rank"), F.col("node")).alias("line")), path)
+    good = ranking.where(~line_rejected(F.col("node")))
+    write_lines(good.select(value_node_line(F.col("rank"), F.col("node")).alias("line")), path)
+    return ranking.where(line_rejected(F.col("node"))).select("node")

@@ -3,6 +3,7 @@
 import pytest
 
 from linkrank.plans import files, ranking, vectors
+from linkrank.plans import folders as folders_of_runs
 from tests import brute
 
 TOL = 1e-6
@@ -152,7 +153,7 @@ def test_rank_edge_files_writes_every_folder(spark, base, out_dir):
     with pytest.raises(FileExistsError):
         files.rank_edge_files(spark, base, out_dir)
     with pytest.raises(ValueError):
-        files.run_edge_lines(spark, spark.read.parquet(f"{base}/edge_lines.parquet"), out_dir + "-x", -1)
+        folders_of_runs.run_edge_lines(spark, spark.read.parquet(f"{base}/edge_lines.parquet"), out_dir + "-x", -1)
 
 
 def test_rank_adjacency_files(spark, base):
