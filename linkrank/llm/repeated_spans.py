@@ -38,6 +38,9 @@ _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 # The contexts of one partition are resolved in this many portions.
 _PORTIONS = 8
 _SORTED_TOGETHER = 1000
+# What a task holds at a time: anchors before they are sent, and texts whose contexts are looked up.
+_ANCHORS_HELD = 1_000_000
+_TEXTS_HELD = 1000
 
 
 def span_hashes(text: np.ndarray, length: int) -> np.ndarray:
@@ -118,7 +121,7 @@ def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 once = np.unique(np.stack([anchor, context]), axis=1) if _repeats(anchor) else np.stack([anchor, context])
                 held.append(once)
                 size += once.shape[1]
-                if size > 4_000_000:
+                if size > _ANCHORS_HELD:
                     yield send(held)
                     held, size = [], 0
         if held:
@@ -173,7 +176,7 @@ def shared_contexts(rows: DataFrame, shared: np.ndarray, mixed: np.ndarray) -> D
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared, mixed = tables.value
-        for batch in batches:
+        for batch in (whole.slice(i, _TEXTS_HELD) for whole in batches for i in range(0, whole.num_rows, _TEXTS_HELD)):
             docs, hashes = (np.array(batch.column(i).to_pylist(), np.int64) for i in (0, 1))
             texts = text_bytes(batch.column(2))
             parts: list[tuple[np.ndarray, ...]] = []
