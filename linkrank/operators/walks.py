@@ -73,11 +73,11 @@ def walk_estimate(
         w = pos.join(degree, "node", "left")
         move = F.rand(seed * 1000 + 2 * k) < F.lit(dmp.factor)
         pick = F.floor(F.rand(seed * 1000 + 2 * k + 1) * F.col("out")).cast("long")
-        w = w.select("walker", "node", move.alias("_move"), F.when(F.col("out").isNotNull(), pick).alias("idx"))
-        stay = w.where(~F.col("_move")).select("walker", "node")
-        go = w.where(F.col("_move") & F.col("idx").isNotNull()).select("walker", F.col("node").alias("src"), "idx")
-        moved = go.join(links, ["src", "idx"]).select("walker", F.col("dst").alias("node"))
-        pos = stay.unionByName(moved).checkpoint(eager=True)
+        # A walker that stays has no link to follow; one that moves from a dead end finds none and leaves.
+        w = w.select("walker", "node", move.alias("_move"), F.when(move, pick).alias("idx"))
+        after = w.join(links.withColumnRenamed("src", "node"), ["node", "idx"], "left")
+        place = F.when(F.col("_move"), F.col("dst")).otherwise(F.col("node"))
+        pos = after.select("walker", place.alias("node")).where("node is not null").checkpoint(eager=True)
     counts = pos.groupBy("node").agg(F.count(F.lit(1)).alias("walkers"))
     weight = 1.0 / (walkers * source_fraction)
     result = counts.select("node", (F.col("walkers") * F.lit(weight)).alias("rank"), "walkers").checkpoint(eager=True)

@@ -60,12 +60,18 @@ def approx_link_share(spark: SparkSession, base: str, fraction: float = 0.01) ->
     return per_host.select("host", (F.col("_n") / F.lit(max(sampled, 1))).alias("share"))
 
 
-def sampled_rank_estimate(spark: SparkSession, base: str, walkers: int = 64, rounds: int = 10) -> DataFrame:
-    """Preview of the ten-round ranks from random walks: (node, rank, walkers)."""
+def sampled_rank_estimate(spark: SparkSession, base: str, walkers_per_link: float = 0.1, rounds: int = 10) -> DataFrame:
+    """Preview of the ten-round ranks from random walks: (node, rank, walkers).
+
+    There are far fewer walkers than links, so a preview costs a fraction of one round.  If there are fewer
+    walkers than sources, a hash picks the sources that get one, and each stands for several.
+    """
     from linkrank.operators.walks import walk_estimate
 
-    links = clean_links(read_table(spark, base, "link_edges")).select("edge_id", "src", "dst")
-    return walk_estimate(links, "edge_id", rounds, 0.85, walkers)
+    links = clean_links(read_table(spark, base, "link_edges")).select("edge_id", "src", "dst").checkpoint()
+    rows, sources = links.agg(F.count(F.lit(1)), F.countDistinct("src")).first()
+    each = walkers_per_link * rows / max(sources, 1)
+    return walk_estimate(links, "edge_id", rounds, 0.85, max(1, int(each)), source_fraction=min(1.0, each) or 1.0)
 
 
 def incremental_rank_update(spark: SparkSession, base: str, cutoff: str | None = None, out_dir: str | None = None) -> DataFrame:

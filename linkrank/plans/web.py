@@ -8,7 +8,9 @@ from pyspark.sql.window import Window
 
 from linkrank.functions.numeric import DEFAULT_DAMPING
 from linkrank.operators import search
-from linkrank.operators.ordering import add_places, rank_order
+from linkrank.operators.joins import attach
+from linkrank.operators.neighbours import click_depths, triangles
+from linkrank.operators.ordering import add_places, add_positions, rank_order
 from linkrank.operators.rank import RankGraph
 from linkrank.operators.surfer import random_surfer_ranks
 from linkrank.operators.traps import host_traps, rank_traps
@@ -18,6 +20,7 @@ from linkrank.plans.ranking import LINK_EDGES_SQL, ROUNDS, final_ranks, ordered,
 from linkrank.sources.aliases import merge_aliases
 from linkrank.sources.links import clean_links, distinct_deliveries, valid_link
 from linkrank.sources.tables import read_table
+from linkrank.sources.text_io import write_lines
 
 
 def random_surfer_rank(spark: SparkSession, base: str) -> DataFrame:
@@ -58,13 +61,48 @@ def weekly_rank_trend(spark: SparkSession, base: str, out_dir: str | None = None
     return stored.select(F.col("week").cast("date").alias("week"), "node", "rank", "pos", "previous_pos")
 
 
+def whole_web_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Links of the crawler table and of the crawls of whole sites, each pair of pages once."""
+    sites = read_table(spark, base, "site_links")
+    return link_table_edges(spark, base).unionByName(sites.where(valid_link(sites)).select("src", "dst")).distinct().checkpoint()
+
+
 def host_trap_report(spark: SparkSession, base: str) -> DataFrame:
     """Closed groups of pages as groups of hosts, over the links of the crawler and of whole-site crawls."""
-    sites = read_table(spark, base, "site_links")
-    edges = link_table_edges(spark, base).unionByName(sites.where(valid_link(sites)).select("src", "dst")).distinct().checkpoint()
+    edges = whole_web_edges(spark, base)
     return host_traps(edges, rank_traps(edges))
 
 
+def page_link_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """How densely every page's neighbours link to each other, which shows link farms."""
+    return triangles(whole_web_edges(spark, base))
+
+
+def site_click_depth(spark: SparkSession, base: str) -> DataFrame:
+    """How many clicks every page lies from its site's home page, and the way there."""
+    links = read_table(spark, base, "site_links")
+    return click_depths(links.where(valid_link(links)).select("src", "dst"))
+
+
+def numbered_graph_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The link graph with numbers for page ids: (edge_id, source, target).
+
+    The numbered edges are stored as the text folder ``edges``, the ids by number as the table ``nodes``.
+    """
+    out = fresh_output(spark, out_dir, "numbered_graph_export")
+    links = clean_links(read_table(spark, base, "link_edges")).select("edge_id", "src", "dst").checkpoint()
+    ends = links.select("src", F.lit(1).alias("s"), F.lit(0).alias("t")).unionAll(links.select("dst", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy(F.col("src").alias("node")).agg(F.sum("s").alias("out_rows"), F.sum("t").alias("in_rows"))
+    numbered = add_positions(nodes, [F.col("node").asc()]).withColumn("number", F.col("pos") - 1)
+    numbered.select("number", "node", "out_rows", "in_rows").write.parquet(f"{out}/nodes")
+    known = spark.read.parquet(f"{out}/nodes")
+    sources = known.where("out_rows > 0").select(F.col("node").alias("src"), F.col("number").alias("source"), "out_rows")
+    targets = known.where("in_rows > 0").select(F.col("node").alias("dst"), F.col("number").alias("target"), "in_rows")
+    edges = attach(attach(links, sources, "src", "out_rows"), targets, "dst", "in_rows").select("edge_id", "source", "target").checkpoint()
+    write_lines(edges.select(F.concat_ws("\t", "source", "target").alias("line")), f"{out}/edges")
+    return edges
+
+
 def rank_merged_aliases(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Rank pages after merging ids that spell one address differently; the map of ids is stored."""
     out = fresh_output(spark, out_dir, "rank_merged_aliases")

@@ -2,9 +2,10 @@
 
 import os
 import random
+import re
 
 from linkrank.operators.updates import covered_until, start_history, stored_history, update_history
-from linkrank.plans import estimates, stored
+from linkrank.plans import estimates, runs, stored
 from linkrank.plans.runs import HISTORY_KEY
 from tests import brute
 from tests.compare import assert_same, duck
@@ -91,3 +92,21 @@ def test_incremental_update_goes_on_from_the_stored_history(spark, data_root, tm
         assert {r["batch"] for r in changed} == {0, 1}
         estimates.incremental_rank_update(spark, base, cutoff, out)
         assert covered_until(spark, out)[0] == 1
+
+
+def test_refusals_of_text_folders(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    args = {r["run_id"]: r for r in runs.validate_run_args(spark, base).collect()}
+    edges = {"link_edges": brute.link_edges(base), "edge_lines": brute.edge_lines(base), "adjacency_lines": [e[:2] for e in brute.adjacency_rows(base)]}
+    want = set()
+    for r in duck(base, "SELECT run_id, edge_source, start_vector FROM rank_runs", TABLES):
+        run, rows = args[r["run_id"]], edges.get(r["edge_source"], [])
+        if not run["valid"]:
+            continue
+        ends, n = {e for pair in rows for e in pair}, run["iterations"]
+        start = {s for s, _ in rows} if r["start_vector"] is None else set(brute.vector(base, r["start_vector"]))
+        folders = {"transition": ends, "rank0": start} | {f"unit{i}": {t for _, t in rows} for i in range(n)} | {f"rank{i}": ends | start for i in range(1, n + 1)}
+        folders["order"] = folders[f"rank{n}"]
+        want |= {(r["run_id"], f, v) for f, held in folders.items() for v in held if re.search("[\t\r\n,]" if f == "transition" else "[\t\r\n]", v)}
+    got = [tuple(r) for r in runs.rank_folder_refusals(spark, base).collect()]
+    assert set(got) == want and len(got) == len(want) > 0

@@ -140,3 +140,47 @@ def test_host_traps(spark, seed):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {(x.trap, x.host): (x.pages, x.host_pages, x.trap_hosts, x.closed) for x in host_traps(df, rank_traps(df)).collect()}
     assert got == want and any(closed for *_, closed in want.values())
+
+
+def site_edges(base):
+    return duckdb.sql(f"SELECT src, dst FROM '{base}/site_links.parquet' WHERE src <> '' AND dst <> ''").fetchall()
+
+
+def test_triangles(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    near = defaultdict(set)
+    for a, b in brute.link_edges(base) + site_edges(base):
+        near[a] |= {b} - {a}
+        near[b] |= {a} - {b}
+    want = {v: (len(n), sum(len(near[x] & n) for x in n) // 2) for v, n in near.items()}
+    got = web.page_link_triangles(spark, base).collect()
+    assert {r.node: (r.neighbours, r.triangles) for r in got} == want and len(got) == len(want)
+    assert all(r.clustering == (r.triangles * 2 / (r.neighbours * (r.neighbours - 1)) if r.neighbours > 1 else 0) for r in got)
+
+
+def test_click_depths(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    edges, host = site_edges(base), brute.host
+    sites = {host(a) for a, _ in edges} - {None, ""}
+    pages = {v for pair in edges for v in pair if host(v) in sites}
+    depth = {v: (0, None) for v in pages if v.partition("://")[2][len(host(v)) :] in ("", "/")}
+    while True:
+        last = max((d for d, _ in depth.values()), default=0)
+        offers = [(b, a) for a, b in edges if host(a) == host(b) and b not in depth and depth.get(a, (-1,))[0] == last]
+        if not offers:
+            break
+        depth |= {b: (last + 1, min((a for x, a in offers if x == b), key=str.encode)) for b, _ in offers}
+    got = web.site_click_depth(spark, base).collect()
+    assert {r.node: (r.host, r.clicks, r.via) for r in got} == {v: (host(v), *depth.get(v, (None, None))) for v in pages}
+    assert len(got) == len(pages) and max(d for d, _ in depth.values()) > 2
+
+
+def test_numbered_graph(spark, data_root, out_dir):
+    base = f"{data_root}/sf0.001"
+    rows = duckdb.sql(f"SELECT DISTINCT edge_id, src, dst FROM '{base}/link_edges.parquet' WHERE src <> '' AND dst <> ''").fetchall()
+    number = {v: i for i, v in enumerate(sorted({e for _, s, t in rows for e in (s, t)}, key=str.encode))}
+    got = web.numbered_graph_export(spark, base, out_dir).collect()
+    assert sorted(map(tuple, got)) == sorted((i, number[s], number[t]) for i, s, t in rows)
+    assert {r.node: r.number for r in spark.read.parquet(f"{out_dir}/nodes").collect()} == number
+    lines = [r.value for r in spark.read.text(f"{out_dir}/edges").collect()]
+    assert sorted(lines) == sorted(f"{r.source}\t{r.target}" for r in got)
