@@ -3,17 +3,21 @@
 The join works on distinct sets, so copies cost nothing.  Shingles are ordered from rare to
 frequent, and two sets that are similar enough must share one of the first shingles of each; only
 those prefixes are shuffled.  What shares a prefix shingle is a candidate if lengths and positions
-allow enough overlap, then if coarse histograms of the sets do (the suffix filter), and is then
-verified once on the full sets.
+allow enough overlap, then if short sketches of the sets do (the suffix filter), and is then verified
+once on the full sets, which only the sets of such pairs send.
 
 A group of near copies never expands into all its pairs.  First, every set is compared with its
 neighbours under a few random orders, which already connects such groups.  After that only pairs
 whose two sets are still in different components are left to look at, and all of those are.
+
+A sketch holds, for each of some thousand groups of shingles, whether the set has an odd number of
+them.  Two sets differ in at least as many shingles as their sketches differ in bits, so a pair whose
+sketches differ too much is refused inside the join, before it becomes a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,8 @@ PERCENT = 80
 # Shingle frequencies are counted in this many buckets: enough to tell common passages from others.
 _FREQUENCY_BITS = 20
 _ORDERS = 3
-_BINS = 64
+_SKETCH_BITS = 11  # the logarithm of a sketch's length
+_SKETCH_LONGS = (1 << _SKETCH_BITS) // 64
 # Pairs of ids (24 bytes each) that are handed to every task at most.
 _BROADCAST_PAIRS = 500_000
 
@@ -51,6 +56,12 @@ def _set_id(found: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(found * np.uint64(0xD6E8FEB86659FD93)) ^ found.sum(dtype=np.uint64)) - (1 << 63)
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """The parity of each group of shingles, as 64-bit numbers."""
+    groups = (found >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(groups, minlength=1 << _SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
 def _bucket(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(64 - _FREQUENCY_BITS)).astype(np.int64)
 
@@ -87,13 +98,13 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def prefixes(rows: DataFrame, frequencies: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """(row_id, n, set_id, prefix) for every document; the prefix holds its rarest shingles in order."""
+    """(row_id, n, set_id, prefix, sketch) for every document; the prefix holds its rarest shingles in order."""
     table = rows.sparkSession.sparkContext.broadcast(frequencies)
     kind = rows.schema["row_id"].dataType.simpleString()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, out = [], [], []
+            sizes, ids, out, sketches = [], [], [], []
             for text in text_bytes(batch.column(1)):
                 found = shingles(text)
                 n = len(found)
@@ -101,10 +112,16 @@ def prefixes(rows: DataFrame, frequencies: np.ndarray, percent: int = PERCENT) -
                 sizes.append(n)
                 ids.append(_set_id(found) if n else None)
                 out.append(found[order].tobytes() if n else None)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(out, pa.binary())]
-            yield pa.record_batch(columns, names=["row_id", "n", "set_id", "prefix"])
-
-    return rows.select("row_id", "body").mapInArrow(build, f"row_id {kind}, n long, set_id long, prefix binary")
+                sketches.append(_sketch(found) if n else None)
+            columns = [
+                batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(out, pa.binary()),
+                pa.array(sketches, pa.list_(pa.int64())),
+            ]
+            yield pa.record_batch(columns, names=["row_id", "n", "set_id", "prefix", "sketch"])
+
+    return rows.select("row_id", "body").mapInArrow(
+        build, f"row_id {kind}, n long, set_id long, prefix binary, sketch array<long>"
+    )
 
 
 def shared_prefixes(sets: DataFrame) -> DataFrame:
@@ -162,8 +179,17 @@ def _may_reach(percent: int) -> str:
     )
 
 
-def neighbour_pairs(shared: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(a, b): sets next to each other among those with a common prefix shingle, in a few random orders."""
+def _sketches_allow(percent: int) -> str:
+    """Whether the sketches of a and b differ in no more bits than similar sets differ in shingles."""
+    bits = " + ".join(f"bit_count(a_sketch[{i}] ^ b_sketch[{i}])" for i in range(_SKETCH_LONGS))
+    return f"{100 + percent}L * ({bits}) <= {100 - percent}L * (a_n + b_n)"
+
+
+def neighbour_pairs(shared: DataFrame, sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(a, b, turn): sets next to each other among those with a common prefix shingle, in a few random orders.
+
+    ``turn`` is the first order in which they are neighbours.
+    """
     out = None
     for i in range(_ORDERS):
         order = Window.partitionBy("shingle").orderBy(F.xxhash64("set_id", F.lit(i)))
@@ -171,29 +197,39 @@ def neighbour_pairs(shared: DataFrame, percent: int = PERCENT) -> DataFrame:
         rows = shared.withColumn("before", before).filter("before is not null").select(
             F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("place").alias("a_place"),
             F.col("before.set_id").alias("b"), F.col("before.n").alias("b_n"), F.col("before.place").alias("b_place"),
+            F.lit(i).alias("turn"),
         )
         out = rows if out is None else out.unionByName(rows)
-    return _once(out.filter(_may_reach(percent)))
+    pairs = out.filter(_may_reach(percent)).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = settled(pairs.agg(F.min("turn").alias("turn")))
+    for end in "ab":
+        own = sketches.select(F.col("set_id").alias(end), F.col("n").alias(f"{end}_n"), F.col("sketch").alias(f"{end}_sketch"))
+        pairs = pairs.join(own, end)
+    return pairs.filter(_sketches_allow(percent)).select("a", "b", "turn")
 
 
-def separate_pairs(shared: DataFrame, roots: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(a, b): all pairs that share a prefix shingle and are not yet in one component."""
-    placed = shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+def rooted(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Sets (set_id, ...) with the root of their component; a set without links is its own."""
+    return sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id")
     )
-    mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    left = settled(placed.join(mixed.select("shingle"), "shingle"))
-    a, b = (left.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "n", "place", "root")]) for x in "ab")
-    pairs = a.join(b, "shingle").filter("a_set_id < b_set_id and a_root != b_root").filter(_may_reach(percent))
-    return _once(pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")))
 
 
-def _once(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def separate_pairs(shared: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(a, b): all pairs that share a prefix shingle, may be similar and are not yet in one component."""
+    placed = rooted(shared, roots)
+    mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    left = settled(placed.join(mixed.select("shingle"), "shingle"))
+    left = left.join(sketches.select("set_id", "sketch"), "set_id")
+    columns = ("set_id", "n", "place", "root", "sketch")
+    a, b = (left.select(F.col("shingle").alias(f"{x}_shingle"), *[F.col(c).alias(f"{x}_{c}") for c in columns]) for x in "ab")
+    alike = f"a_shingle = b_shingle and a_set_id < b_set_id and a_root != b_root and {_may_reach(percent)}"
+    pairs = a.join(b, F.expr(f"{alike} and {_sketches_allow(percent)}"))
+    return pairs.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
 
 
 def full_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, bins, found): histogram and shingle hashes of each wanted set, once.
+    """(set_id, found): the shingle hashes of each wanted set, once.
 
     The wanted ids (column set_id) are first tested against a bit table of fixed size, so that only
     sets that may be wanted leave the task that computes them.
@@ -210,7 +246,7 @@ def full_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in batches:
-            ids, bins, sets = [], [], []
+            ids, sets = [], []
             for text in text_bytes(batch.column(0)):
                 found = shingles(text)
                 key = _set_id(found) if len(found) else None
@@ -218,39 +254,54 @@ def full_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
                     continue
                 sent.add(key)
                 ids.append(key)
-                bins.append(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=_BINS).astype("<u4").tobytes())
                 sets.append((found >> np.uint64(32)).astype("<u4").tobytes())
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(bins, pa.binary()), pa.array(sets, pa.binary())], names=["set_id", "bins", "found"])
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], names=["set_id", "found"])
 
-    built = rows.select("body").mapInArrow(build, "set_id long, bins binary, found binary")
+    built = rows.select("body").mapInArrow(build, "set_id long, found binary")
     return built.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
 def verify(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough: histograms first, then the sets themselves."""
+    """The pairs (a, b) whose sets are similar enough."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for a, b in batch.column(2).to_pylist():
+                x, y = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+                good.append(len(np.intersect1d(x, y)) >= least_overlap(len(x), len(y), percent))
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    def overlap_of_bins(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, "<u4").astype(np.int64), np.frombuffer(b, "<u4").astype(np.int64)
-        return np.minimum(x, y).sum() >= least_overlap(int(x.sum()), int(y.sum()), percent)
+    # Few pairs travel to the sets; otherwise both sides are shuffled.
+    few = pairs.count() <= _BROADCAST_PAIRS
+    ends = _ends(pairs, "a", "b")
+    both = sets.join(F.broadcast(ends) if few else ends, "set_id").groupBy("a", "b").agg(F.collect_list("found").alias("both"))
+    return both.mapInArrow(check, "a long, b long")
 
-    def overlap_of_sets(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
-        return len(np.intersect1d(x, y)) >= least_overlap(len(x), len(y), percent)
 
-    def passing(pairs: DataFrame, column: str, test: Callable[[bytes, bytes], bool]) -> DataFrame:
-        def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                good = [test(*both) for both in batch.column(2).to_pylist()]
-                yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+def _ends(pairs: DataFrame, *columns: str) -> DataFrame:
+    return pairs.select(*columns, F.explode(F.array("a", "b")).alias("set_id"))
 
-        # Few pairs travel to the sets; otherwise both sides are shuffled.
-        few = pairs.count() <= _BROADCAST_PAIRS
-        ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
-        met = sets.select("set_id", column).join(F.broadcast(ends) if few else ends, "set_id")
-        both = met.groupBy("a", "b").agg(F.collect_list(column).alias("both"))
-        return both.mapInArrow(check, "a long, b long")
 
-    return passing(settled(passing(pairs, "bins", overlap_of_bins)), "found", overlap_of_sets)
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components."""
+    for end in "ab":
+        pairs = pairs.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
+    return pairs.filter("coalesce(a_root, a) != coalesce(b_root, b)").select("a", "b")
+
+
+def similar_pairs(rows: DataFrame, shared: DataFrame, sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Links (a, b) between similar sets that connect all sets which similar pairs connect."""
+    near = settled(neighbour_pairs(shared, sketches, percent))
+    full = settled(full_sets(rows, _ends(near).distinct()))
+    # Most groups hang together after the first order, so the others have few pairs left to compare.
+    links = settled(verify(near.filter("turn = 0"), full, percent))
+    others = settled(_apart(near.filter("turn > 0"), connected_components(links)))
+    links = links.unionByName(settled(verify(others, full, percent)))
+    rest = settled(separate_pairs(shared, sketches, connected_components(links), percent))
+    if rest.isEmpty():
+        return links
+    return links.unionByName(settled(verify(rest, settled(full_sets(rows, _ends(rest).distinct())), percent)))
 
 
 def group_similar(
@@ -268,21 +319,16 @@ def group_similar(
     rows = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("body"))
     sets = settled(prefixes(rows, shingle_frequencies(rows), percent))
     shared = settled(shared_prefixes(sets))
-    sets = settled(sets.drop("prefix"))
-    full = settled(full_sets(rows, shared.select("set_id").distinct()))
-
-    links = settled(verify(settled(neighbour_pairs(shared, percent)), full, percent))
-    roots = connected_components(links)
-    rest = settled(verify(settled(separate_pairs(shared, roots, percent)), full, percent))
-    roots = connected_components(links.unionByName(rest))
+    met = shared.select("set_id").distinct()
+    sketches = settled(sets.select("set_id", "n", "sketch").join(met, "set_id", "left_semi").dropDuplicates(["set_id"]))
+    sets = settled(sets.drop("prefix", "sketch"))
+    roots = connected_components(similar_pairs(rows, shared, sketches, percent))
 
     least = sets.filter("n > 0").groupBy("set_id").agg(F.min("row_id").alias("least"))
-    rooted = least.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id")
-    )
-    names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    placed = rooted(least, roots)
+    names = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     # A table of its own, so that the rows of a frequent text can be split in the last join.
-    named = rooted.join(names, "root").select("set_id", "component_id").checkpoint()
+    named = placed.join(names, "root").select("set_id", "component_id").checkpoint()
     joined = sets.select("row_id", "n", "set_id").filter("n > 0").join(named, "set_id").select("row_id", "n", "component_id")
     empty = sets.filter("n = 0").select("row_id", "n", F.col("row_id").alias("component_id"))
     return joined.unionByName(empty).select(F.col("row_id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")

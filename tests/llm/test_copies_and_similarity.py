@@ -1,6 +1,7 @@
 """Exact copies, similar texts and repeated passages against plain statements of their rules."""
 
 import hashlib
+import random
 import re
 
 from linkrank.llm.components import connected_components
@@ -8,7 +9,7 @@ from linkrank.llm.exact_copies import drop_exact_copies, mark_exact_copies
 from linkrank.llm.repeated_spans import remove_repeated_spans
 from linkrank.llm.similar_texts import drop_similar, group_similar
 
-from .texts import documents, empty
+from .texts import documents, empty, prose
 
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -73,6 +74,30 @@ def test_similar_groups(spark):
     assert 1 in left and not {2, 3, 9} & left
 
 
+def test_similar_groups_among_texts_near_the_limit(spark):
+    """Sixty made-up versions of one text, whose similarities lie on both sides of the limit."""
+    r = random.Random(7)
+    base = prose(8, 400).split()
+    rows = []
+    for i in range(60):
+        words = list(base)
+        for at in r.sample(range(len(words)), r.choice([2, 5, 8, 9, 10])):
+            words[at] = f"other{r.randrange(1000)}"
+        rows.append((i, " ".join(words)))
+    sets = [s for _, s in sets_of(rows)]
+    group = list(range(len(rows)))
+    linked = 0
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                linked += 1
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 0 < linked < 60 * 59 // 2 and len(set(group)) > 1
+    got = group_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [g.component_id for g in sorted(got)] == group
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i * 7919 % 1009, (i + 1) * 7919 % 1009) for i in range(200)] + [(5000, 5000 + i) for i in range(1, 50)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
