@@ -4,35 +4,44 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete a query's shuffle files as soon as the query ends.
-
-    Otherwise they stay until the driver's JVM happens to collect the objects that stand for them,
-    and the executors' disks fill up meanwhile.  For queries whose result is stored or collected.
-    """
-    before = spark.conf.get(_CLEAN_UP, None)
-    spark.conf.set(_CLEAN_UP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(_CLEAN_UP)
+            spark.conf.unset(name)
         else:
-            spark.conf.set(_CLEAN_UP, before)
+            spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark delete a query's shuffle files as soon as the query ends.
+
+    Otherwise they stay until the driver's JVM happens to collect the objects that stand for them,
+    and the executors' disks fill up meanwhile.  For queries whose result is stored or collected.
+    """
+    return _setting(spark, _CLEAN_UP, "true")
 
 
 def settled(frame: DataFrame) -> DataFrame:
-    """Write a frame to the checkpoint folder and let go of the shuffle files behind it."""
-    with short_lived_shuffles(frame.sparkSession):
+    """Write a frame to the checkpoint folder and let go of the shuffle files behind it.
+
+    What the optimizer inferred about the rows is let go of as well: a checkpoint hands it on, and in
+    a loop of joins it grows until planning takes longer than the work.
+    """
+    with short_lived_shuffles(frame.sparkSession), _setting(frame.sparkSession, _CONSTRAINTS, "false"):
         return frame.checkpoint()
 
 
