@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
-from linkrank.llm.storage import settled
+from linkrank.llm.storage import stored
 from linkrank.llm.words import distinct, run_hashes, text_bytes, window_hashes
 from linkrank.session import checkpoint_dir, shuffle_partitions
 
@@ -201,7 +201,7 @@ def neighbour_pairs(shared: DataFrame, sketches: DataFrame, percent: int = PERCE
         )
         out = rows if out is None else out.unionByName(rows)
     pairs = out.filter(_may_reach(percent)).groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = settled(pairs.agg(F.min("turn").alias("turn")))
+    pairs = stored(pairs.agg(F.min("turn").alias("turn")))
     for end in "ab":
         own = sketches.select(F.col("set_id").alias(end), F.col("n").alias(f"{end}_n"), F.col("sketch").alias(f"{end}_sketch"))
         pairs = pairs.join(own, end)
@@ -219,7 +219,7 @@ def separate_pairs(shared: DataFrame, sketches: DataFrame, roots: DataFrame, per
     """(a, b): all pairs that share a prefix shingle, may be similar and are not yet in one component."""
     placed = rooted(shared, roots)
     mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    left = settled(placed.join(mixed.select("shingle"), "shingle"))
+    left = stored(placed.join(mixed.select("shingle"), "shingle"))
     left = left.join(sketches.select("set_id", "sketch"), "set_id")
     columns = ("set_id", "n", "place", "root", "sketch")
     a, b = (left.select(F.col("shingle").alias(f"{x}_shingle"), *[F.col(c).alias(f"{x}_{c}") for c in columns]) for x in "ab")
@@ -292,16 +292,16 @@ def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 
 def similar_pairs(rows: DataFrame, shared: DataFrame, sketches: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) between similar sets that connect all sets which similar pairs connect."""
-    near = settled(neighbour_pairs(shared, sketches, percent))
-    full = settled(full_sets(rows, _ends(near).distinct()))
+    near = stored(neighbour_pairs(shared, sketches, percent))
+    full = stored(full_sets(rows, _ends(near).distinct()))
     # Most groups hang together after the first order, so the others have few pairs left to compare.
-    links = settled(verify(near.filter("turn = 0"), full, percent))
-    others = settled(_apart(near.filter("turn > 0"), connected_components(links)))
-    links = links.unionByName(settled(verify(others, full, percent)))
-    rest = settled(separate_pairs(shared, sketches, connected_components(links), percent))
+    links = stored(verify(near.filter("turn = 0"), full, percent))
+    others = stored(_apart(near.filter("turn > 0"), connected_components(links)))
+    links = links.unionByName(stored(verify(others, full, percent)))
+    rest = stored(separate_pairs(shared, sketches, connected_components(links), percent))
     if rest.isEmpty():
         return links
-    return links.unionByName(settled(verify(rest, settled(full_sets(rows, _ends(rest).distinct())), percent)))
+    return links.unionByName(stored(verify(rest, stored(full_sets(rows, _ends(rest).distinct())), percent)))
 
 
 def group_similar(
@@ -317,18 +317,18 @@ def group_similar(
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("body"))
-    sets = settled(prefixes(rows, shingle_frequencies(rows), percent))
-    shared = settled(shared_prefixes(sets))
+    sets = stored(prefixes(rows, shingle_frequencies(rows), percent))
+    shared = stored(shared_prefixes(sets))
     met = shared.select("set_id").distinct()
-    sketches = settled(sets.select("set_id", "n", "sketch").join(met, "set_id", "left_semi").dropDuplicates(["set_id"]))
-    sets = settled(sets.drop("prefix", "sketch"))
+    sketches = stored(sets.select("set_id", "n", "sketch").join(met, "set_id", "left_semi").dropDuplicates(["set_id"]))
+    sets = stored(sets.drop("prefix", "sketch"))
     roots = connected_components(similar_pairs(rows, shared, sketches, percent))
 
     least = sets.filter("n > 0").groupBy("set_id").agg(F.min("row_id").alias("least"))
     placed = rooted(least, roots)
     names = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     # A table of its own, so that the rows of a frequent text can be split in the last join.
-    named = placed.join(names, "root").select("set_id", "component_id").checkpoint()
+    named = stored(placed.join(names, "root").select("set_id", "component_id"))
     joined = sets.select("row_id", "n", "set_id").filter("n > 0").join(named, "set_id").select("row_id", "n", "component_id")
     empty = sets.filter("n = 0").select("row_id", "n", F.col("row_id").alias("component_id"))
     return joined.unionByName(empty).select(F.col("row_id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")

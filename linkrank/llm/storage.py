@@ -4,45 +4,51 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.session import scratch_dir
+
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files as soon as the query ends.
+
+    Otherwise they stay until the driver's JVM happens to collect the objects that stand for them,
+    and the executors' disks fill up meanwhile.  For queries whose result is stored or collected.
+    """
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(name)
+            spark.conf.unset(_CLEAN_UP)
         else:
-            spark.conf.set(name, before)
+            spark.conf.set(_CLEAN_UP, before)
 
 
-def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let Spark delete a query's shuffle files as soon as the query ends.
-
-    Otherwise they stay until the driver's JVM happens to collect the objects that stand for them,
-    and the executors' disks fill up meanwhile.  For queries whose result is stored or collected.
-    """
-    return _setting(spark, _CLEAN_UP, "true")
+def settled(frame: DataFrame) -> DataFrame:
+    """Write a frame to the checkpoint folder and let go of the shuffle files behind it."""
+    with short_lived_shuffles(frame.sparkSession):
+        return frame.checkpoint()
 
 
-def settled(frame: DataFrame) -> DataFrame:
-    """Write a frame to the checkpoint folder and let go of the shuffle files behind it.
+def stored(frame: DataFrame) -> DataFrame:
+    """Write a frame as a table beside the checkpoints and read it back, for plans that join results again and again.
 
-    What the optimizer inferred about the rows is let go of as well: a checkpoint hands it on, and in
-    a loop of joins it grows until planning takes longer than the work.
+    A checkpoint hands on the size that the optimizer guessed, and each join multiplies the guesses: in
+    a loop they grow to numbers that fill the driver's memory.  A table has its real size.
     """
-    with short_lived_shuffles(frame.sparkSession), _setting(frame.sparkSession, _CONSTRAINTS, "false"):
-        return frame.checkpoint()
+    spark = frame.sparkSession
+    path = scratch_dir(spark, "steps")
+    with short_lived_shuffles(spark):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
