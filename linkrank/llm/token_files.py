@@ -164,11 +164,11 @@ def write_token_files(
         from pyspark import TaskContext
 
         shard, block, first = TaskContext.get().partitionId(), 0, 0
-        names, held, sizes, parts = None, [], [], []
+        names, held, sizes, parts, total = None, [], [], [], 0
 
         def close() -> pa.RecordBatch:
             bits, checkpoints = pack_bits(np.concatenate(parts), codes, lengths)
-            values = [[shard], [block], [first], [held], [sizes], [sum(sizes)], [bits], [checkpoints]]
+            values = [[shard], [block], [first], [held], [sizes], [total], [bits], [checkpoints]]
             types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(names), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary()]
             columns = ["shard", "block", "first", "docs", "lengths", "tokens", "bits", "checkpoints"]
             return pa.record_batch([pa.array(v, t) for v, t in zip(values, types)], names=columns)
@@ -179,10 +179,11 @@ def write_token_files(
                 held.append(doc)
                 sizes.append(n)
                 parts.append(_ids(ids, n).astype(np.int64))
-                if sum(sizes) >= BLOCK_TOKENS:
+                total += n
+                if total >= BLOCK_TOKENS:
                     yield close()
-                    block, first = block + 1, first + sum(sizes)
-                    held, sizes, parts = [], [], []
+                    block, first = block + 1, first + total
+                    held, sizes, parts, total = [], [], [], 0
         if held:
             yield close()
 
