@@ -1,18 +1,20 @@
 """Passages of SPAN bytes or more that an earlier document already holds, found and removed exactly.
 
-Every string of SPAN bytes contains an anchor: the KEY-byte string with the least hash inside it.
-Equal strings have the same anchor in the same place, so only texts around a shared anchor can
-repeat.  The steps:
+Every string of SPAN bytes has an anchor: the least hash of the KEY-byte strings inside it.  Neighbouring
+strings mostly share theirs; such a run of strings is a context.  Equal strings have the same anchor, so
+only contexts with the same anchor can hold equal strings.  The steps:
 
 1. A bit table of fixed size marks the anchors that at least two documents have.
-2. Around those, each document hands on its context, the part of the text in which strings with this
-   anchor lie.  Equal contexts are collapsed; where an anchor has different contexts, their bytes
-   come along.
+2. Each document hands on its contexts with those anchors.  A task sends each context once, for the
+   smallest document id that it has seen there: in other documents the whole context repeats.  Where
+   an anchor has different contexts, their bytes come along.
 3. A task takes the contexts of a share of the anchors as a collection of short strings and sorts
    the SPAN-byte strings in them column by column, one symbol of each per round, with the common
    prefixes brought up to date.  Equal strings then lie together and the smallest document id among
    them decides.
 4. The repeated spans of each document are merged and cut from its text.
+
+Contexts travel as packed columns of many at a time, since they are far more than the documents.
 """
 
 from __future__ import annotations
@@ -31,16 +33,17 @@ from linkrank.session import checkpoint_dir, shuffle_partitions
 
 SPAN = 50
 KEY = 24
-_SIDE = SPAN - KEY  # bytes before and after an anchor that can share a string with it
+_STARTS = SPAN - KEY + 1  # KEY-byte strings in a string of SPAN bytes
 _TABLE_BITS = 27
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 # The contexts of one partition are resolved in this many portions.
 _PORTIONS = 8
 _SORTED_TOGETHER = 1000
-# What a task holds at a time: anchors before they are sent, and texts whose contexts are looked up.
+# What a task holds before it sends it: anchors, contexts with shared anchors, and bytes of their texts.
 _ANCHORS_HELD = 1_000_000
-_TEXTS_HELD = 1000
+_CONTEXTS_HELD = 400_000
+_BYTES_HELD = 1 << 25
 
 
 def span_hashes(text: np.ndarray, length: int) -> np.ndarray:
@@ -69,29 +72,48 @@ def _over_windows(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarra
     return choose(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(position, hash) of every KEY-byte string that is the least in some SPAN-byte string."""
-    if len(text) < SPAN:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = mix(span_hashes(text, KEY))
-    least = _over_windows(np.minimum, hashes, _SIDE + 1)
-    chosen = np.flatnonzero(_over_windows(np.maximum, np.pad(least, _SIDE), _SIDE + 1) == hashes)
-    return chosen, hashes[chosen]
-
-
 def contexts(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, context, first, reach) for every anchor of a text.
+    """(anchor, context, first, reach) for every run of SPAN-byte strings with the same anchor.
 
-    The context is a hash of all bytes in which SPAN-byte strings with this anchor lie; it starts at
-    ``first`` and holds ``reach`` such strings.
+    The context is a hash of all bytes of the run, which starts at ``first`` and has ``reach`` strings,
+    _STARTS at most: longer runs, in texts that repeat themselves, are split.
     """
-    at, anchor = anchors(text)
-    if not len(at):
-        return anchor, anchor, at, at
-    first, last = np.maximum(at - _SIDE, 0), np.minimum(at, len(text) - SPAN)
+    if len(text) < SPAN:
+        none = np.empty(0, np.int64)
+        return none.view(np.uint64), none.view(np.uint64), none, none
+    least = _over_windows(np.minimum, mix(span_hashes(text, KEY)), _STARTS)
+    first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    reach = np.diff(first, append=len(least))
+    if reach.max() > _STARTS:
+        pieces = -(-reach // _STARTS)
+        within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        end = np.repeat(first + reach, pieces)
+        first = np.repeat(first, pieces) + within * _STARTS
+        reach = np.minimum(end - first, _STARTS)
     spans = span_hashes(text, SPAN)
-    edges = (at - first) * 64 + last - first
-    return anchor, mix(mix(spans[first]) + spans[last] + edges.astype(np.uint64)), first, last - first + 1
+    return least[first], mix(mix(spans[first]) + spans[first + reach - 1] + reach.astype(np.uint64)), first, reach
+
+
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit numbers, compressed; bytes of the same weight lie together, as the high ones hardly vary."""
+    planes = np.stack([c.view(np.uint8).reshape(-1, 8).T for c in columns])
+    return _squeezed(planes.tobytes())
+
+
+def unpacked(data: list[bytes], columns: int) -> np.ndarray:
+    """The columns of several packed blocks, one below the other, as whole numbers."""
+    parts = [np.frombuffer(_restored(d), np.uint8).reshape(columns, 8, -1).transpose(0, 2, 1) for d in data]
+    found = np.concatenate(parts, axis=1) if parts else np.empty((columns, 0, 8), np.uint8)
+    return np.ascontiguousarray(found).view(np.int64)[:, :, 0]
+
+
+def _squeezed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes) -> bytes:
+    size = int.from_bytes(data[:8], "little")
+    return pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b""
 
 
 def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +132,7 @@ def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             short = np.sort(found[0] >> np.uint64(28) << np.uint64(28) | found[1] >> np.uint64(36))
             short = short[np.append([True, True], short[2:] != short[:-2])[: len(short)]]
             slices = np.split(short, np.searchsorted(short, np.arange(1, 1 << spread, dtype=np.uint64) << np.uint64(64 - spread)))
-            columns = [pa.array(np.arange(1 << spread)), pa.array([s.tobytes() for s in slices])]
+            columns = [pa.array(np.arange(1 << spread)), pa.array([packed(s) for s in slices])]
             return pa.record_batch(columns, names=["slice", "found"])
 
         held, size = [], 0
@@ -128,7 +150,7 @@ def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield send(held)
 
     def mark(table: pa.Table) -> pa.Table:
-        found = np.sort(np.concatenate([np.frombuffer(f, np.uint64) for f in table.column(1).to_pylist()]))
+        found = np.sort(unpacked(table.column(1).to_pylist(), 1)[0].view(np.uint64))
         anchor = found >> np.uint64(28)
         again = anchor[1:] == anchor[:-1]
         out = []
@@ -158,137 +180,177 @@ def _marked(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return (table[index >> 3] >> (7 - (index & 7)).astype(np.uint8)) & 1 == 1
 
 
-_OCCURRENCE = "section int, anchor long, context long, doc long, text_hash long, place long, body binary"
+def _joined(which: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of numbered texts, with those that touch or overlap in a text made one."""
+    base = which.astype(np.int64) << 32  # spans of different texts never touch
+    order = np.argsort(base + first, kind="stable")
+    first, reached = (base + first)[order], np.maximum.accumulate((base + last)[order])
+    begin = np.flatnonzero(np.append(True, first[1:] > reached[:-1])[: len(first)])
+    end = np.append(begin[1:], len(first))[: len(begin)] - 1
+    return first[begin] >> 32, first[begin] & 0xFFFFFFFF, reached[end] & 0xFFFFFFFF
 
 
 def shared_contexts(rows: DataFrame, shared: np.ndarray, mixed: np.ndarray) -> DataFrame:
-    """Contexts around shared anchors, from (doc, text_hash, body) rows.
+    """Contexts with shared anchors, from (doc, text_hash, body) rows.
 
-    A section is a share of the anchors; its rows have the numbers 3 * section to 3 * section + 2.
-    Where an anchor has several contexts, the first bring each one once per task, with its bytes and
-    the smallest document id that has it there, and the second are the occurrences.  The third are
-    occurrences of anchors with one context.  ``place``
-    holds the start of the context and, in the last eight bits, how many strings it has.
+    A section is a share of the anchors.  Its rows hold packed (context, doc, text_hash, first, reach,
+    group) columns: ``alike`` for anchors with one context, ``various`` for others, in the order of the
+    contexts; ``bodies`` has the bytes of each of the latter once.  Equal strings are in the same ``group``.
+    ``known`` has (doc, text_hash, first, last) spans that repeat a smaller id of the same task.
     """
     tables = rows.sparkSession.sparkContext.broadcast((shared, mixed))
-    sections = np.uint64(shuffle_partitions(rows.sparkSession) * _PORTIONS)
-    names = [f.split()[0] for f in _OCCURRENCE.split(", ")]
+    sections = shuffle_partitions(rows.sparkSession) * _PORTIONS
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared, mixed = tables.value
-        for batch in (whole.slice(i, _TEXTS_HELD) for whole in batches for i in range(0, whole.num_rows, _TEXTS_HELD)):
-            docs, hashes = (np.array(batch.column(i).to_pylist(), np.int64) for i in (0, 1))
-            texts = text_bytes(batch.column(2))
-            parts: list[tuple[np.ndarray, ...]] = []
-            for i, text in enumerate(texts):
+
+        def send(held: list[tuple]) -> pa.RecordBatch:
+            texts = [h[0] for h in held]
+            ids, marks = (np.array([h[i] for h in held], np.int64) for i in (1, 2))
+            anchor, context, first, reach = (np.concatenate([h[3][i] for h in held]) for i in range(4))
+            which = np.repeat(np.arange(len(held)), [len(h[3][0]) for h in held])
+            section = (anchor % np.uint64(sections)).astype(np.int64)
+            various = _marked(mixed, anchor)
+            order = np.lexsort((ids[which], context, anchor, various, section))
+            anchor, context, first, reach, which, section, various = (
+                v[order] for v in (anchor, context, first, reach, which, section, various)
+            )
+            doc = ids[which]
+            new = np.append(True, (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1]))
+            gone = doc > doc[new][np.cumsum(new) - 1]
+            text, begin, end = _joined(which[gone], first[gone], (first + reach + SPAN - 1)[gone])
+            known = packed(ids[text], marks[text], begin, end)
+            group = (anchor >> np.uint64(40) & np.uint64(0xFFFF)).astype(np.int64)
+            columns = [c[~gone] for c in (context, doc, marks[which], first, reach, group)]
+            section, various, new, which = section[~gone], various[~gone], new[~gone], which[~gone]
+            out = []
+            edges = np.flatnonzero(np.append(True, section[1:] != section[:-1]))
+            for a, c in zip(edges.tolist(), [*edges[1:].tolist(), len(section)]):
+                b = a + int(np.searchsorted(various[a:c], True))
+                starts, counts = columns[3], columns[4]
+                bodies = [texts[which[i]][starts[i] : starts[i] + counts[i] + SPAN - 1] for i in (np.flatnonzero(new[b:c]) + b).tolist()]
+                alike, others = (packed(*[v[x:y] for v in columns]) for x, y in ((a, b), (b, c)))
+                out.append((int(section[a]), alike, others, _squeezed(b"".join(bodies)), None))
+            out.append((int(ids[0] % sections), None, None, None, known))
+            return pa.record_batch([pa.array(c) for c in zip(*out)], schema=pa.schema(
+                [("section", pa.int64()), *[(c, pa.binary()) for c in ("alike", "various", "bodies", "known")]]
+            ))
+
+        held, count, size = [], 0, 0
+        for batch in batches:
+            docs, hashes = (batch.column(i).to_pylist() for i in (0, 1))
+            for doc, mark, text in zip(docs, hashes, text_bytes(batch.column(2))):
                 found = contexts(np.frombuffer(text, np.uint8))
                 hit = _marked(shared, found[0])
-                if hit.any():
-                    parts.append((*[f[hit] for f in found], np.full(int(hit.sum()), i)))
-            if not parts:
-                continue
-            anchor, context, first, reach, which = map(np.concatenate, zip(*parts))
-            section = (anchor % sections).astype(np.int32) * 3
-            place = first.astype(np.int64) << 8 | reach
-            several = _marked(mixed, anchor)
-            once = np.flatnonzero(several)
-            once = once[np.lexsort((docs[which[once]], context[once], anchor[once]))]
-            new = (anchor[once][1:] != anchor[once][:-1]) | (context[once][1:] != context[once][:-1])
-            once = once[np.append(True, new)[: len(once)]]
-            bodies = [texts[which[i]][first[i] : first[i] + reach[i] + SPAN - 1] for i in once.tolist()]
-            none = pa.nulls(len(anchor), pa.int64())
-            yield pa.record_batch(
-                [
-                    pa.array(section[once]), pa.array(anchor[once].view(np.int64)), pa.array(context[once].view(np.int64)),
-                    pa.array(docs[which[once]]), none[: len(once)], pa.array(place[once]), pa.array(bodies, pa.binary()),
-                ],
-                names=names,
-            )
-            yield pa.record_batch(
-                [
-                    pa.array(section + np.where(several, 1, 2).astype(np.int32)), none, pa.array(context.view(np.int64)),
-                    pa.array(docs[which]), pa.array(hashes[which]), pa.array(place), pa.nulls(len(anchor), pa.binary()),
-                ],
-                names=names,
-            )
-
-    return rows.select("doc", "text_hash", "body").mapInArrow(find, _OCCURRENCE)
+                if not hit.any():
+                    continue
+                held.append((text, doc, mark, [f[hit] for f in found]))
+                count, size = count + int(hit.sum()), size + len(text)
+                if count > _CONTEXTS_HELD or size > _BYTES_HELD:
+                    yield send(held)
+                    held, count, size = [], 0, 0
+        if held:
+            yield send(held)
 
+    return rows.select("doc", "text_hash", "body").mapInArrow(
+        find, "section long, alike binary, various binary, bodies binary, known binary"
+    )
 
-def _first_holders(found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted contexts, and for each the smallest id that holds each of its SPAN-byte strings.
 
-    Returns (keys, offsets, holders): the strings of ``keys[i]`` are those from ``holders[offsets[i]]`` on.
-    """
-    anchor, context, doc, place = (found.column(c).to_numpy() for c in ("anchor", "context", "doc", "place"))
-    order = np.lexsort((doc, context, anchor))
-    anchor, context = anchor[order], context[order]
-    new = np.append(True, (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1]))
-    once = order[new]  # each context with its smallest document id
-    anchor, context, doc, reach = anchor[new], context[new], doc[once], place[once] & 255
-    offsets = np.cumsum(reach) - reach
+def _holders(group: np.ndarray, doc: np.ndarray, reach: np.ndarray, bodies: list[bytes]) -> np.ndarray:
+    """For each SPAN-byte string of some contexts, one after the other, the smallest id that holds it."""
     holders = np.repeat(doc, reach)
-    bodies = found.column("body").take(pa.array(once))
-    # Equal strings have the same anchor, so anchors can be sorted a few at a time, within the processor's caches.
-    edges = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    offsets = np.cumsum(reach) - reach
+    # Equal strings are in the same group, so groups can be sorted a few at a time, within the processor's caches.
+    edges = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
     edges = edges[np.append(True, edges[1:] // _SORTED_TOGETHER != edges[:-1] // _SORTED_TOGETHER)]
-    for first, last in zip(edges, [*edges[1:], len(anchor)]):
-        strings, count = bodies.slice(first, last - first).to_pylist(), reach[first:last]
-        text, length = np.frombuffer(b"".join(strings), np.uint8), np.array([len(b) for b in strings])
+    for first, last in zip(edges, [*edges[1:], len(group)]):
+        strings, count = bodies[first:last], reach[first:last]
+        text, length = np.frombuffer(b"".join(strings), np.uint8), count + SPAN - 1
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         same = prefix_classes(text, np.repeat(np.cumsum(length) - length, count) + within, SPAN)
         held = holders[offsets[first] : offsets[first] + len(same)]
         least = np.full(int(same.max()) + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, same, held)
         held[:] = least[same]
-    order = np.argsort(context, kind="stable")
-    return context[order], offsets[order], holders
+    return holders
+
+
+def _spans_alike(data: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Spans of contexts that a smaller id has too; each is the only one of its anchor."""
+    context, doc, mark, first, reach, _ = unpacked(data, 6)
+    order = np.lexsort((doc, context))
+    new = np.append(True, context[order][1:] != context[order][:-1])[: len(order)]
+    gone = order[doc[order] > doc[order][new][np.cumsum(new) - 1]]
+    return doc[gone], mark[gone], first[gone], (first + reach + SPAN - 1)[gone]
+
+
+def _spans_various(data: list[bytes], texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Spans of the strings in these contexts that a smaller id has too."""
+    bodies: list[bytes] = []
+    carrier = []  # the occurrence that a body came with
+    done = 0
+    for block, text in zip(data, texts):
+        context, _, _, _, reach, group = unpacked([block], 6)
+        new = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (group[1:] != group[:-1]))[: len(context)])
+        ends = np.cumsum(reach[new] + SPAN - 1).tolist()
+        text = _restored(text)
+        bodies += [text[a:b] for a, b in zip([0, *ends], ends)]
+        carrier.append(new + done)
+        done += len(context)
+    context, doc, mark, first, reach, group = unpacked(data, 6)
+    if not len(context):
+        return doc, mark, first, first
+    at = np.concatenate(carrier)
+    order = np.lexsort((doc[at], context[at], group[at]))
+    chosen = at[order]
+    new = np.append(True, (context[chosen][1:] != context[chosen][:-1]) | (group[chosen][1:] != group[chosen][:-1]))
+    order, chosen = order[new], chosen[new]  # each context with its smallest id
+    holders = _holders(group[chosen], doc[chosen], reach[chosen], [bodies[i] for i in order.tolist()])
+    offsets = np.cumsum(reach[chosen]) - reach[chosen]
+    by_context = np.argsort(context[chosen], kind="stable")
+    offset = offsets[by_context][np.searchsorted(context[chosen][by_context], context)]
+    which = np.repeat(np.arange(len(doc)), reach)
+    within = np.arange(reach.sum()) - np.repeat(np.cumsum(reach) - reach, reach)
+    gone = holders[np.repeat(offset, reach) + within] < doc[which]
+    # Runs of repeated strings of one occurrence become one span.
+    begin = np.flatnonzero(gone & ~(np.append(False, gone[:-1]) & (within > 0)))
+    end = np.flatnonzero(gone & ~np.append(gone[1:] & (within[1:] > 0), False))
+    rows = which[begin]
+    return doc[rows], mark[rows], first[rows] + within[begin], first[rows] + within[end] + SPAN
 
 
 def repeated_spans(found: DataFrame) -> DataFrame:
     """(doc, text_hash, first, last) byte spans that a document with a smaller id also holds."""
 
-    def spans(doc: np.ndarray, mark: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array(doc), pa.array(mark), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
-        return pa.record_batch(columns, names=["doc", "text_hash", "first", "last"])
+    def spans(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        doc, mark, first, last = columns
+        return pa.record_batch(
+            [pa.array(doc), pa.array(mark), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
+            names=["doc", "text_hash", "first", "last"],
+        )
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, known, last_one = [], None, None
-        for whole in batches:
-            cuts = np.flatnonzero(np.diff(whole.column(0).to_numpy())) + 1
-            for a, b in zip([0, *cuts], [*cuts, whole.num_rows]):
-                batch = whole.slice(a, b - a)
-                if not batch.num_rows:
-                    continue
-                kind = batch.column(0)[0].as_py() % 3
-                if kind == 0:  # contexts come first, then where they occur
-                    held, known = [*held, batch], None
-                    continue
-                context, doc, mark, place = (batch.column(c).to_numpy() for c in ("context", "doc", "text_hash", "place"))
-                place, count = place >> 8, place & 255
-                if kind == 2:  # sorted by context and id: the first document of each context keeps its text
-                    new = np.append(last_one is None or last_one[0] != context[0], context[1:] != context[:-1])
-                    run = np.cumsum(new)
-                    holder = np.append(last_one[1] if last_one else 0, doc[new])[run]
-                    last_one = context[-1], holder[-1]
-                    gone = holder < doc
-                    yield spans(doc[gone], mark[gone], place[gone], (place + count + SPAN - 1)[gone])
+        section, held = None, []
+        for batch in batches:
+            for at, alike, various, bodies, known in zip(*[c.to_pylist() for c in batch.columns]):
+                if known is not None:
+                    yield spans(tuple(unpacked([known], 4)))
                     continue
-                if known is None:
-                    known, offsets, holders = _first_holders(pa.Table.from_batches(held).combine_chunks())
+                if at != section and held:
+                    yield from settle(held)
                     held = []
-                at = offsets[np.searchsorted(known, context)]
-                which = np.repeat(np.arange(len(doc)), count)
-                within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                gone = holders[np.repeat(at, count) + within] < doc[which]
-                # Runs of repeated strings of one occurrence become one span.
-                begin = np.flatnonzero(gone & ~(np.append(False, gone[:-1]) & (within > 0)))
-                end = np.flatnonzero(gone & ~np.append(gone[1:] & (within[1:] > 0), False))
-                rows = which[begin]
-                yield spans(doc[rows], mark[rows], place[rows] + within[begin], place[rows] + within[end] + SPAN)
-
-    parts = shuffle_partitions(found.sparkSession)
-    together = found.repartition(parts, F.expr("section div 3")).sortWithinPartitions("section", "context", "doc")
+                section = at
+                held.append((alike, various, bodies))
+        if held:
+            yield from settle(held)
+
+    def settle(held: list[tuple[bytes, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
+        alike, various, bodies = map(list, zip(*held))
+        yield spans(_spans_alike(alike))
+        yield spans(_spans_various(various, bodies))
+
+    together = found.repartition(shuffle_partitions(found.sparkSession), "section").sortWithinPartitions("section")
     return together.mapInArrow(resolve, "doc long, text_hash long, first int, last int")
 
 
@@ -299,14 +361,9 @@ def merged_runs(spans: DataFrame) -> DataFrame:
         for batch in batches:
             found = batch.column(2)
             row = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
-            # With the row's number in front, spans of different rows never touch.
-            first, last = (row << 32 | found.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            order = np.argsort(first, kind="stable")
-            first, reached = first[order], np.maximum.accumulate(last[order])
-            begin = np.flatnonzero(np.append(True, first[1:] > reached[:-1])[: len(first)])
-            end = np.append(begin[1:], len(first))[: len(begin)] - 1
-            runs = [pa.array((v & 0xFFFFFFFF).astype(np.int32)) for v in (first[begin], reached[end])]
-            offsets = np.searchsorted(first[begin] >> 32, np.arange(len(found) + 1)).astype(np.int32)
+            row, first, last = _joined(row, *[found.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1)])
+            runs = [pa.array(v.astype(np.int32)) for v in (first, last)]
+            offsets = np.searchsorted(row, np.arange(len(found) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(runs, ["first", "last"]))
             yield pa.record_batch([batch.column(0), batch.column(1), lists], names=["doc", "text_hash", "spans"])
 
@@ -328,9 +385,12 @@ def remove_repeated_spans(
     """
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
+    ids = docs.select(F.col(id_column).cast("long").alias("doc")).where("doc is not null")
+    unique = ids.groupBy("doc").count().where("count > 1").isEmpty()
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc"),
-        F.shiftrightunsigned(F.xxhash64(text), 32).alias("text_hash"),  # tells texts with the same id apart
+        # Tells texts with the same id apart.
+        (F.lit(0).cast("long") if unique else F.shiftrightunsigned(F.xxhash64(text), 32)).alias("text_hash"),
         text.alias("body"),
         *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)],
     )

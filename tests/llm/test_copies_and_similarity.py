@@ -6,7 +6,7 @@ import re
 
 from linkrank.llm.components import connected_components
 from linkrank.llm.exact_copies import drop_exact_copies, mark_exact_copies
-from linkrank.llm.repeated_spans import remove_repeated_spans
+from linkrank.llm.repeated_spans import remove_repeated_spans, shared_anchor_tables, shared_contexts, unpacked
 from linkrank.llm.similar_texts import drop_similar, group_similar
 
 from .texts import documents, empty, prose
@@ -131,3 +131,13 @@ def test_repeated_passages(spark):
 def test_empty_tables(spark):
     for apply in (mark_exact_copies, drop_exact_copies, group_similar, remove_repeated_spans):
         assert apply(empty(spark)).count() == 0
+
+
+def test_a_common_passage_is_sent_once_per_task(spark):
+    """Three hundred made-up documents that all hold the same passage."""
+    passage = prose(3, 200)
+    docs = spark.createDataFrame([(i, 0, f"{i} {passage}") for i in range(300)], "doc long, text_hash long, body string").coalesce(1)
+    sent = shared_contexts(docs, *shared_anchor_tables(docs)).collect()
+    contexts = sum(unpacked([bytes(b)], 6).shape[1] for r in sent for b in (r.alike, r.various) if b is not None)
+    # About 110 of the passage itself, and one per document where its own number stands before it.
+    assert 0 < contexts < 1000
