@@ -3,33 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from linkrank.session import scratch_dir
-
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete a query's shuffle files as soon as the query ends.
-
-    Otherwise they stay until the driver's JVM happens to collect the objects that stand for them,
-    and the executors' disks fill up meanwhile.  For queries whose result is stored or collected.
-    """
-    before = spark.conf.get(_CLEAN_UP, None)
-    spark.conf.set(_CLEAN_UP, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_CLEAN_UP)
-        else:
-            spark.conf.set(_CLEAN_UP, before)
+from linkrank.session import scratch_dir, short_lived_shuffles
 
 
 def settled(frame: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from linkrank.functions.numeric import DEFAULT_DAMPING, Damping
 from linkrank.functions.text import host_of
 from linkrank.operators.graph import host_edges
+from linkrank.operators.numbers import NodeNumbers
 from linkrank.operators.ordering import add_positions, rank_order, top_k, top_per_group
 from linkrank.operators.rank import RankGraph
 from linkrank.plans.common import fresh_output, link_table_edges
+from linkrank.session import short_lived_shuffles
 from linkrank.sources.links import journey_edges, page_links, purchase_edges
 from linkrank.sources.tables import read_table
 from linkrank.sources.text_io import value_node_line, write_ranking
@@ -80,11 +83,12 @@ def write_ranking_text(ranking: DataFrame, path: str) -> None:
 def rank_link_table(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Full run over the link table: history partitioned by round, ordered ranking as text."""
     out = fresh_output(spark, out_dir, "rank_link_table")
-    graph = RankGraph.from_edges(link_table_edges(spark, base))
+    nodes = NodeNumbers(link_table_edges(spark, base))
+    graph = RankGraph.from_edges(nodes.edges)
     final, rounds = history_of(graph, ROUNDS, DEFAULT_DAMPING)
     graph.release()
-    write_history(stack_rounds(rounds), f"{out}/history")
-    ranking = ordered(final)
+    write_history(nodes.named(stack_rounds(rounds)), f"{out}/history")
+    ranking = ordered(nodes.named(final))
     write_ranking_text(ranking, f"{out}/ranking")
     return ranking
 

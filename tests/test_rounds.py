@@ -146,3 +146,10 @@ def test_links_of_a_hot_source_are_not_shuffled_to_its_degree(spark):
     split = RankGraph.from_edges(edges, salt_rows=20)
     per_bucket = split.transitions.groupBy("src", "salt").count().agg({"count": "max"}).first()[0]
     assert split.max_salt == 5 and per_bucket < 50
+
+
+def test_runs_with_several_dampings_share_their_rounds(spark):
+    g = RankGraph.from_edges(edges_frame(spark, GRAPHS["multi"] + " CA DA AE"))
+    together = g.run_each(4, (0.0, 0.85, 1.0))
+    for i, d in enumerate((0.0, 0.85, 1.0)):
+        assert ranks_of(together.where(F.col("damping") == i)) == ranks_of(g.run(None, 4, d))
