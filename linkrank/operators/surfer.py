@@ -24,7 +24,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.numbers import NodeNumbers
 from linkrank.operators.rank import RankGraph
+from linkrank.session import short_lived_shuffles
 
 # Rounds between two combinations; each keeps one more number per node.
 ROUNDS_TO_COMBINE = 8
@@ -51,16 +53,23 @@ def random_surfer_ranks(edges: DataFrame, damping: float = 0.85, tolerance: floa
     """
     if not 0.0 <= damping < 1.0:
         raise ValueError(f"damping must lie in [0, 1), got {damping!r}")
-    graph = RankGraph.from_edges(edges)
+    nodes = NodeNumbers(edges)
+    graph = RankGraph.from_edges(nodes.edges)
     # y so far, and what is missing from it.
     state = graph.endpoints().select("node", F.lit(0.0).alias("y"), F.lit(1.0).alias("m0")).checkpoint()
     missing = [f"m{k}" for k in range(ROUNDS_TO_COMBINE + 1)]
     while True:
+        # Each round has a table of its own, so that it sends one number per link; a node without a row has 0.
+        passed = state.select("node", "m0")
         for last, new in zip(missing, missing[1:]):
-            sent = graph.transitions.join(graph.salted(state.select("node", last)), ["src", "salt"])
+            sent = graph.transitions.join(graph.salted(passed), ["src", "salt"])
             sent = sent.select(F.col("dst").alias("node"), (F.col("w") * F.col("share") * F.lit(damping) * F.col(last)).alias(new))
-            both = state.unionByName(sent, allowMissingColumns=True).groupBy("node")
-            state = both.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in [*state.columns[1:], new]]).checkpoint()
+            with short_lived_shuffles(graph.spark):
+                passed = sent.groupBy("node").agg(F.sum(new).alias(new)).checkpoint()
+            state = state.unionByName(passed, allowMissingColumns=True)
+        together = state.groupBy("node").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ["y", *missing]])
+        with short_lived_shuffles(graph.spark):
+            state = together.checkpoint()
         pairs = [(i, j) for i in range(len(missing)) for j in range(i + 1)]
         sums = state.agg(*[F.sum(F.col(missing[i]) * F.col(missing[j])) for i, j in pairs]).first()
         products = np.zeros((len(missing), len(missing)))
@@ -77,4 +86,4 @@ def random_surfer_ranks(edges: DataFrame, damping: float = 0.85, tolerance: floa
         if not n or most <= tolerance:
             break
     graph.release()
-    return state.select("node", (F.col("y") * F.lit(n / total if n else 1.0)).alias("rank"))
+    return nodes.named(state.select("node", (F.col("y") * F.lit(n / total if n else 1.0)).alias("rank")))
