@@ -163,16 +163,12 @@ SWEEP = (0.1, 0.5, 0.85, 0.95, 1.0)
 
 def damping_sweep(spark: SparkSession, base: str, values: Sequence[float] = SWEEP) -> DataFrame:
     """Ranks after ten rounds for each damping value; the transitions are prepared once."""
-    graph = RankGraph.from_edges(link_table_edges(spark, base))
-    parts = [
-        graph.run(None, ROUNDS, Damping.of(v)).select(F.lit(float(v)).alias("damping"), "node", "rank")
-        for v in values
-    ]
+    nodes = NodeNumbers(link_table_edges(spark, base))
+    graph = RankGraph.from_edges(nodes.edges)
+    ranks = nodes.named(graph.run_each(ROUNDS, values))
     graph.release()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    value = F.array(*[F.lit(float(v)) for v in values])[F.col("damping")]
+    return ranks.select(value.alias("damping"), "node", "rank")
 
 
 # --- convergence and mass reports -------------------------------------------
