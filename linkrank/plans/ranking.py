@@ -151,9 +151,11 @@ def host_rank(spark: SparkSession, base: str) -> DataFrame:
 
 def compare_damping(spark: SparkSession, base: str, a: float = 0.85, b: float = 0.5) -> DataFrame:
     """Ranks and positions at two damping values side by side, per page."""
-    graph = RankGraph.from_edges(link_table_edges(spark, base))
-    ra = ordered(graph.run(None, ROUNDS, a)).select("node", F.col("rank").alias("rank_a"), F.col("pos").alias("pos_a"))
-    rb = ordered(graph.run(None, ROUNDS, b)).select("node", F.col("rank").alias("rank_b"), F.col("pos").alias("pos_b"))
+    nodes = NodeNumbers(link_table_edges(spark, base))
+    graph = RankGraph.from_edges(nodes.edges)
+    ranks = nodes.named(graph.run_each(ROUNDS, (a, b))).checkpoint()
+    ra = ordered(ranks.where("damping = 0")).select("node", F.col("rank").alias("rank_a"), F.col("pos").alias("pos_a"))
+    rb = ordered(ranks.where("damping = 1")).select("node", F.col("rank").alias("rank_b"), F.col("pos").alias("pos_b"))
     graph.release()
     return ra.join(rb, "node", "full").select("node", "rank_a", "pos_a", "rank_b", "pos_b")
 
