@@ -16,7 +16,7 @@ changed in the previous step, and each step's labels are checkpointed.
    nodes that reach it back, so everything it reaches forms its trap.
 3. The trap members are the nodes reached forwards from those roots.
 
-The trap id is the smallest id of the set, which is ``low`` of every member.
+Ids are numbers in all passes.  The trap id is the smallest name of the set.
 """
 
 from __future__ import annotations
@@ -25,10 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import host_of
+from linkrank.operators.numbers import NodeNumbers
+from linkrank.session import short_lived_shuffles
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    with short_lived_shuffles(df.sparkSession):
+        return df.checkpoint(eager=True)
 
 
 def reach_min_labels(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -75,7 +78,8 @@ def rank_traps(edges: DataFrame) -> DataFrame:
     from linkrank.operators.rank import cache_partitioned
     from linkrank.session import shuffle_partitions
 
-    reliable = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    nodes_of = NodeNumbers(edges.select("src", "dst").distinct())
+    reliable = nodes_of.edges.checkpoint(eager=True)
     parts = shuffle_partitions(reliable.sparkSession)
     by_dst = cache_partitioned(reliable, parts, ["dst"])
     by_src = cache_partitioned(reliable, parts, ["src"])
@@ -91,8 +95,9 @@ def rank_traps(edges: DataFrame) -> DataFrame:
     roots = low.where(F.col("node") == F.col("low")).join(leaky, "node", "left_anti").join(has_out, "node")
     members = _spread(by_src, roots.select("node"), backwards=False)
     labelled = members.join(low, "node")
-    sizes = labelled.groupBy(F.col("low").alias("trap")).agg(F.count(F.lit(1)).alias("size"))
-    out = labelled.select("node", F.col("low").alias("trap")).join(sizes, "trap").select("node", "trap", "size")
+    labelled = _cut(nodes_of.named(labelled.select("node", "low")))
+    sizes = labelled.groupBy("low").agg(F.min("node").alias("trap"), F.count(F.lit(1)).alias("size"))
+    out = labelled.join(sizes, "low").select("node", "trap", "size")
     out = out.checkpoint(eager=True)
     by_dst.unpersist()
     by_src.unpersist()
