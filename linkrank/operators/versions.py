@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import Damping, round6
+from linkrank.operators.numbers import NodeNumbers
 from linkrank.operators.rank import RankGraph
 
 # Versions that are ranked in one run, so that rows and plans stay small however many there are.
@@ -23,14 +24,16 @@ def rank_versions(edges: DataFrame, version: str, rounds: int, damping: Damping
     ``edges`` has columns src, dst and ``version``, whose values are in order of time.  Each version is
     ranked by itself, starting from 1.0 for its own sources, as ``RankGraph.run`` does for one graph.
     """
+    nodes = NodeNumbers(edges)
+    edges = nodes.edges
     found = [r[0] for r in edges.select(version).distinct().orderBy(version).collect()]
     parts = [_ranked(edges, version, found[i : i + VERSIONS_AT_ONCE], rounds, Damping.of(damping)) for i in range(0, len(found), VERSIONS_AT_ONCE)]
     if not parts:
-        return edges.select(version, F.col("src").alias("node"), F.lit(0.0).alias("rank")).limit(0)
+        return nodes.named(edges.select(version, F.col("src").alias("node"), F.lit(0.0).alias("rank")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return nodes.named(out)
 
 
 def _ranked(edges: DataFrame, version: str, versions: list, rounds: int, dmp: Damping) -> DataFrame:
