@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import host_of
 from linkrank.operators.joins import attach
+from linkrank.operators.numbers import NodeNumbers
 from linkrank.operators.rank import cache_partitioned
 from linkrank.session import shuffle_partitions
 
@@ -18,6 +19,8 @@ def triangles(edges: DataFrame) -> DataFrame:
     even if it has very many neighbours: their number is at most the square root of twice the number of
     pairs.  Each triangle is found once, at its node with the fewest neighbours.
     """
+    nodes = NodeNumbers(edges)
+    edges = nodes.edges
     pairs = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     degrees = ends.groupBy("node").agg(F.count(F.lit(1)).alias("neighbours")).checkpoint()
@@ -37,9 +40,9 @@ def triangles(edges: DataFrame) -> DataFrame:
     counts = found.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
     everyone = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     n, t = F.coalesce("neighbours", F.lit(0)), F.coalesce("triangles", F.lit(0))
-    return everyone.join(degrees, "node", "left").join(counts, "node", "left").select(
+    return nodes.named(everyone.join(degrees, "node", "left").join(counts, "node", "left").select(
         "node", n.alias("neighbours"), t.alias("triangles"), F.when(n > 1, t / (n * (n - 1) / 2)).otherwise(0.0).alias("clustering")
-    )
+    ))
 
 
 def is_home(node: Column) -> Column:
