@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import Damping, round6
+from linkrank.operators.numbers import NodeNumbers
 from linkrank.operators.rank import RankGraph, cache_partitioned
 from linkrank.streaming.storage import read_batches, write_batch
 
@@ -37,11 +38,11 @@ def stored_history(spark: SparkSession, path: str) -> DataFrame:
     return rows.groupBy("iteration", "node").agg(F.max_by("rank", "batch").alias("rank"))
 
 
-def _store(changes: list[DataFrame], path: str, batch: int, until: object) -> None:
+def _store(changes: list[DataFrame], nodes: NodeNumbers, path: str, batch: int, until: object) -> None:
     rows = changes[0]
     for part in changes[1:]:
         rows = rows.unionByName(part)
-    write_batch(rows, f"{path}/history", batch)
+    write_batch(nodes.named(rows), f"{path}/history", batch)
     spark = rows.sparkSession
     write_batch(spark.range(1).select(F.lit(until).cast("timestamp").alias("until")), f"{path}/covers", batch)
 
@@ -53,10 +54,11 @@ def _at(iteration: int, ranks: DataFrame) -> DataFrame:
 def start_history(edges: DataFrame, path: str, until: object, rounds: int, damping: Damping | float = 0.85) -> None:
     """Store the history of a full run over ``edges``, the links that arrived before ``until``."""
     kept: list[DataFrame] = []
-    graph = RankGraph.from_edges(edges)
+    nodes = NodeNumbers(edges)
+    graph = RankGraph.from_edges(nodes.edges)
     graph.run(None, rounds, damping, lambda i, r: kept.append(_at(i, r)))
     graph.release()
-    _store(kept, path, 0, until)
+    _store(kept, nodes, path, 0, until)
 
 
 def update_history(edges: DataFrame, new_edges: DataFrame, path: str, until: object, damping: Damping | float = 0.85) -> None:
@@ -68,14 +70,16 @@ def update_history(edges: DataFrame, new_edges: DataFrame, path: str, until: obj
     dmp = Damping.of(damping)
     batch, _ = covered_until(spark, path)
     # Read for every round: one folder per round.
-    history = stored_history(spark, path).checkpoint()
+    stored = stored_history(spark, path)
+    nodes = NodeNumbers(edges, stored)
+    history = nodes.numbered(stored).checkpoint()
     rounds = history.agg(F.max("iteration")).first()[0] or 0
-    graph = RankGraph.from_edges(edges)
+    graph = RankGraph.from_edges(nodes.edges)
     bucket = F.pmod(F.xxhash64("src"), F.lit(TARGET_BUCKETS)).cast("int")
     by_target = cache_partitioned(
         graph.transitions.select("dst", bucket.alias("bucket"), "src", "share", "w"), graph.partitions, ["dst", "bucket"]
     )
-    touched = new_edges.select(F.col("src").alias("node")).distinct().checkpoint()
+    touched = nodes.numbered(new_edges.select(F.col("src").alias("node"))).distinct().checkpoint()
     before = history.where("iteration = 0").select("node", "rank")
     changed = touched.join(before, "node", "left_anti").select("node", F.lit(1.0).alias("rank")).checkpoint()
     changes = [_at(0, changed)]
@@ -98,4 +102,4 @@ def update_history(edges: DataFrame, new_edges: DataFrame, path: str, until: obj
         changes.append(_at(k, changed))
     graph.release()
     by_target.unpersist()
-    _store(changes, path, batch + 1, until)
+    _store(changes, nodes, path, batch + 1, until)
