@@ -11,6 +11,7 @@ from linkrank.operators import search
 from linkrank.operators.joins import attach
 from linkrank.operators.neighbours import click_depths, triangles
 from linkrank.operators.ordering import add_places, add_positions, rank_order
+from linkrank.operators.numbers import NodeNumbers
 from linkrank.operators.rank import RankGraph
 from linkrank.operators.surfer import random_surfer_ranks
 from linkrank.operators.traps import host_traps, rank_traps
@@ -109,8 +110,9 @@ def rank_merged_aliases(spark: SparkSession, base: str, out_dir: str | None = No
     merged, aliases = merge_aliases(link_table_edges(spark, base))
     aliases.write.parquet(f"{out}/pages_of_ids")
     names = spark.read.parquet(f"{out}/pages_of_ids").groupBy("page").agg(F.count(F.lit(1)).alias("ids"))
-    graph = RankGraph(merged)
-    ranking = ordered(graph.run(None, ROUNDS, DEFAULT_DAMPING))
+    nodes = NodeNumbers(merged)
+    graph = RankGraph(nodes.edges)
+    ranking = ordered(nodes.named(graph.run(None, ROUNDS, DEFAULT_DAMPING)))
     graph.release()
     return ranking.withColumnRenamed("node", "page").join(names, "page").select("pos", "page", "ids", "rank")
 
