@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.ordering import add_positions, rank_order
+from linkrank.operators.numbers import NodeNumbers
 from linkrank.operators.rank import RankGraph
 from linkrank.sources.lines import parse_edge_text
 from linkrank.sources.links import LINK_COLUMNS, link_reject_reason, valid_link
@@ -284,8 +285,9 @@ def rank_refresh_stream(
         received = read_batches(spark, f"{out}/received", "edge_id bigint, src string, dst string").where(
             F.col("batch") <= F.lit(batch_id)
         )
-        graph = RankGraph.from_edges(received.select("src", "dst"))
-        ranking = add_positions(graph.run(None, rounds, damping), rank_order()).select("pos", "node", "rank")
+        nodes = NodeNumbers(received.select("src", "dst"))
+        graph = RankGraph.from_edges(nodes.edges)
+        ranking = add_positions(nodes.named(graph.run(None, rounds, damping)), rank_order()).select("pos", "node", "rank")
         ranking.write.mode("overwrite").parquet(f"{out}/rankings/refresh={batch_id}")
         graph.release()
 
