@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import DEFAULT_DAMPING, Damping
 from linkrank.operators import vectors as V
+from linkrank.operators.numbers import NodeNumbers
 from linkrank.operators.rank import RankGraph
 from linkrank.plans.common import fresh_output, link_table_edges
 from linkrank.plans.ranking import ROUNDS, ordered
@@ -56,8 +57,10 @@ def step_from_vector(spark: SparkSession, base: str) -> DataFrame:
 
 def rank_from_vector(spark: SparkSession, base: str) -> DataFrame:
     """Ten rounds over the link table starting from vector 1."""
-    graph = RankGraph.from_edges(link_table_edges(spark, base))
-    return ordered(graph.run(supplied_vector(spark, base), ROUNDS, DEFAULT_DAMPING))
+    vector = supplied_vector(spark, base)
+    nodes = NodeNumbers(link_table_edges(spark, base), vector)
+    graph = RankGraph.from_edges(nodes.edges)
+    return ordered(nodes.named(graph.run(nodes.numbered(vector), ROUNDS, DEFAULT_DAMPING)))
 
 
 def export_rank_text(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
