@@ -35,10 +35,11 @@ def ordered(ranks: DataFrame, node: str = "node") -> DataFrame:
 
 def final_ranks(edges: DataFrame, rounds: int = ROUNDS, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """Ranks after ``rounds`` rounds; the result is checkpointed, so the graph cache is released."""
-    graph = RankGraph.from_edges(edges)
+    nodes = NodeNumbers(edges)
+    graph = RankGraph.from_edges(nodes.edges)
     final = graph.run(None, rounds, damping)
     graph.release()
-    return final
+    return nodes.named(final)
 
 
 def history_of(graph: RankGraph, rounds: int, damping, start: DataFrame | None = None) -> tuple[DataFrame, list[DataFrame]]:
