@@ -241,7 +241,8 @@ def rounds_until_stable(
 
 def zero_rank_nodes(spark: SparkSession, base: str) -> DataFrame:
     """Pages at exactly 0.0 after round ten, with the round from which they stayed at zero."""
-    graph = RankGraph.from_edges(link_table_edges(spark, base))
+    nodes = NodeNumbers(link_table_edges(spark, base))
+    graph = RankGraph.from_edges(nodes.edges)
     _, rounds = history_of(graph, ROUNDS, DEFAULT_DAMPING)
     history = stack_rounds(rounds)
     per_node = history.groupBy("node").agg(
@@ -252,7 +253,7 @@ def zero_rank_nodes(spark: SparkSession, base: str) -> DataFrame:
     )
     zero = per_node.where((F.col("_last") == ROUNDS) & (F.col("_final") == 0.0))
     since = F.greatest(F.col("_first"), F.coalesce(F.col("_last_nonzero") + 1, F.col("_first")))
-    return zero.select("node", since.cast("int").alias("since"))
+    return nodes.named(zero.select("node", since.cast("int").alias("since")))
 
 
 def top_contributors(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
