@@ -17,19 +17,25 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.words import WORD_TABLE_SIZE, text_bytes
+from linkrank.llm.words import text_bytes
 
 ORDER = 4
 _BITS = 5
 _SIZE = 1 << (ORDER * _BITS)
 _DISCOUNT = 0.75
 _TEXTS_AT_ONCE = 500
+# Words that a task holds, as separate objects of 100 bytes and more: those counted, and those whose log ratio is known.
+_WORDS_COUNTED = 150_000
+_WORDS_KNOWN = 300_000
+# Words taken apart at once; each letter takes some 40 bytes meanwhile.
+_WORDS_AT_ONCE = 20_000
 # A word below this log ratio (20 to 1) is ordinary or within what few labelled texts cause by chance, and counts as neutral.
 _LEAST_EVIDENCE = 3.0
 
@@ -62,6 +68,19 @@ def sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return key[inside], word[inside]
 
 
+def add_sequences(words: Counter | set, seen: np.ndarray, totals: np.ndarray | None = None) -> None:
+    """Mark the sequences of some words in ``seen`` and add the words' counts to their ``totals``."""
+    forms: dict[str, int] = Counter()
+    for w in words:
+        forms[letters(w)] += 1 if totals is None else words[w]
+    forms.pop("", None)
+    for some in batched(forms.items(), _WORDS_AT_ONCE):
+        key, word = sequences([w for w, _ in some])
+        seen[key] = True
+        if totals is not None:
+            totals += np.bincount(key, np.array([n for _, n in some], float)[word], _SIZE)
+
+
 def count_sequences(rows: DataFrame) -> DataFrame:
     """Counts of every sequence in (label, body) rows: (gram, ordinary, toxic); label null counts as neither.
 
@@ -74,22 +93,14 @@ def count_sequences(rows: DataFrame) -> DataFrame:
 
         def add_up() -> None:
             for i, found in enumerate(words):
-                forms: dict[str, int] = Counter()
-                for w in found:
-                    forms[letters(w)] += found[w] if i < 2 else 1
-                forms.pop("", None)
-                if forms:
-                    key, word = sequences(list(forms))
-                    seen[key] = True
-                    if i < 2:
-                        totals[i] += np.bincount(key, np.fromiter(forms.values(), float, len(forms))[word], _SIZE)
+                add_sequences(found, seen, totals[i] if i < 2 else None)
                 found.clear()
 
         for batch in batches:
             for label, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 words[2 if label is None else label].update(text.split())
-            if sum(map(len, words)) > WORD_TABLE_SIZE:
-                add_up()
+                if sum(map(len, words)) > _WORDS_COUNTED:
+                    add_up()
         add_up()
         found = np.flatnonzero(seen)
         yield pa.record_batch(
@@ -156,7 +167,7 @@ class ToxicityModel:
 
     def _evidence(self, texts: list[bytes]) -> np.ndarray:
         known: dict[bytes, float] = self.__dict__.setdefault("_known", {})
-        if len(known) > WORD_TABLE_SIZE:
+        if len(known) > _WORDS_KNOWN:
             known.clear()
         split = [t.split() for t in texts]
         new = list(set().union(*split) - known.keys())

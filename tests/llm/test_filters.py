@@ -1,11 +1,14 @@
 """URL, page, quality and toxicity filters: rules checked by hand, models by held-out texts."""
 
 import re
+import tracemalloc
+
+import numpy as np
 
 from linkrank.llm import jobs
 from linkrank.llm.html_text import extract_text, fit_block_tree
 from linkrank.llm.quality import base_counts, judge_quality, log_ratios
-from linkrank.llm.toxicity import drop_toxic, fit, score_toxicity
+from linkrank.llm.toxicity import add_sequences, drop_toxic, fit, score_toxicity
 from linkrank.llm.urls import fit_url_model, judge_urls, labelled_urls
 
 from .texts import documents, empty, prose
@@ -94,6 +97,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert fit(empty(spark), labels.limit(0)).evidence([b"any text"]).tolist() == [0.0]
 
 
+def test_many_words_are_counted_in_little_memory():
+    words = {b"madeupword%d" % i for i in range(150_000)}
+    seen = np.zeros(1 << 20, bool)
+    tracemalloc.start()
+    add_sequences(words, seen)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen.any() and peak < 60e6
+
+
 def test_insults_count_among_words_typical_of_ordinary_texts(spark):
     # "grumblefoot" is a made-up insult; "zephyrquill" stands in ordinary texts only.
     rows = [(i, prose(i, 60) + (" grumblefoot" if i % 4 == 0 else " zephyrquill")) for i in range(300)]
