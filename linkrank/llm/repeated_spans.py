@@ -4,7 +4,7 @@ Every string of SPAN bytes has an anchor: the least hash of the KEY-byte strings
 strings mostly share theirs; such a run of strings is a context.  Equal strings have the same anchor, so
 only contexts with the same anchor can hold equal strings.  The steps:
 
-1. A bit table of fixed size marks the anchors that at least two documents have.
+1. A bit table, sized by the amount of text, marks the anchors that at least two documents have.
 2. Each document hands on its contexts with those anchors.  A task sends each context once, for the
    smallest document id that it has seen there: in other documents the whole context repeats.  Where
    an anchor has different contexts, their bytes come along.
@@ -34,7 +34,9 @@ from linkrank.session import checkpoint_dir, shuffle_partitions
 SPAN = 50
 KEY = 24
 _STARTS = SPAN - KEY + 1  # KEY-byte strings in a string of SPAN bytes
-_TABLE_BITS = 27
+# Bits of a table of anchors, as a power of two.  Texts have an anchor every 14 bytes, so with a bit for every
+# 8 bytes of text at most a quarter of the table gets marked.  Above the largest size more anchors are marked.
+_TABLE_BITS = (27, 30)
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 # The contexts of one partition are resolved in this many portions.
@@ -116,13 +118,20 @@ def _restored(data: bytes) -> bytes:
     return pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b""
 
 
+def table_bits(size: int) -> int:
+    """The bits, as a power of two, of a table of anchors for ``size`` bytes of text."""
+    least, most = _TABLE_BITS
+    return min(most, max(least, (size // 8).bit_length()))
+
+
 def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Two tables of 2**_TABLE_BITS bits over the anchors of all rows (column ``body``).
+    """Two bit tables over the anchors of all rows (column ``body``).
 
     The first marks anchors that at least two rows have, the second those with different contexts.
     Each task sends an anchor with its context at most twice.  A full table marks more anchors than
     needed, which costs work in the next step and changes no result.
     """
+    bits = table_bits(rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0)
     spread = min(12, max(6, (shuffle_partitions(rows.sparkSession) * 4).bit_length()))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,15 +164,15 @@ def shared_anchor_tables(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         again = anchor[1:] == anchor[:-1]
         out = []
         for chosen in (again, again & (found[1:] != found[:-1])):
-            bits = np.zeros(1 << (_TABLE_BITS - spread), np.uint8)
-            bits[(anchor[1:][chosen] >> np.uint64(36 - _TABLE_BITS)) & np.uint64(len(bits) - 1)] = 1
-            out.append([np.packbits(bits).tobytes()])
+            part = np.zeros(1 << (bits - spread), np.uint8)
+            part[(anchor[1:][chosen] >> np.uint64(36 - bits)) & np.uint64(len(part) - 1)] = 1
+            out.append([np.packbits(part).tobytes()])
         return pa.table({"slice": table.column(0)[:1], "shared": out[0], "mixed": out[1]})
 
     marked = rows.select("body").mapInArrow(gather, "slice long, found binary").groupBy("slice")
-    tables = np.zeros((2, 1 << spread, 1 << (_TABLE_BITS - spread - 3)), np.uint8)
+    tables = np.zeros((2, 1 << spread, 1 << (bits - spread - 3)), np.uint8)
     with short_lived_shuffles(rows.sparkSession):
-        found = marked.applyInArrow(mark, "slice long, shared binary, mixed binary").collect()  # of a fixed size
+        found = marked.applyInArrow(mark, "slice long, shared binary, mixed binary").collect()  # of a bounded size
     for row in found:
         tables[0][row["slice"]] = np.frombuffer(bytes(row["shared"]), np.uint8)
         tables[1][row["slice"]] = np.frombuffer(bytes(row["mixed"]), np.uint8)
@@ -176,7 +185,8 @@ def _repeats(values: np.ndarray) -> bool:
 
 
 def _marked(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    index = (anchor >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    bits = len(table).bit_length() + 2  # the length is a power of two, in bytes
+    index = (anchor >> np.uint64(64 - bits)).astype(np.int64)
     return (table[index >> 3] >> (7 - (index & 7)).astype(np.uint8)) & 1 == 1
 
 

@@ -6,7 +6,7 @@ import re
 
 from linkrank.llm.components import connected_components
 from linkrank.llm.exact_copies import drop_exact_copies, mark_exact_copies
-from linkrank.llm.repeated_spans import remove_repeated_spans, shared_anchor_tables, shared_contexts, unpacked
+from linkrank.llm.repeated_spans import remove_repeated_spans, shared_anchor_tables, shared_contexts, table_bits, unpacked
 from linkrank.llm.similar_texts import drop_similar, group_similar
 
 from .texts import documents, empty, prose
@@ -133,6 +133,11 @@ def test_empty_tables(spark):
         assert apply(empty(spark)).count() == 0
 
 
+def test_anchor_tables_grow_with_the_texts():
+    assert table_bits(0) == table_bits(10**8)
+    assert all(8 << table_bits(gigabytes * 10**9) >= gigabytes * 10**9 for gigabytes in range(1, 9))
+
+
 def test_a_common_passage_is_sent_once_per_task(spark):
     """Three hundred made-up documents that all hold the same passage."""
     passage = prose(3, 200)
