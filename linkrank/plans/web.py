@@ -16,7 +16,7 @@ from linkrank.operators.rank import RankGraph
 from linkrank.operators.surfer import random_surfer_ranks
 from linkrank.operators.traps import host_traps, rank_traps
 from linkrank.operators.versions import rank_versions
-from linkrank.plans.common import fresh_output, link_table_edges
+from linkrank.plans.common import fresh_output, link_table_edges, link_table_nodes
 from linkrank.plans.ranking import LINK_EDGES_SQL, ROUNDS, final_ranks, ordered, rank_rounds_sql, ranking_sql
 from linkrank.sources.aliases import merge_aliases
 from linkrank.sources.links import clean_links, distinct_deliveries, valid_link
@@ -37,7 +37,7 @@ def anchor_search_index(spark: SparkSession, base: str, out_dir: str | None = No
     out = fresh_output(spark, out_dir, "anchor_search_index")
     records = read_table(spark, base, "link_edges")
     links = distinct_deliveries(records.where(valid_link(records) & F.col("anchor").isNotNull()))
-    search.write_index(search.link_terms(links), final_ranks(link_table_edges(spark, base)), out)
+    search.write_index(search.link_terms(links), final_ranks(link_table_nodes(spark, base)), out)
     return search.read_index(spark, out)
 
 

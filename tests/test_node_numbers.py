@@ -34,3 +34,10 @@ def test_rounds_send_numbers_not_names(spark, monkeypatch):
     monkeypatch.setattr(RankGraph, "__init__", lambda self, rows, **kw: (seen.append(rows.schema["src"].dataType.simpleString()), start(self, rows, **kw))[1])
     got = {r.node: r.rank for r in ranking.final_ranks(edges(spark), 1).collect()}
     assert seen == ["bigint"] and got["a"] == pytest.approx(0.716667, abs=2e-6)
+
+
+def test_copies_of_a_record_are_dropped_and_parallel_links_stay(spark):
+    rows = [(1, "A", "B"), (1, "A", "B"), (2, "A", "B"), (3, "B", "A")]
+    nodes = NodeNumbers(spark.createDataFrame(rows, "delivery long, src string, dst string"), delivery="delivery")
+    back = nodes.named(nodes.named(nodes.edges, "src"), "dst")
+    assert sorted(map(tuple, back.collect())) == [("A", "B"), ("A", "B"), ("B", "A")]
