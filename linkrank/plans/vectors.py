@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import DEFAULT_DAMPING, Damping
 from linkrank.operators import vectors as V
-from linkrank.operators.numbers import NodeNumbers
+from linkrank.operators.graph import seed_ranks
 from linkrank.operators.rank import RankGraph
-from linkrank.plans.common import fresh_output, link_table_edges
+from linkrank.plans.common import fresh_output, link_table_edges, link_table_nodes
 from linkrank.plans.ranking import ROUNDS, ordered
 from linkrank.sources.tables import read_table
-from linkrank.sources.text_io import line_rejected, node_value_line, write_lines
+from linkrank.sources.text_io import line_rejected, node_value_line, read_lines, write_lines
 
 VECTOR = 1
 
@@ -58,7 +58,7 @@ def step_from_vector(spark: SparkSession, base: str) -> DataFrame:
 def rank_from_vector(spark: SparkSession, base: str) -> DataFrame:
     """Ten rounds over the link table starting from vector 1."""
     vector = supplied_vector(spark, base)
-    nodes = NodeNumbers(link_table_edges(spark, base), vector)
+    nodes = link_table_nodes(spark, base, vector)
     graph = RankGraph.from_edges(nodes.edges)
     return ordered(nodes.named(graph.run(nodes.numbered(vector), ROUNDS, DEFAULT_DAMPING)))
 
@@ -75,12 +75,12 @@ def export_rank_text(spark: SparkSession, base: str, out_dir: str | None = None)
 def export_contribution_text(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Round-0 contributions of every link row as 'node<TAB>mass' text, unrounded."""
     out = fresh_output(spark, out_dir, "export_contribution_text")
-    edges = link_table_edges(spark, base)
-    seed = edges.select(F.col("src").alias("node")).distinct().select("node", F.lit(1.0).alias("rank"))
-    contrib = V.rank_contributions(edges, seed).where(~line_rejected(F.col("node")))
-    lines = contrib.select("node", "mass", node_value_line(F.col("node"), F.col("mass")).alias("line"))
-    write_lines(lines, f"{out}/unit0")
-    return lines
+    nodes = link_table_nodes(spark, base)
+    contrib = nodes.named(V.rank_contributions(nodes.edges, seed_ranks(nodes.edges)).select("node", "mass"))
+    write_lines(contrib.where(~line_rejected(F.col("node"))).select(node_value_line(F.col("node"), F.col("mass")).alias("line")), f"{out}/unit0")
+    # The text holds every mass exactly, so nothing is worked out twice.
+    parts = F.split("value", "\t")
+    return read_lines(spark, f"{out}/unit0").select(parts[0].alias("node"), parts[1].cast("double").alias("mass"), F.col("value").alias("line"))
 
 
 # --- SQL statements of the same results, for checking the jobs on DuckDB -----------
