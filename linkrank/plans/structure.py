@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
-from linkrank.plans.common import link_table_edges
+from linkrank.plans.common import link_table_edges, link_table_nodes
 from linkrank.session import scratch_dir
 from linkrank.sources.lines import edges_from_text
 from linkrank.sources.links import clean_links, rejected_links
@@ -46,7 +46,8 @@ def self_loop_edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def edge_multiplicity(spark: SparkSession, base: str) -> DataFrame:
-    return G.edge_multiplicity(link_table_edges(spark, base))
+    nodes = link_table_nodes(spark, base)
+    return nodes.named(nodes.named(G.edge_multiplicity(nodes.edges), "src"), "dst")
 
 
 def reverse_adjacency(spark: SparkSession, base: str) -> DataFrame:
