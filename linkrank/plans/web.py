@@ -11,7 +11,7 @@ from linkrank.operators import search
 from linkrank.operators.joins import attach
 from linkrank.operators.neighbours import click_depths, triangles
 from linkrank.operators.ordering import add_places, add_positions, rank_order
-from linkrank.operators.numbers import NodeNumbers
+from linkrank.operators.numbers import NodeNumbers, kept
 from linkrank.operators.rank import RankGraph
 from linkrank.operators.surfer import random_surfer_ranks
 from linkrank.operators.traps import host_traps, rank_traps
@@ -64,8 +64,9 @@ def weekly_rank_trend(spark: SparkSession, base: str, out_dir: str | None = None
 
 def whole_web_edges(spark: SparkSession, base: str) -> DataFrame:
     """Links of the crawler table and of the crawls of whole sites, each pair of pages once."""
-    sites = read_table(spark, base, "site_links")
-    return link_table_edges(spark, base).unionByName(sites.where(valid_link(sites)).select("src", "dst")).distinct().checkpoint()
+    records, sites = (read_table(spark, base, name) for name in ("link_edges", "site_links"))
+    links = records.where(valid_link(records)).select("src", "dst").unionByName(sites.where(valid_link(sites)).select("src", "dst"))
+    return kept(links.distinct(), "links")
 
 
 def host_trap_report(spark: SparkSession, base: str) -> DataFrame:

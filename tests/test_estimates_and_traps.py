@@ -5,6 +5,7 @@ import random
 import duckdb
 import pytest
 
+from linkrank.operators import traps as trap_search
 from linkrank.operators.traps import rank_traps
 from linkrank.operators.walks import walk_estimate
 from linkrank.plans import estimates
@@ -63,6 +64,26 @@ def test_traps_match_tarjan(spark, seed):
     assert got == sink_components(edges)
 
 
+def test_long_ways_take_few_steps_to_find_traps(spark, monkeypatch):
+    """A ring, a chain into it, pages that link back and forth, and a chain to a dead end, each of 600 pages."""
+    ring = [(f"r{i}", f"r{(i + 1) % 600}") for i in range(600)]
+    into = [(f"i{i}", f"i{i + 1}") for i in range(599)] + [("i599", "r0")]
+    both = [pair for i in range(599) for pair in ((f"b{i}", f"b{i + 1}"), (f"b{i + 1}", f"b{i}"))]
+    lost = [(f"l{i}", f"l{i + 1}") for i in range(599)]
+    stored, kept = [], trap_search.kept
+    monkeypatch.setattr(trap_search, "kept", lambda frame, name: stored.append(name) or kept(frame, name))
+    got = {r["node"]: (r["trap"], r["size"]) for r in rank_traps(spark.createDataFrame(ring + into + both + lost, "src string, dst string")).collect()}
+    assert got == {f"r{i}": ("r0", 600) for i in range(600)} | {f"b{i}": ("b0", 600) for i in range(600)}
+    assert len(stored) < 60
+
+
+def test_traps_are_found_across_blocks_of_links(spark, monkeypatch):
+    monkeypatch.setattr(trap_search, "_BLOCK", 5)
+    edges = [(f"n{i}", f"n{(i + 1) % 12}") for i in range(12)] + [("x", "n3"), ("x", "y"), ("y", "x"), ("z", "z"), ("z", "end")]
+    got = {r["node"]: (r["trap"], r["size"]) for r in rank_traps(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert got == sink_components(edges)
+
+
 def test_walk_estimate_is_close_on_a_small_graph(spark):
     edges = [("A", "B"), ("A", "C"), ("A", "D"), ("B", "A"), ("B", "D"), ("C", "A"), ("D", "B"), ("D", "C"), ("C", "E")]
     df = spark.createDataFrame([(i, s, t) for i, (s, t) in enumerate(edges)], "edge_id long, src string, dst string")
