@@ -110,8 +110,11 @@ def _marked(nodes: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def trap_members(links: DataFrame) -> DataFrame:
-    """(node, trap) for every node inside a trap, over numbered ``links``; ``trap`` is one of its nodes."""
-    links = kept(links.select("src", "dst").distinct(), "links")
+    """(node, trap) for every node inside a trap; ``trap`` is one of its nodes.
+
+    ``links`` are numbered and hold each pair once.  They are read more than once, so pass a stored table.
+    """
+    links = links.select("src", "dst")
     ends = links.select(F.col("src").alias("node"), F.lit(True).alias("links_out")).unionByName(links.select(F.col("dst").alias("node"), F.lit(False).alias("links_out")))
     dead_ends = ends.groupBy("node").agg(F.when(~F.max("links_out"), _MARK).alias("low"))
     dropped = least_labels(links, dead_ends, steps=_STEPS_BACK).where("low is not null")
@@ -141,7 +144,7 @@ def trap_members(links: DataFrame) -> DataFrame:
 def rank_traps(edges: DataFrame | NodeNumbers) -> DataFrame:
     """(node, trap, size) for every node inside a trap."""
     nodes = edges if isinstance(edges, NodeNumbers) else NodeNumbers(edges.select("src", "dst"))
-    members = kept(nodes.named(trap_members(nodes.edges)).withColumnRenamed("trap", "low"), "traps")
+    members = kept(nodes.named(trap_members(kept(nodes.edges.select("src", "dst").distinct(), "links"))).withColumnRenamed("trap", "low"), "traps")
     sizes = members.groupBy("low").agg(F.min("node").alias("trap"), F.count(F.lit(1)).alias("size"))
     return _cut(members.join(sizes, "low").select("node", "trap", "size"))
 

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import host_of
 from linkrank.operators import approx as A
+from linkrank.operators.numbers import kept
+from linkrank.operators.rank import RankGraph, folded_links
 from linkrank.operators.traps import rank_traps as find_traps
-from linkrank.plans.common import link_table_edges
-from linkrank.plans.ranking import ROUNDS, final_ranks
+from linkrank.operators.traps import trap_members
+from linkrank.plans.common import link_table_edges, link_table_nodes
+from linkrank.plans.ranking import ROUNDS, final_ranks, stack_rounds
 from linkrank.session import scratch_dir
 from linkrank.sources.links import clean_links
 from linkrank.sources.tables import read_table
 
 
 def rank_traps(spark: SparkSession, base: str) -> DataFrame:
-    return find_traps(link_table_edges(spark, base))
+    return find_traps(link_table_nodes(spark, base))
 
 
 def approx_node_count(spark: SparkSession, base: str) -> DataFrame:
@@ -105,17 +108,22 @@ def trap_rank_share(spark: SparkSession, base: str, rounds: int = 10) -> DataFra
     (iteration, trap, size, trap_rank, share): under the no-teleport rule a trap
     only gains rank, so its share grows while the rest of the graph leaks.
     """
-    from linkrank.operators.rank import RankGraph
-    from linkrank.plans.ranking import history_of, stack_rounds
-
-    edges = link_table_edges(spark, base)
-    traps = find_traps(edges).checkpoint(eager=True)
-    _, kept = history_of(RankGraph.from_edges(edges), rounds, 0.85)
-    history = stack_rounds(kept)
+    nodes = link_table_nodes(spark, base)
+    links = kept(folded_links(nodes.edges), "links")
+    members = trap_members(links)
+    graph = RankGraph(links)
+    held = []
+
+    def add_up(i: int, ranks: DataFrame) -> None:
+        """One row for each trap, and one for the nodes outside traps, whose ``node`` is null."""
+        each = ranks.join(members, "node", "left").groupBy(F.col("trap").alias("node")).agg(F.sum("rank").alias("rank"))
+        held.append(kept(each, "traps"))
+
+    graph.run(None, rounds, 0.85, add_up)
+    graph.release()
+    history = stack_rounds(held).withColumnRenamed("node", "_trap")
     totals = history.groupBy("iteration").agg(F.sum("rank").alias("_total"))
-    held = history.join(traps, "node").groupBy("iteration", "trap").agg(
-        F.first("size").alias("size"), F.sum("rank").alias("trap_rank")
-    )
-    return held.join(totals, "iteration").select(
-        "iteration", "trap", "size", "trap_rank", (F.col("trap_rank") / F.col("_total")).alias("share")
+    names = nodes.named(members).groupBy(F.col("trap").alias("_trap")).agg(F.min("node").alias("trap"), F.count(F.lit(1)).alias("size"))
+    return history.join(names, "_trap").join(totals, "iteration").select(
+        "iteration", "trap", "size", F.col("rank").alias("trap_rank"), (F.col("rank") / F.col("_total")).alias("share")
     )
