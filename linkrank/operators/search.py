@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.joins import attach
-from linkrank.operators.ordering import add_places, rank_order
+from linkrank.operators.numbers import kept
+from linkrank.operators.ordering import add_places, add_positions, rank_order
+from linkrank.session import short_lived_shuffles
 
 
 def link_terms(links: DataFrame) -> DataFrame:
@@ -24,12 +26,21 @@ def link_terms(links: DataFrame) -> DataFrame:
 
 
 def write_index(terms: DataFrame, ranks: DataFrame, path: str) -> None:
-    """Store (term, node, links) with every node's rank and its place among the nodes of the term."""
-    terms = terms.checkpoint()
-    sizes = terms.groupBy("node").agg(F.count(F.lit(1)).alias("_terms"))
-    ranked = attach(terms, sizes.join(ranks.select("node", "rank"), "node").checkpoint(), "node", "_terms").drop("_terms")
-    placed = add_places(ranked, "term", rank_order(), part="slice")
-    placed.repartition("slice").sortWithinPartitions("slice", "term", "place").write.partitionBy("slice").parquet(f"{path}/terms")
+    """Store (term, node, links) with every node's rank and its place among the nodes of the term.
+
+    ``ranks`` (node, rank) may have a column ``number``; ``terms`` then holds numbers of nodes instead of names.
+    Nodes are put in order once.  Terms are sorted by a node's position in it, and get its name at the end.
+    """
+    key = "number" if "number" in ranks.columns else "node"
+    terms = kept(terms.withColumnRenamed("node", "_key"), "terms")
+    sizes = terms.groupBy("_key").agg(F.count(F.lit(1)).alias("_terms"))
+    nodes = add_positions(ranks.select(F.col(key).alias("_key"), "node", "rank"), rank_order(), "_at_node")
+    nodes = kept(nodes.join(sizes, "_key"), "nodes")
+    found = attach(terms, nodes.select("_key", "_at_node", "_terms"), "_key", "_terms").select("term", "links", "_at_node")
+    placed = kept(add_places(found, "term", [F.col("_at_node").asc()], part="slice"), "terms")
+    named = attach(placed, nodes.drop("_key"), "_at_node", "_terms").select("term", "node", "links", "rank", "place", "slice")
+    with short_lived_shuffles(terms.sparkSession):
+        named.repartition("slice").sortWithinPartitions("slice", "term", "place").write.partitionBy("slice").parquet(f"{path}/terms")
     stored = terms.sparkSession.read.parquet(f"{path}/terms")
     stored.groupBy("slice").agg(F.min("term").alias("first"), F.max("term").alias("last")).write.parquet(f"{path}/slices")
 

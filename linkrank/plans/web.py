@@ -36,8 +36,11 @@ def anchor_search_index(spark: SparkSession, base: str, out_dir: str | None = No
     """
     out = fresh_output(spark, out_dir, "anchor_search_index")
     records = read_table(spark, base, "link_edges")
-    links = distinct_deliveries(records.where(valid_link(records) & F.col("anchor").isNotNull()))
-    search.write_index(search.link_terms(links), final_ranks(link_table_nodes(spark, base)), out)
+    nodes = link_table_nodes(spark, base)
+    anchored = records.where(valid_link(records) & F.col("anchor").isNotNull())
+    links = distinct_deliveries(anchored.select("edge_id", nodes.number(F.col("dst")).alias("dst"), "anchor"))
+    ranks = final_ranks(nodes).withColumn("number", nodes.number(F.col("node")))
+    search.write_index(search.link_terms(links), ranks, out)
     return search.read_index(spark, out)
 
 
