@@ -4,10 +4,13 @@ import os
 
 import pytest
 
+from linkrank.operators.graph import adjacency_list
+from linkrank.operators.rank import RankGraph
 from linkrank.plans import folders as R
 from linkrank.plans import runs
+from linkrank.plans.common import link_table_edges
 from linkrank.session import list_subfolders
-from linkrank.sources.text_io import numbered_lines, read_ranks, write_ranking
+from linkrank.sources.text_io import numbered_lines, read_adjacency, read_ranks, write_ranking
 from tests import brute
 
 EDGES = [("a", "b"), ("a", "c"), ("a", "b"), ("b", "a"), ("c", "d\rx"), ("c", "a"), ("d\rx", "e"), ("e,f", "a")]
@@ -100,3 +103,20 @@ def test_a_stopped_run_goes_on_from_its_folders(spark, data_root, tmp_path, monk
     some = log.where("folder like 'rank%' and state = 'succeeded'").first()
     (place,) = [d for d in done | {d: 0 for d, _, f in os.walk(out) if "_SUCCESS" in f} if d.endswith(f"{some.run_id}/{some.folder}")]
     assert read_ranks(spark, place).count() > 0
+
+
+def test_submitted_runs_send_numbers_and_store_names(spark, data_root, tmp_path, monkeypatch):
+    """Rounds over addresses filled the disks; the folders must still hold the addresses."""
+    base, out, seen = f"{data_root}/sf0.001", str(tmp_path / "out"), []
+    start = RankGraph.__init__
+    monkeypatch.setattr(RankGraph, "__init__", lambda self, rows, **kw: (seen.append(rows.schema["src"].dataType.simpleString()), start(self, rows, **kw))[1])
+    ranking = runs.run_submitted_jobs(spark, base, out)
+    assert seen and set(seen) == {"bigint"}
+    run = next(r for r in spark.read.parquet(f"{base}/rank_runs.parquet").orderBy("run_id").collect() if r.edge_source == "link_edges")
+    folders = R.RunFolders(spark, f"{out}/{run.out_dir}", spark.createDataFrame([], "node string"))
+    got = {r.node: r.rank for r in ranking.where(f"run_id = {run.run_id}").collect()}
+    assert {r.node: r.rank for r in folders.read(f"rank{run.iterations_arg}").collect()} == got
+    lists = {r.src: r.dsts for r in adjacency_list(link_table_edges(spark, base)).collect()}
+    held = {r.src: r.dsts for r in read_adjacency(spark, folders.place("transition")).collect()}
+    refused = {r.src for r in spark.read.parquet(folders.place("refused/transition")).collect()}
+    assert held == {s: d for s, d in lists.items() if s not in refused} and held
