@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.column_sort import prefix_classes
 from linkrank.llm.storage import settled, short_lived_shuffles
 from linkrank.llm.words import mix, text_bytes
-from linkrank.session import checkpoint_dir, shuffle_partitions
+from linkrank.session import checkpoint_dir, shuffle_partitions, small_batches
 
 SPAN = 50
 KEY = 24
@@ -405,8 +405,9 @@ def remove_repeated_spans(
         *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)],
     )
     known = rows.filter("doc is not null")
-    spans = repeated_spans(shared_contexts(known, *shared_anchor_tables(known)))
-    merged = settled(merged_runs(spans))
+    with small_batches(docs.sparkSession):
+        spans = repeated_spans(shared_contexts(known, *shared_anchor_tables(known)))
+        merged = settled(merged_runs(spans))
     joined = rows.join(merged, ["doc", "text_hash"], "left")
     others = [f"c{i}" for i in range(len(carry))]
 

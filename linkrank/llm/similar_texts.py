@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.components import connected_components
 from linkrank.llm.storage import stored
 from linkrank.llm.words import distinct, run_hashes, text_bytes, window_hashes
-from linkrank.session import checkpoint_dir, shuffle_partitions
+from linkrank.session import checkpoint_dir, shuffle_partitions, small_batches
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -317,12 +317,15 @@ def group_similar(
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("body"))
-    sets = stored(prefixes(rows, shingle_frequencies(rows), percent))
+    with small_batches(docs.sparkSession):
+        sets = stored(prefixes(rows, shingle_frequencies(rows), percent))
     shared = stored(shared_prefixes(sets))
     met = shared.select("set_id").distinct()
     sketches = stored(sets.select("set_id", "n", "sketch").join(met, "set_id", "left_semi").dropDuplicates(["set_id"]))
     sets = stored(sets.drop("prefix", "sketch"))
-    roots = connected_components(similar_pairs(rows, shared, sketches, percent))
+    with small_batches(docs.sparkSession):
+        links = similar_pairs(rows, shared, sketches, percent)
+    roots = connected_components(links)
 
     least = sets.filter("n > 0").groupBy("set_id").agg(F.min("row_id").alias("least"))
     placed = rooted(least, roots)

@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 
+import pytest
+
+from linkrank.llm import repeated_spans, similar_texts
 from linkrank.llm.components import connected_components
 from linkrank.llm.exact_copies import drop_exact_copies, mark_exact_copies
 from linkrank.llm.repeated_spans import remove_repeated_spans, shared_anchor_tables, shared_contexts, table_bits, unpacked
@@ -146,3 +149,16 @@ def test_a_common_passage_is_sent_once_per_task(spark):
     contexts = sum(unpacked([bytes(b)], 6).shape[1] for r in sent for b in (r.alike, r.various) if b is not None)
     # About 110 of the passage itself, and one per document where its own number stands before it.
     assert 0 < contexts < 1000
+
+
+@pytest.mark.parametrize("module, run", [(similar_texts, "group_similar"), (repeated_spans, "remove_repeated_spans")])
+def test_tasks_get_few_texts_at_once(spark, monkeypatch, module, run):
+    """A batch of ten thousand texts, held several times over, took too much of an executor's memory."""
+    key, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    name = "verify" if module is similar_texts else "shared_contexts"
+    real, before = getattr(module, name), spark.conf.get(key)
+    monkeypatch.setattr(module, name, lambda *args: (seen.append(int(spark.conf.get(key))), real(*args))[1])
+    text = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text), (2, f"{text} more")], "doc_id long, text string")
+    assert getattr(module, run)(docs).count() == 2
+    assert seen and max(seen) <= 1000 and spark.conf.get(key) == before
